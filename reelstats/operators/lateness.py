@@ -92,21 +92,28 @@ def first_click_after(clicks: DataFrame, width_seconds: int, delay_seconds: int)
     return joined.select((F.col("k") - F.lit(1)).alias("window_idx"), first.alias("first_after"))
 
 
-def judge_clicks(clicks: DataFrame, width_seconds: int, delay_seconds: int) -> DataFrame:
+def judge_clicks(clicks: DataFrame, width_seconds: int, delay_seconds: int,
+                 prior_max: int | None = None) -> DataFrame:
     """Add ``window_idx``, ``window_end``, ``late`` and ``closed`` to each click.
 
     ``clicks`` carries ``ord`` and ``event_sec``; copies of a record get the
-    same verdict, so they need not be removed first.
+    same verdict, so they need not be removed first.  ``prior_max`` is the
+    latest click time seen before these clicks (a stream's earlier
+    micro-batches); it closes windows and makes clicks late like any
+    earlier click.
     """
-    width = int(width_seconds)
-    first = first_click_after(clicks, width_seconds, delay_seconds)
+    width, delay = int(width_seconds), int(delay_seconds)
+    first = first_click_after(clicks, width, delay)
     with_idx = clicks.withColumn("window_idx", window_index(F.col("event_sec"), width))
     judged = join_checked(with_idx, first, "window_idx")
+    end_sec = (F.col("window_idx") + F.lit(1)) * F.lit(width)
+    closed_before = (F.lit(int(prior_max)) >= end_sec + F.lit(delay)) if prior_max is not None \
+        else F.lit(False)
     return judged.select(
         *clicks.columns, "window_idx",
-        F.timestamp_seconds((F.col("window_idx") + F.lit(1)) * F.lit(width)).alias("window_end"),
-        F.coalesce(F.col("ord") > F.col("first_after"), F.lit(False)).alias("late"),
-        F.col("first_after").isNotNull().alias("closed"))
+        F.timestamp_seconds(end_sec).alias("window_end"),
+        (closed_before | F.coalesce(F.col("ord") > F.col("first_after"), F.lit(False))).alias("late"),
+        (closed_before | F.col("first_after").isNotNull()).alias("closed"))
 
 
 def _prefix_in_slice(batches):
