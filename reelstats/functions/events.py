@@ -18,7 +18,7 @@ kind; every other row skips that second parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The four valid actions of the detail layer; comparison is exact.
@@ -30,9 +30,6 @@ MAX_EPOCH_SECOND = 253402300799
 TYPED_SCHEMA = "user_id INT, video_id STRING, action STRING, timestamp BIGINT"
 TEXT_SCHEMA = "user_id STRING, video_id STRING, action STRING, timestamp STRING"
 
-_INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
-
-
 def _kind_of_column(raw: Column, field: str) -> Column:
     """JSON kind of ``raw.field`` as Spark names it (BIGINT, STRING, ...)."""
     value = F.try_variant_get(F.try_parse_json(raw), f"$.{field}", "variant")
@@ -63,41 +60,62 @@ def _string_only(text: Column, raw: Column, field: str) -> Column:
     return F.when(_looks_non_string(text), F.when(kind == "STRING", text)).otherwise(text)
 
 
+def _fields(raw: Column, parsed: Column, coerce: bool) -> list[Column]:
+    """The four fields from an already parsed struct column ``parsed``."""
+    if coerce:
+        uid_text, ts_text = parsed["user_id"], parsed["timestamp"]
+        user_id = F.when(uid_text.rlike(r"^-?[0-9]+$"), uid_text).try_cast("int")
+        ts = F.when(ts_text.rlike(r"^[0-9]+$"), ts_text).try_cast("bigint")
+        ts = F.when(ts <= F.lit(MAX_EPOCH_SECOND), ts)
+        action = _string_only(parsed["action"], raw, "action")
+    else:
+        user_id, ts = parsed["user_id"], parsed["timestamp"]
+        action = _string_or_number(parsed["action"], raw, "action")
+    return [user_id.alias("user_id"),
+            _string_or_number(parsed["video_id"], raw, "video_id").alias("video_id"),
+            action.alias("action"), ts.alias("timestamp")]
+
+
+def parse_json_events(frame: DataFrame, coerce: bool = False, raw: str = "raw_json",
+                      keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Parse ``raw`` into ``user_id, video_id, action, timestamp`` columns.
+
+    ``coerce=False`` is the typed parse of the daily warehouse: ``user_id``
+    only as a JSON integer within 32-bit range, ``timestamp`` only as a
+    JSON integer, ``video_id`` and ``action`` as a JSON string or a JSON
+    number's text.
+
+    ``coerce=True`` is the coercing parse of the live jobs: ``user_id`` a
+    JSON integer or a string of digits with optional minus, in 32-bit
+    range; ``timestamp`` a JSON integer or a string of digits in
+    ``0..MAX_EPOCH_SECOND``; ``video_id`` a JSON string or number text;
+    ``action`` a JSON string only.
+
+    Either way a field of another kind, JSON null or absent is null, text
+    that is not a JSON object gives all nulls, and nothing is trimmed or
+    case-folded.  The JSON is parsed once into a struct column, and the
+    fields are taken from it in a second projection (Spark does not merge
+    the two, as the parse is not cheap to repeat).  The raw text and the
+    parsed struct stay as ``_raw`` and ``_parsed`` for callers that
+    classify rejects; drop them otherwise.
+    """
+    schema = TEXT_SCHEMA if coerce else TYPED_SCHEMA
+    parsed = frame.select(*keep, F.col(raw).alias("_raw"), F.from_json(F.col(raw), schema).alias("_parsed"))
+    return parsed.select(*keep, *_fields(F.col("_raw"), F.col("_parsed"), coerce), "_raw", "_parsed")
+
+
 def parse_typed(raw: Column) -> Column:
-    """Typed parse: a struct of the four fields, wrong kinds giving null.
+    """Typed parse as one struct column (see :func:`parse_json_events`).
 
-    ``user_id`` only as a JSON integer within 32-bit range, ``timestamp``
-    only as a JSON integer; ``video_id`` and ``action`` as a JSON string or
-    a JSON number's text.  Text that is not a JSON object gives all nulls.
-    No trimming or case folding.
+    Prefer :func:`parse_json_events` on large inputs: it parses each line
+    once, where the fields of this struct may each repeat the parse.
     """
-    e = F.from_json(raw, TYPED_SCHEMA)
-    return F.struct(
-        e["user_id"].alias("user_id"),
-        _string_or_number(e["video_id"], raw, "video_id").alias("video_id"),
-        _string_or_number(e["action"], raw, "action").alias("action"),
-        e["timestamp"].alias("timestamp"),
-    )
+    return F.struct(*_fields(raw, F.from_json(raw, TYPED_SCHEMA), coerce=False))
 
 
 def parse_coerced(raw: Column) -> Column:
-    """Coercing parse of the live jobs: a struct of the four fields.
-
-    ``user_id``: JSON integer or string of digits with optional minus, in
-    32-bit range.  ``timestamp``: JSON integer or string of digits, in
-    ``0..MAX_EPOCH_SECOND``.  ``video_id``: JSON string or number text.
-    ``action``: JSON string.  Anything else is null.
-    """
-    e = F.from_json(raw, TEXT_SCHEMA)
-    uid_text, ts_text = e["user_id"], e["timestamp"]
-    uid = F.when(uid_text.rlike(r"^-?[0-9]+$"), uid_text.try_cast("bigint"))
-    ts = F.when(ts_text.rlike(r"^[0-9]+$"), ts_text.try_cast("bigint"))
-    return F.struct(
-        F.when(uid.between(_INT32_MIN, _INT32_MAX), uid.cast("int")).alias("user_id"),
-        _string_or_number(e["video_id"], raw, "video_id").alias("video_id"),
-        _string_only(e["action"], raw, "action").alias("action"),
-        F.when(ts.between(0, MAX_EPOCH_SECOND), ts).alias("timestamp"),
-    )
+    """Coercing parse as one struct column (see :func:`parse_json_events`)."""
+    return F.struct(*_fields(raw, F.from_json(raw, TEXT_SCHEMA), coerce=True))
 
 
 def is_json_object(raw: Column, parsed: Column) -> Column:

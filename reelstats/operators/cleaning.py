@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.events import (ACTIONS, is_json_object, parse_coerced, parse_typed,
-                                        seconds_to_time, utc_date, valid_action)
+from reelstats.functions.events import (ACTIONS, is_json_object, parse_json_events, seconds_to_time,
+                                        utc_date, valid_action)
 
 DETAIL_COLUMNS = ["user_id", "video_id", "action", "event_ts", "event_time"]
 DETAIL_SCHEMA = ("user_id INT, video_id STRING, action STRING, event_ts BIGINT, "
@@ -23,10 +23,8 @@ def parse_events(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("event_d
     One row per input row; bad input gives nulls, never an error.  Columns
     named in ``keep`` are carried along after the four fields.
     """
-    e = parse_typed(F.col("raw_json"))
-    return lines.select(
-        e["user_id"].alias("user_id"), e["video_id"].alias("video_id"),
-        e["action"].alias("action"), e["timestamp"].alias("timestamp"), *keep)
+    parsed = parse_json_events(lines, keep=keep)
+    return parsed.select("user_id", "video_id", "action", "timestamp", *keep)
 
 
 def clean(parsed: DataFrame, actions=ACTIONS) -> DataFrame:
@@ -76,9 +74,12 @@ def by_event_day(detail: DataFrame) -> DataFrame:
 DROP_REASONS = ("malformed", "no_user", "bad_action")
 
 
-def drop_reason(raw: Column, parsed: Column, actions=ACTIONS) -> Column:
-    """First reason the daily cleaning drops a line, or null if it is kept."""
-    return (F.when(~is_json_object(raw, parsed), F.lit("malformed"))
+def drop_reason(parsed: DataFrame, actions=ACTIONS) -> Column:
+    """First reason the daily cleaning drops a line, or null if it is kept.
+
+    ``parsed`` comes from :func:`parse_json_events` (typed).
+    """
+    return (F.when(~is_json_object(parsed["_raw"], parsed["_parsed"]), F.lit("malformed"))
             .when(parsed["user_id"].isNull(), F.lit("no_user"))
             .when(~F.coalesce(valid_action(parsed["action"], actions), F.lit(False)),
                   F.lit("bad_action")))
@@ -88,14 +89,17 @@ def drop_reason(raw: Column, parsed: Column, actions=ACTIONS) -> Column:
 LIVE_REJECT_REASONS = ("malformed", "bad_video", "bad_action", "bad_timestamp", "bad_user")
 
 
-def live_reject_reason(raw: Column, coerced: Column, require_user: bool = True) -> Column:
-    """First reason the live parse cannot use a record, or null if it can."""
-    reason = (F.when(~is_json_object(raw, coerced), F.lit("malformed"))
-              .when(coerced["video_id"].isNull(), F.lit("bad_video"))
-              .when(coerced["action"].isNull(), F.lit("bad_action"))
-              .when(coerced["timestamp"].isNull(), F.lit("bad_timestamp")))
+def live_reject_reason(parsed: DataFrame, require_user: bool = True) -> Column:
+    """First reason the live parse cannot use a record, or null if it can.
+
+    ``parsed`` comes from :func:`parse_json_events` with ``coerce=True``.
+    """
+    reason = (F.when(~is_json_object(parsed["_raw"], parsed["_parsed"]), F.lit("malformed"))
+              .when(parsed["video_id"].isNull(), F.lit("bad_video"))
+              .when(parsed["action"].isNull(), F.lit("bad_action"))
+              .when(parsed["timestamp"].isNull(), F.lit("bad_timestamp")))
     if require_user:
-        reason = reason.when(coerced["user_id"].isNull(), F.lit("bad_user"))
+        reason = reason.when(parsed["user_id"].isNull(), F.lit("bad_user"))
     return reason
 
 
@@ -106,13 +110,11 @@ def parse_live(records: DataFrame, keep: list[str] | tuple[str, ...] = (),
     Output: ``keep`` columns, then ``user_id, video_id, action, event_sec,
     event_time``.
     """
-    e = parse_coerced(F.col("raw_json"))
-    parsed = records.select(*keep, e.alias("e"))
-    required = (F.col("e.video_id").isNotNull() & F.col("e.action").isNotNull()
-                & F.col("e.timestamp").isNotNull())
+    parsed = parse_json_events(records, coerce=True, keep=keep)
+    required = (F.col("video_id").isNotNull() & F.col("action").isNotNull()
+                & F.col("timestamp").isNotNull())
     if require_user:
-        required = required & F.col("e.user_id").isNotNull()
+        required = required & F.col("user_id").isNotNull()
     return parsed.where(required).select(
-        *keep, F.col("e.user_id").alias("user_id"), F.col("e.video_id").alias("video_id"),
-        F.col("e.action").alias("action"), F.col("e.timestamp").alias("event_sec"),
-        F.timestamp_seconds(F.col("e.timestamp")).alias("event_time"))
+        *keep, "user_id", "video_id", "action", F.col("timestamp").alias("event_sec"),
+        F.timestamp_seconds(F.col("timestamp")).alias("event_time"))

@@ -32,7 +32,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +103,10 @@ def judge_clicks(clicks: DataFrame, width_seconds: int, delay_seconds: int,
     earlier click.
     """
     width, delay = int(width_seconds), int(delay_seconds)
+    # Three passes read the clicks (two for the bucket table, one joined);
+    # keep them once instead of parsing the source three times.  Lost
+    # blocks are recomputed from the lineage.
+    clicks = clicks.persist(StorageLevel.MEMORY_AND_DISK)
     first = first_click_after(clicks, width, delay)
     with_idx = clicks.withColumn("window_idx", window_index(F.col("event_sec"), width))
     judged = join_checked(with_idx, first, "window_idx")

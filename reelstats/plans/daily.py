@@ -23,6 +23,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.sources.tables import read_table
+
 from reelstats.operators.cleaning import clean_lines
 from reelstats.operators.metrics import daily_summary
 from reelstats.operators.ranking import top_n
@@ -122,7 +124,7 @@ DEFAULT_RUN_DATE = "2024-03-09"
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/behavior_topic.parquet")
+    return read_table(spark, tables, "behavior_topic")
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -166,7 +168,7 @@ def warehouse_rebuild_from_landing(spark: SparkSession, tables: str) -> DataFram
     warehouse.  Returns the top-10 layer.
     """
     wh = _new_warehouse(spark).create()
-    raw = spark.read.parquet(f"{tables}/ods_behavior.parquet")
+    raw = read_table(spark, tables, "ods_behavior")
     dates = [r[0] for r in raw.select("event_date").distinct().collect()]
     rebuild_dates(wh, dates, raw=raw)
     return leaderboard(wh, dates)

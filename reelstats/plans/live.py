@@ -18,8 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.sources.tables import read_table
+
 from reelstats.functions.events import window_end as window_end_of
-from reelstats.operators.cleaning import live_reject_reason, parse_coerced, parse_live
+from reelstats.functions.events import parse_json_events
+from reelstats.operators.cleaning import live_reject_reason, parse_live
 from reelstats.operators.lateness import judge_clicks, order_key, prefix_max_event
 from reelstats.operators.ranking import top_n
 from reelstats.sources.topic import RECORD_KEY, once_per_record
@@ -126,7 +129,7 @@ def reconcile(live: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/behavior_topic.parquet")
+    return read_table(spark, tables, "behavior_topic")
 
 
 def parse_events_coerced(spark: SparkSession, tables: str) -> DataFrame:
@@ -137,10 +140,9 @@ def parse_events_coerced(spark: SparkSession, tables: str) -> DataFrame:
 
 def live_parse_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Topic records the live PV/UV parse cannot use, with the first reason."""
-    e = parse_coerced(F.col("raw_json"))
-    records = _topic(spark, tables).select(*RECORD_KEY, "raw_json", e.alias("e"))
-    tagged = records.select(*RECORD_KEY, live_reject_reason(F.col("raw_json"), F.col("e")).alias("reason"),
-                            "raw_json")
+    parsed = parse_json_events(_topic(spark, tables), coerce=True, keep=RECORD_KEY)
+    tagged = parsed.select(*RECORD_KEY, live_reject_reason(parsed).alias("reason"),
+                           F.col("_raw").alias("raw_json"))
     return once_per_record(tagged.where(F.col("reason").isNotNull()))
 
 

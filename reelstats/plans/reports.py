@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.functions.events import parse_typed, seconds_to_time, utc_date
+from reelstats.sources.tables import read_table
+
+from reelstats.functions.events import parse_json_events, seconds_to_time, utc_date
 from reelstats.operators.cleaning import DETAIL_COLUMNS, by_event_day, clean_lines, drop_reason, parse_events
 from reelstats.operators.metrics import (by_event_time_day, daily_summary, daily_summary_approx,
                                          site_totals, window_actions, window_pv_uv)
@@ -27,15 +29,15 @@ WINDOW_TOP = 5
 
 
 def _ods(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/ods_behavior.parquet")
+    return read_table(spark, tables, "ods_behavior")
 
 
 def _detail(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/event_detail.parquet")
+    return read_table(spark, tables, "event_detail")
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/behavior_topic.parquet")
+    return read_table(spark, tables, "behavior_topic")
 
 
 def _dates(frame: DataFrame) -> list[str]:
@@ -157,11 +159,10 @@ def quality_report(lines: DataFrame) -> DataFrame:
     keyed by ``(event_date, raw_json)`` whose partial step folds repeats
     before the exchange.
     """
-    e = parse_typed(F.col("raw_json"))
-    tagged = lines.select("event_date", "raw_json", e.alias("e")).select(
-        "event_date", drop_reason(F.col("raw_json"), F.col("e")).alias("reason"),
-        F.col("e.video_id").alias("video_id"),
-        seconds_to_time(F.col("e.timestamp")).alias("event_time"))
+    parsed = parse_json_events(lines, keep=["event_date"])
+    tagged = parsed.select(
+        "event_date", drop_reason(parsed).alias("reason"), "video_id",
+        seconds_to_time(F.col("timestamp")).alias("event_time"))
     kept = F.col("reason").isNull()
     timed = kept & F.col("event_time").isNotNull()
     classes = (tagged.groupBy("event_date").agg(
@@ -188,9 +189,9 @@ def daily_quality_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Topic records the daily cleaning drops, once each, with the reason."""
-    e = parse_typed(F.col("raw_json"))
-    tagged = records.select(*RECORD_KEY, "raw_json", e.alias("e")).select(
-        *RECORD_KEY, drop_reason(F.col("raw_json"), F.col("e")).alias("reason"), "raw_json")
+    parsed = parse_json_events(records, keep=RECORD_KEY)
+    tagged = parsed.select(*RECORD_KEY, drop_reason(parsed).alias("reason"),
+                           F.col("_raw").alias("raw_json"))
     return once_per_record(tagged.where(F.col("reason").isNotNull()))
 
 
