@@ -93,14 +93,17 @@ def parse_json_events(frame: DataFrame, coerce: bool = False, raw: str = "raw_js
 
     Either way a field of another kind, JSON null or absent is null, text
     that is not a JSON object gives all nulls, and nothing is trimmed or
-    case-folded.  The JSON is parsed once into a struct column, and the
-    fields are taken from it in a second projection (Spark does not merge
-    the two, as the parse is not cheap to repeat).  The raw text and the
+    case-folded.  The JSON is parsed once per line into a struct column,
+    and the fields are taken from it in a second projection.  The raw text and the
     parsed struct stay as ``_raw`` and ``_parsed`` for callers that
     classify rejects; drop them otherwise.
     """
     schema = TEXT_SCHEMA if coerce else TYPED_SCHEMA
-    parsed = frame.select(*keep, F.col(raw).alias("_raw"), F.from_json(F.col(raw), schema).alias("_parsed"))
+    # Exploding a one-element array makes the parsed struct a generated
+    # column: filters on the fields then stay above the parse instead of
+    # being pushed below it as further copies of the parse.
+    once = F.explode(F.array(F.from_json(F.col(raw), schema)))
+    parsed = frame.select(*keep, F.col(raw).alias("_raw"), once.alias("_parsed"))
     return parsed.select(*keep, *_fields(F.col("_raw"), F.col("_parsed"), coerce), "_raw", "_parsed")
 
 

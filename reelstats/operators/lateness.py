@@ -55,10 +55,11 @@ def join_checked(big: DataFrame, small: DataFrame, on: str | list[str], how: str
                  max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join, broadcasting ``small`` only after counting it.
 
-    ``small`` is materialised (reliably checkpointed) first, so the count
-    and the join read the same rows.
+    ``small`` is kept (memory, spilling to disk) by the counting job, so the
+    join reads the counted rows without computing them again; lost blocks
+    are recomputed from the lineage.
     """
-    small = small.checkpoint(eager=True)
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)

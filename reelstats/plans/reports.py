@@ -51,11 +51,9 @@ def parse_landed_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def clean_landed_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Landed raw lines of every run date cleaned into a detail layer."""
-    wh = _new_warehouse(spark).create()
-    raw = _ods(spark, tables)
-    dates = _dates(raw)
-    wh.overwrite_dates("detail", clean_lines(raw), dates)
-    return wh.read_dates("detail", dates).select(*DETAIL_COLUMNS, "event_date")
+    wh = _new_warehouse(spark)
+    wh.overwrite_present("detail", clean_lines(_ods(spark, tables)))
+    return wh.read("detail").select(*DETAIL_COLUMNS, "event_date")
 
 
 def detail_by_event_date(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,11 +75,9 @@ def daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
     Written as the summary layer, partitioned by run date.
     """
-    wh = _new_warehouse(spark).create()
-    detail = _detail(spark, tables)
-    dates = _dates(detail)
-    wh.overwrite_dates("summary", summary_rows(detail), dates)
-    return wh.read_dates("summary", dates).select(*SUMMARY_OUT)
+    wh = _new_warehouse(spark)
+    wh.overwrite_present("summary", summary_rows(_detail(spark, tables)))
+    return wh.read("summary").select(*SUMMARY_OUT)
 
 
 def daily_metrics_by_event_date(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,11 +87,9 @@ def daily_metrics_by_event_date(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_top_n(spark: SparkSession, tables: str, n: int = DEFAULT_TOP) -> DataFrame:
     """The ``n`` most-clicked videos of every run date, written as the top layer."""
-    wh = _new_warehouse(spark).create()
-    detail = _detail(spark, tables)
-    dates = _dates(detail)
-    wh.overwrite_dates("top", top_rows(daily_summary(detail), n), dates)
-    return wh.read_dates("top", dates).select("event_date", "rank", "video_id", "pv")
+    wh = _new_warehouse(spark)
+    wh.overwrite_present("top", top_rows(daily_summary(_detail(spark, tables)), n))
+    return wh.read("top").select("event_date", "rank", "video_id", "pv")
 
 
 def daily_leaderboard(detail: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:

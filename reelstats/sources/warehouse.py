@@ -24,14 +24,19 @@ layer as one clean run would.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstats.sources.topic import parse_day
 
+_DATE_DIR = re.compile(r"/event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/")
+
 LAYER_TABLES = {
     "raw": "ods_user_behavior",
     "detail": "dwd_event_detail",
@@ -62,11 +67,20 @@ class Warehouse:
     def schema(self, layer: str) -> StructType:
         return StructType.fromDDL(LAYER_SCHEMAS[layer])
 
+    def exists(self, layer: str) -> bool:
+        """Whether a layer's folder exists (a file listing, no Spark job)."""
+        try:
+            self.spark.read.schema(self.schema(layer)).parquet(self.path(layer))
+        except AnalysisException:
+            return False
+        return True
+
     def create(self) -> Warehouse:
         """Create every layer that does not exist yet; existing data stays."""
         for layer in LAYER_TABLES:
-            empty = self.spark.createDataFrame([], self.schema(layer))
-            empty.write.mode("ignore").partitionBy("event_date").parquet(self.path(layer))
+            if not self.exists(layer):
+                empty = self.spark.createDataFrame([], self.schema(layer))
+                empty.write.mode("ignore").partitionBy("event_date").parquet(self.path(layer))
         return self
 
     def read(self, layer: str) -> DataFrame:
@@ -102,23 +116,33 @@ class Warehouse:
     def overwrite_dates(self, layer: str, rows: DataFrame, dates: Iterable[str]) -> None:
         """Replace the partitions of ``dates`` with ``rows``; other dates stay.
 
-        ``rows`` must hold only those dates.  Dates that get no row are
-        cleared.  ``rows`` is written once, by a dynamic overwrite; the dates
-        it filled are then read from the written folders' names.
+        Dates that get no row are cleared.  ``rows`` is computed once: it is
+        written to a staging folder of this warehouse, whose partition
+        folders (a file listing, no Spark job) tell which dates it filled;
+        the staged rows then replace those partitions by a dynamic
+        overwrite, and the remaining dates are overwritten with nothing.
         """
         dates = sorted({str(parse_day(d)) for d in dates})
         if not dates:
             return
+        staging = f"{self.root}/_staging/{LAYER_TABLES[layer]}-{uuid.uuid4().hex[:12]}"
         (rows.select(*self._columns(layer)).where(F.col("event_date").isin(dates))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(self.path(layer)))
-        filled = {r[0] for r in self.read_dates(layer, dates)
-                  .select("event_date").distinct().collect()}
+         .write.partitionBy("event_date").parquet(staging))
+        staged = self.spark.read.schema(self.schema(layer)).parquet(staging)
+        filled = {m.group(1) for m in (_DATE_DIR.search(f) for f in staged.inputFiles()) if m}
+        if filled:
+            self.overwrite_present(layer, staged)
         empty = self.spark.createDataFrame([], self.schema(layer)).drop("event_date")
         for day in dates:
             if day not in filled:
                 self.overwrite_date(layer, empty, day)
 
+    def overwrite_present(self, layer: str, rows: DataFrame) -> None:
+        """Replace the partitions of the dates present in ``rows``; others stay."""
+        (rows.select(*self._columns(layer)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date").parquet(self.path(layer)))
+
     def dates(self, layer: str) -> list[str]:
         """Run dates present in a layer (a short list: one entry per day)."""
         return sorted(r[0] for r in self.read(layer).select("event_date").distinct().collect())
