@@ -88,6 +88,30 @@ def land_records(wh: Warehouse, records: DataFrame, dates: Iterable[str] | None
     return dates
 
 
+def append_records(wh: Warehouse, records: DataFrame) -> None:
+    """Append topic records to the raw layer, unparsed, once per record.
+
+    Each record lands as its ``raw_json`` text (null included) under the UTC
+    date of its message time.  Rows already in the raw layer stay as they
+    are, repeats included.
+    """
+    lines = once_per_record(records.select(*RECORD_KEY, "msg_time", "raw_json"))
+    wh.append("raw", lines.select("raw_json", msg_date(lines).alias("event_date")))
+
+
+def replace_detail(wh: Warehouse, raw: DataFrame) -> list[str]:
+    """Replace the detail partitions of every run date in ``raw``.
+
+    ``raw`` holds re-landed lines (``raw_json, event_date``); their dates'
+    detail is cleaned afresh, dates whose lines all fail cleaning are
+    cleared, and every other date keeps its rows.  Returns the dates
+    replaced.
+    """
+    dates = sorted(r[0] for r in raw.select("event_date").distinct().collect() if r[0] is not None)
+    wh.overwrite_dates("detail", clean_lines(raw), dates)
+    return dates
+
+
 def rebuild_dates(wh: Warehouse, dates: Iterable[str], n: int = DEFAULT_TOP,
                   raw: DataFrame | None = None) -> None:
     """Recompute detail, summary and top layers of landed dates, set-wise.

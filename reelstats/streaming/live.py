@@ -227,10 +227,11 @@ def run_until_caught_up(job: LiveWindowJob, records: DataFrame, checkpoint: str)
 # --- Queries over a folder of input tables ------------------------------------
 
 
-def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``behavior_topic`` Parquet files of a folder, read as a stream."""
+def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                 files: str = "behavior_topic*.parquet") -> DataFrame:
+    """Topic records arriving as Parquet files (names matching ``files``) in a folder."""
     from reelstats.sources.topic import TOPIC_SCHEMA
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "behavior_topic*.parquet")
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
@@ -275,3 +276,61 @@ def live_daily_top_n(spark: SparkSession, tables: str) -> DataFrame:
 def live_uv_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Live 10-second clicks with a sketch-based distinct-clicker estimate."""
     return run_live_job(spark, tables, UV_APPROX)
+
+
+# --- Regrouping by processing time ----------------------------------------------
+
+
+def _rank_by_firing(n: int, serving: ParquetServing | JdbcServing):
+    """``foreachBatch`` step: rank the window counts a micro-batch emits.
+
+    All rows of one micro-batch share its processing time, so grouping by
+    window end within the batch is the one-second processing-time regroup:
+    each firing ranks the counts that reached it.
+    """
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        fired = batch.withColumn("fired_at", F.date_trunc("second", F.current_timestamp()))
+        ranked = top_n(fired.withColumn("group", F.struct("window_end", "fired_at")), "group", n)
+        serving.write(ranked.select(F.col("group.window_end").alias("window_end"), "rank", "video_id", "pv",
+                                    F.col("group.fired_at").alias("fired_at")), batch_id)
+    return rank
+
+
+def start_top_n_processing_time(records: DataFrame, serving: ParquetServing | JdbcServing,
+                                checkpoint: str, width: str = "10 seconds", delay: str = "5 seconds",
+                                n: int = 5, available_now: bool = False) -> StreamingQuery:
+    """The live top N with Spark's own watermark and a processing-time regroup.
+
+    Clicks (any user) are counted per video in event-time windows by Spark's
+    watermarked streaming aggregation; each window's counts are emitted
+    once, in append mode, when the watermark (latest click time of earlier
+    micro-batches minus ``delay``) passes its end.  Each micro-batch's
+    emitted counts are then ranked per window and firing time.  Unlike
+    :class:`LiveWindowJob`, lateness is judged per micro-batch, so a click
+    that shares a micro-batch with the click closing its window still counts.
+    """
+    clicks = live_clicks(records, require_user=False).select(
+        "video_id", F.timestamp_seconds("event_sec").alias("event_time"))
+    counts = (clicks.withWatermark("event_time", delay)
+              .groupBy(F.window("event_time", width), "video_id")
+              .agg(F.count(F.lit(1)).alias("pv"))
+              .select(F.col("window.end").alias("window_end"), "video_id", "pv"))
+    writer = (counts.writeStream.outputMode("append").foreachBatch(_rank_by_firing(n, serving))
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def live_top_n_processing_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Top 5 per 10-second window, regrouped per firing as the live job fires it."""
+    from reelstats.session import new_run_dir
+    run = new_run_dir(spark, "live-top-n-processing-time")
+    serving = ParquetServing(f"{run}/serving")
+    query = start_top_n_processing_time(topic_stream(spark, tables), serving, f"{run}/checkpoint",
+                                        available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return serving.read(spark, "window_end TIMESTAMP, rank INT, video_id STRING, pv BIGINT, "
+                               "fired_at TIMESTAMP").select("window_end", "rank", "video_id", "pv", "fired_at")
