@@ -138,6 +138,29 @@ def window_action_counts(spark: SparkSession, tables: str, width_seconds: int =
         "window_end", "video_id", "clicks", "likes", "comments", "shares", "users")
 
 
+def hourly_pv_uv(spark: SparkSession, tables: str) -> DataFrame:
+    """Clicks and exact distinct clickers per video and UTC hour of event time.
+
+    The hourly view of the live dashboard, from the detail layer: every
+    click with a video and an event time counts, however late it arrived.
+    """
+    return detail_window_pv_uv(spark, tables, width_seconds=3600).withColumnRenamed("window_end", "hour_end")
+
+
+def engagement_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run date and video with clicks: likes, comments and shares per click.
+
+    Computed from the daily summary in the same aggregation; videos without
+    a click have no rate and no row.
+    """
+    summary = daily_summary(_detail(spark, tables)).where(F.col("pv") > 0)
+    return summary.select(
+        "event_date", "video_id", "pv", "uv",
+        (F.col("like_count") / F.col("pv")).alias("like_rate"),
+        (F.col("comment_count") / F.col("pv")).alias("comment_rate"),
+        (F.col("share_count") / F.col("pv")).alias("share_rate"))
+
+
 # --- Data quality -------------------------------------------------------------
 
 QUALITY_COLUMNS = ["event_date", "raw_rows", "malformed", "no_user", "bad_action", "detail_rows",

@@ -22,6 +22,8 @@ QUERIES = {
     "window_pv_uv": reports.detail_window_pv_uv,
     "window_top_n": reports.detail_window_top_n,
     "window_action_counts": reports.window_action_counts,
+    "hourly_pv_uv": reports.hourly_pv_uv,
+    "engagement_rates": reports.engagement_rates,
     "daily_quality_check": reports.daily_quality_check,
     "message_quarantine": reports.message_quarantine,
     "topic_day_extract": reports.topic_day_extract,
