@@ -59,7 +59,9 @@ def run_day(wh: Warehouse, records: DataFrame, day: str, n: int = DEFAULT_TOP,
     ``stop_after`` ends the run after the named stage.
     """
     stages = _stages_until(stop_after)
-    wh.create()
+    if stop_after is not None:
+        # A full run writes all four layers; a partial one still leaves them in place.
+        wh.create()
     if "land" in stages:
         lines = day_extract(records, day).select("raw_json")
         wh.overwrite_date("raw", lines, day)
@@ -129,7 +131,6 @@ def rebuild_dates(wh: Warehouse, dates: Iterable[str], n: int = DEFAULT_TOP,
 
 def backfill(wh: Warehouse, records: DataFrame, n: int = DEFAULT_TOP) -> list[str]:
     """Run every message date of the topic through all layers."""
-    wh.create()
     dates = land_records(wh, records)
     rebuild_dates(wh, dates, n)
     return dates
@@ -191,7 +192,7 @@ def warehouse_rebuild_from_landing(spark: SparkSession, tables: str) -> DataFram
     The landed raw layer is ``ods_behavior``; the rebuilt layers go to a new
     warehouse.  Returns the top-10 layer.
     """
-    wh = _new_warehouse(spark).create()
+    wh = _new_warehouse(spark)
     raw = read_table(spark, tables, "ods_behavior")
     dates = [r[0] for r in raw.select("event_date").distinct().collect()]
     rebuild_dates(wh, dates, raw=raw)

@@ -84,7 +84,11 @@ class Warehouse:
         return self
 
     def read(self, layer: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(layer)).parquet(self.path(layer))
+        """All rows of a layer; a layer not created yet reads as empty."""
+        try:
+            return self.spark.read.schema(self.schema(layer)).parquet(self.path(layer))
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema(layer))
 
     def read_dates(self, layer: str, dates: Iterable[str]) -> DataFrame:
         """Rows of the given run dates; the filter prunes partitions."""
@@ -116,18 +120,23 @@ class Warehouse:
     def overwrite_dates(self, layer: str, rows: DataFrame, dates: Iterable[str]) -> None:
         """Replace the partitions of ``dates`` with ``rows``; other dates stay.
 
-        Dates that get no row are cleared.  ``rows`` is computed once: it is
-        written to a staging folder of this warehouse, whose partition
-        folders (a file listing, no Spark job) tell which dates it filled;
-        the staged rows then replace those partitions by a dynamic
+        Dates that get no row are cleared.  When none of the dates holds data
+        yet, one dynamic overwrite writes ``rows``.  Otherwise ``rows`` is
+        computed once into a staging folder of this warehouse, whose
+        partition folders (a file listing, no Spark job) tell which dates it
+        filled; the staged rows then replace those partitions by a dynamic
         overwrite, and the remaining dates are overwritten with nothing.
         """
         dates = sorted({str(parse_day(d)) for d in dates})
         if not dates:
             return
+        rows = rows.where(F.col("event_date").isin(dates))
+        if not self.stored_dates(layer) & set(dates):
+            # None of the dates holds data yet, so none needs clearing.
+            self.overwrite_present(layer, rows)
+            return
         staging = f"{self.root}/_staging/{LAYER_TABLES[layer]}-{uuid.uuid4().hex[:12]}"
-        (rows.select(*self._columns(layer)).where(F.col("event_date").isin(dates))
-         .write.partitionBy("event_date").parquet(staging))
+        rows.select(*self._columns(layer)).write.partitionBy("event_date").parquet(staging)
         staged = self.spark.read.schema(self.schema(layer)).parquet(staging)
         filled = {m.group(1) for m in (_DATE_DIR.search(f) for f in staged.inputFiles()) if m}
         if filled:
@@ -137,6 +146,11 @@ class Warehouse:
             if day not in filled:
                 self.overwrite_date(layer, empty, day)
 
+    def stored_dates(self, layer: str) -> set[str]:
+        """Dates with a data file in a layer, from its file listing (no Spark job)."""
+        files = self.read(layer).inputFiles()
+        return {m.group(1) for m in (_DATE_DIR.search(f) for f in files) if m}
+
     def overwrite_present(self, layer: str, rows: DataFrame) -> None:
         """Replace the partitions of the dates present in ``rows``; others stay."""
         (rows.select(*self._columns(layer)).write.mode("overwrite")

@@ -2,14 +2,15 @@
 
 Records are de-duplicated by ``(topic_partition, msg_offset)`` with
 ``dropDuplicatesWithinWatermark`` on the message time: copies of a record
-share its message time, so a watermark of a day keeps the de-duplication
-state to one day of record ids while catching replays that arrive within
-that day.  The file sink and the streaming checkpoint make each micro-batch
+share its message time, so a watermark of an hour keeps the
+de-duplication state to one hour of record ids while catching replays
+that arrive within that hour.  The file sink and the streaming checkpoint make each micro-batch
 land exactly once across restarts.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +21,7 @@ from reelstats.sources.topic import RECORD_KEY, msg_date
 from reelstats.sources.warehouse import Warehouse
 from reelstats.streaming.live import topic_stream
 
-REPLAY_HORIZON = "1 day"
+REPLAY_HORIZON = "1 hour"
 
 RAW_SCHEMA = "topic_partition INT, msg_offset BIGINT, raw_json STRING, event_date STRING"
 DETAIL_SCHEMA = ("topic_partition INT, msg_offset BIGINT, user_id INT, video_id STRING, action STRING, "
@@ -89,9 +90,10 @@ class DailySummaryUpdater:
         delta = (kept.groupBy("event_date", "video_id", "user_id")
                  .agg(*[F.count_if(F.col("action") == a).alias(a) for a in ("click", "like", "comment", "share")])
                  .withColumn("batch_id", F.lit(int(batch_id))))
-        delta = delta.checkpoint(eager=True)
+        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
         dates = sorted(r[0] for r in delta.select("event_date").distinct().collect())
         if not dates:
+            delta.unpersist()
             return
         (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(self.deltas))
@@ -106,8 +108,8 @@ class DailySummaryUpdater:
             F.sum("like").cast("long").alias("like_count"),
             F.sum("comment").cast("long").alias("comment_count"),
             F.sum("share").cast("long").alias("share_count"))
-        wh = self.warehouse(spark).create()
-        wh.overwrite_dates("summary", summary, dates)
+        self.warehouse(spark).overwrite_dates("summary", summary, dates)
+        delta.unpersist()
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         writer = (once_per_record_stream(records).writeStream.foreachBatch(self)
@@ -153,6 +155,5 @@ def stream_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "stream-daily")
     updater = DailySummaryUpdater(run)
     _finish(updater.start(topic_stream(spark, tables), f"{run}/checkpoint", available_now=True))
-    wh = updater.warehouse(spark).create()
-    return wh.read("summary").select("event_date", "video_id", "pv", "uv", "like_count",
+    return updater.warehouse(spark).read("summary").select("event_date", "video_id", "pv", "uv", "like_count",
                                      "comment_count", "share_count")

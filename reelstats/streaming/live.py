@@ -34,6 +34,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,7 +174,7 @@ class LiveWindowJob:
         prev_id, prior_max = self._previous(spark, batch_id)
         clicks = live_clicks(batch, require_user=self.require_user)
         judged = judge_clicks(clicks, self.width_seconds, self.delay_seconds, prior_max)
-        judged = judged.checkpoint(eager=True)
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         batch_max = judged.agg(F.max("event_sec")).first()[0]
         maxima = [m for m in (prior_max, batch_max) if m is not None]
         new_max = max(maxima) if maxima else None
@@ -183,7 +184,7 @@ class LiveWindowJob:
             previous = spark.read.schema(_STATE_COLUMNS[self.kind]).parquet(
                 self._state_path("open", prev_id))
             state = state.unionByName(previous)
-        state = self._merge(state).checkpoint(eager=True)
+        state = self._merge(state).persist(StorageLevel.MEMORY_AND_DISK)
 
         if new_max is None:
             is_closed = F.lit(False)
@@ -194,6 +195,8 @@ class LiveWindowJob:
         state.where(~is_closed).write.mode("overwrite").parquet(self._state_path("open", batch_id))
         spark.createDataFrame([(new_max,)], "max_sec BIGINT").write.mode("overwrite").parquet(
             self._state_path("progress", batch_id))
+        state.unpersist()
+        judged.unpersist()
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = False,
               processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
