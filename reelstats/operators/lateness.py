@@ -75,11 +75,14 @@ def first_click_after(clicks: DataFrame, width_seconds: int, delay_seconds: int)
     width, delay = int(width_seconds), int(delay_seconds)
     shifted = window_index(F.col("event_sec") - F.lit(delay), width)
     own = window_index(F.col("event_sec"), width)
-    # A window [k*w, (k+1)*w) asks for the bucket starting at (k+1)*w + delay.
-    keys = (clicks.select(shifted.alias("k"), F.col("ord"))
-            .unionByName(clicks.select((own + F.lit(1)).alias("k"),
-                                       F.lit(None).cast(clicks.schema["ord"].dataType).alias("ord"))))
-    buckets = keys.groupBy("k").agg(F.min("ord").alias("first_ord"))
+    # Earliest stream position per shifted bucket; the struct order key is
+    # aggregated by sort, partially on each task before the exchange.
+    firsts = clicks.groupBy(shifted.alias("k")).agg(F.min("ord").alias("first_ord"))
+    # A window [k*w, (k+1)*w) asks for the bucket starting at (k+1)*w + delay;
+    # such buckets may hold no click, so they are added as keys.
+    asked = clicks.select((own + F.lit(1)).alias("k")).distinct()
+    buckets = (firsts.unionByName(asked.withColumn("first_ord", F.lit(None).cast(firsts.schema["first_ord"].dataType)))
+               .groupBy("k").agg(F.min("first_ord").alias("first_ord")))
     per_day = max(1, 86400 // width)
     buckets = buckets.withColumn("g", window_index(F.col("k"), per_day))
     within = Window.partitionBy("g").orderBy(F.col("k").desc()).rowsBetween(

@@ -33,7 +33,8 @@ def _ods(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _detail(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "event_detail")
+    # Typed columns and no parsing: aggregated as read, without spreading.
+    return spark.read.parquet(f"{tables.rstrip('/')}/event_detail.parquet")
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
