@@ -25,6 +25,9 @@ cut into micro-batches.
 
 The state is bounded: it holds only windows that are still open, i.e. at
 most ``delay`` plus the spread of event times ahead of the latest click.
+Each batch reads only the state of the batch before it; state folders of
+older batches are no longer read and can be expired by the storage's
+retention rules.
 Per window and video it keeps one row per distinct user (exact distinct
 counts), one row per video (top N), or a fixed-size HyperLogLog sketch
 (approximate distinct counts).
@@ -126,9 +129,21 @@ class LiveWindowJob:
         return f"{self.state_dir.rstrip('/')}/{part}/batch_id={int(batch_id)}"
 
     def _previous(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
-        """Latest committed state before ``batch_id``: (its batch id, latest click second)."""
+        """Latest committed state before ``batch_id``: (its batch id, latest click second).
+
+        Batches run with consecutive ids, so that is normally ``batch_id - 1``,
+        read directly; only if it is missing are all progress entries listed.
+        """
+        schema = "max_sec BIGINT"
+        if batch_id > 0:
+            try:
+                row = spark.read.schema(schema).parquet(
+                    self._state_path("progress", batch_id - 1)).collect()
+                return batch_id - 1, row[0]["max_sec"]
+            except (AnalysisException, IndexError):
+                pass
         try:
-            progress = spark.read.schema("max_sec BIGINT, batch_id BIGINT").parquet(
+            progress = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(
                 f"{self.state_dir.rstrip('/')}/progress")
         except AnalysisException:
             return None, None
