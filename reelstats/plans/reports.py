@@ -162,6 +162,20 @@ def engagement_rates(spark: SparkSession, tables: str) -> DataFrame:
         (F.col("share_count") / F.col("pv")).alias("share_rate"))
 
 
+def user_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run date and user: events, clicks and distinct videos touched.
+
+    Surfaces very active accounts.  The distinct count is planned as an
+    aggregation on ``(date, user, video)`` first, so one account with a
+    large share of all events still spreads over many tasks.
+    """
+    detail = _detail(spark, tables)
+    return detail.groupBy("event_date", "user_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("action") == F.lit("click")).alias("clicks"),
+        F.count_distinct("video_id").alias("videos"))
+
+
 # --- Data quality -------------------------------------------------------------
 
 QUALITY_COLUMNS = ["event_date", "raw_rows", "malformed", "no_user", "bad_action", "detail_rows",

@@ -13,9 +13,11 @@ def spread(frame: DataFrame) -> DataFrame:
     by one task while the other cores idle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
+    try:
+        splits = frame.rdd.getNumPartitions()
+    except Exception:
+        return frame  # sessions without RDD access read the input as it is
+    return frame.repartition(cores) if splits < cores else frame
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

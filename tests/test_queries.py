@@ -24,6 +24,7 @@ QUERIES = {
     "window_action_counts": reports.window_action_counts,
     "hourly_pv_uv": reports.hourly_pv_uv,
     "engagement_rates": reports.engagement_rates,
+    "user_daily_activity": reports.user_daily_activity,
     "daily_quality_check": reports.daily_quality_check,
     "message_quarantine": reports.message_quarantine,
     "topic_day_extract": reports.topic_day_extract,
