@@ -65,9 +65,10 @@ def msg_date(records: DataFrame) -> Column:
     return utc_date(records["msg_time"])
 
 
-def topic_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records arriving as Parquet files in a folder, as a stream."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+def topic_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                      files: str = "*.parquet") -> DataFrame:
+    """Topic records arriving as Parquet files (names matching ``files``) in a folder."""
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators.cleaning import clean, parse_events, to_detail
 from reelstats.plans.daily import summary_rows
+from reelstats.sources.tables import spread
 from reelstats.sources.topic import RECORD_KEY, msg_date
 from reelstats.sources.warehouse import Warehouse
 from reelstats.streaming.live import topic_stream
@@ -86,7 +87,7 @@ class DailySummaryUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        kept = detail_rows(batch).dropDuplicates(RECORD_KEY)
+        kept = detail_rows(spread(batch)).dropDuplicates(RECORD_KEY)
         delta = (kept.groupBy("event_date", "video_id", "user_id")
                  .agg(*[F.count_if(F.col("action") == a).alias(a) for a in ("click", "like", "comment", "share")])
                  .withColumn("batch_id", F.lit(int(batch_id))))

@@ -46,7 +46,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.operators.lateness import judge_clicks
 from reelstats.operators.ranking import top_n
 from reelstats.plans.live import live_clicks
-from reelstats.sources.topic import RECORD_KEY
+from reelstats.sources.tables import spread
+from reelstats.sources.topic import RECORD_KEY, topic_file_stream
 
 PV_UV = "pv_uv"
 TOP_N = "top_n"
@@ -187,7 +188,7 @@ class LiveWindowJob:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev_id, prior_max = self._previous(spark, batch_id)
-        clicks = live_clicks(batch, require_user=self.require_user)
+        clicks = live_clicks(spread(batch), require_user=self.require_user)
         judged = judge_clicks(clicks, self.width_seconds, self.delay_seconds, prior_max)
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         batch_max = judged.agg(F.max("event_sec")).first()[0]
@@ -248,11 +249,7 @@ def run_until_caught_up(job: LiveWindowJob, records: DataFrame, checkpoint: str)
 def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                  files: str = "behavior_topic*.parquet") -> DataFrame:
     """Topic records arriving as Parquet files (names matching ``files``) in a folder."""
-    from reelstats.sources.topic import TOPIC_SCHEMA
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", files)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return topic_file_stream(spark, folder, max_files_per_trigger, files)
 
 
 def run_live_job(spark: SparkSession, folder: str, kind: str, width_seconds: int = 10,

@@ -60,3 +60,19 @@ def test_sketch_counts_stay_within_bounds(spark, tmp_path, data_root):
     for key, (pv, uv) in exact.items():
         assert approx[key][0] == pv
         assert abs(approx[key][1] - uv) <= max(1, 0.1 * uv)
+
+
+def test_processing_time_job_uses_spark_watermark(spark, tmp_path):
+    """All records in one micro-batch: Spark's watermark has not moved, so the
+    click the one-at-a-time rule drops still counts."""
+    from reelstats.streaming.live import start_top_n_processing_time
+
+    source = str(tmp_path / "source")
+    _stage_steps(spark, source, slice(0, 6))
+    serving = ParquetServing(str(tmp_path / "serving"))
+    query = start_top_n_processing_time(topic_stream(spark, source, files="*.parquet"), serving,
+                                        str(tmp_path / "checkpoint"), n=2, available_now=True)
+    query.awaitTermination()
+    rows = serving.read(spark, "window_end TIMESTAMP, rank INT, video_id STRING, pv BIGINT").collect()
+    got = sorted((int(r["window_end"].timestamp()) - BASE, r["rank"], r["video_id"], r["pv"]) for r in rows)
+    assert got == [(10, 1, "a", 4), (10, 2, "b", 2), (20, 1, "a", 1), (20, 2, "b", 1)]
