@@ -40,10 +40,6 @@ def _topic(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "behavior_topic")
 
 
-def _dates(frame: DataFrame) -> list[str]:
-    return sorted(r[0] for r in frame.select("event_date").distinct().collect() if r[0] is not None)
-
-
 def parse_landed_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Typed parse of every landed raw line; bad input gives nulls."""
     return parse_events(_ods(spark, tables))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators.cleaning import clean, parse_events, to_detail
-from reelstats.plans.daily import summary_rows
 from reelstats.sources.tables import spread
 from reelstats.sources.topic import RECORD_KEY, msg_date
 from reelstats.sources.warehouse import Warehouse
