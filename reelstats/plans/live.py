@@ -32,12 +32,6 @@ TOP = 5
 DAY_SECONDS = 86400
 
 
-def live_events(records: DataFrame, require_user: bool = True) -> DataFrame:
-    """Records the live parse can use, once each, with their stream position."""
-    parsed = parse_live(records, keep=(*RECORD_KEY, "msg_time"), require_user=require_user)
-    return once_per_record(parsed).withColumn("ord", order_key(parsed))
-
-
 def live_clicks(records: DataFrame, require_user: bool = True) -> DataFrame:
     """Click events of the live parse, copies of a record included.
 

@@ -20,11 +20,6 @@ TOPIC_SCHEMA = ("topic_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, "
 RECORD_KEY = ["topic_partition", "msg_offset"]
 
 
-def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a topic dump in Parquet, copies included."""
-    return spark.read.parquet(path)
-
-
 def once_per_record(records: DataFrame) -> DataFrame:
     """One row per ``(topic_partition, msg_offset)``.
 
@@ -35,11 +30,6 @@ def once_per_record(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def stream_order(records: DataFrame) -> Column:
-    """The total order in which the live jobs see records."""
-    return F.struct(records["msg_time"], records["topic_partition"], records["msg_offset"])
-
-
 def parse_day(day: str) -> dt.date:
     """Validate a run date given as ``yyyy-MM-dd``."""
     return dt.date.fromisoformat(day)
