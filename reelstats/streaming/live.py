@@ -349,3 +349,45 @@ def live_top_n_processing_time(spark: SparkSession, tables: str) -> DataFrame:
         raise query.exception()
     return serving.read(spark, "window_end TIMESTAMP, rank INT, video_id STRING, pv BIGINT, "
                                "fired_at TIMESTAMP").select("window_end", "rank", "video_id", "pv", "fired_at")
+
+
+# --- Spark's own watermark ------------------------------------------------------
+
+
+def start_pv_uv_watermarked(records: DataFrame, path: str, checkpoint: str, width: str = "10 seconds",
+                            delay: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
+    """Live PV/UV with Spark's watermarked aggregation, into a Parquet sink.
+
+    The plain Structured Streaming form of the job: clicks are counted per
+    (window, video, user), then per (window, video), both in append mode, so
+    each closed window is written once by the exactly-once file sink and a
+    hot video's users spread over the state store's partitions.  The
+    watermark advances once per micro-batch; clicks that share a
+    micro-batch with the click closing their window are still counted.
+    Use :class:`LiveWindowJob` where the one-click-at-a-time rule matters.
+    """
+    clicks = live_clicks(records, require_user=True).select(
+        "video_id", "user_id", F.timestamp_seconds("event_sec").alias("event_time"))
+    per_user = (clicks.withWatermark("event_time", delay)
+                .groupBy(F.window("event_time", width).alias("window"), "video_id", "user_id")
+                .agg(F.count(F.lit(1)).alias("n")))
+    per_video = (per_user.groupBy("window", "video_id")
+                 .agg(F.sum("n").cast("long").alias("pv"), F.count(F.lit(1)).alias("uv"))
+                 .select(F.col("window.end").alias("window_end"), "video_id", "pv", "uv"))
+    writer = (per_video.writeStream.outputMode("append").format("parquet")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def live_pv_uv_watermarked(spark: SparkSession, tables: str) -> DataFrame:
+    """Live 10-second PV/UV with Spark's per-micro-batch watermark, run until caught up."""
+    from reelstats.session import new_run_dir
+    run = new_run_dir(spark, "live-pv-uv-watermarked")
+    query = start_pv_uv_watermarked(topic_stream(spark, tables), f"{run}/out", f"{run}/checkpoint",
+                                    available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.schema(SERVING_SCHEMAS[PV_UV]).parquet(f"{run}/out")

@@ -76,3 +76,20 @@ def test_processing_time_job_uses_spark_watermark(spark, tmp_path):
     rows = serving.read(spark, "window_end TIMESTAMP, rank INT, video_id STRING, pv BIGINT").collect()
     got = sorted((int(r["window_end"].timestamp()) - BASE, r["rank"], r["video_id"], r["pv"]) for r in rows)
     assert got == [(10, 1, "a", 4), (10, 2, "b", 2), (20, 1, "a", 1), (20, 2, "b", 1)]
+
+
+def test_watermarked_aggregation_counts_per_micro_batch(spark, tmp_path):
+    """Spark's watermark moves between micro-batches only: fed one file per
+    micro-batch, the click after the closing click of its window is counted
+    when the two share a trigger's watermark."""
+    from reelstats.streaming.live import start_pv_uv_watermarked
+
+    source = str(tmp_path / "source")
+    _stage_steps(spark, source, slice(0, 6))
+    out = str(tmp_path / "out")
+    query = start_pv_uv_watermarked(topic_stream(spark, source, max_files_per_trigger=1, files="*.parquet"),
+                                    out, str(tmp_path / "checkpoint"), available_now=True)
+    query.awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    got = sorted((int(r["window_end"].timestamp()) - BASE, r["video_id"], r["pv"], r["uv"]) for r in rows)
+    assert got == [(10, "a", 4, 3), (10, "b", 2, 2), (20, "a", 1, 1), (20, "b", 1, 1), (20, "c", 1, 1)]
