@@ -131,7 +131,7 @@ class Warehouse:
         if not dates:
             return
         rows = rows.where(F.col("event_date").isin(dates))
-        if not self.stored_dates(layer) & set(dates):
+        if not self.stored_dates(layer, dates):
             # None of the dates holds data yet, so none needs clearing.
             self.overwrite_present(layer, rows)
             return
@@ -146,10 +146,22 @@ class Warehouse:
             if day not in filled:
                 self.overwrite_date(layer, empty, day)
 
-    def stored_dates(self, layer: str) -> set[str]:
-        """Dates with a data file in a layer, from its file listing (no Spark job)."""
-        files = self.read(layer).inputFiles()
-        return {m.group(1) for m in (_DATE_DIR.search(f) for f in files) if m}
+    def stored_dates(self, layer: str, dates: Iterable[str]) -> set[str]:
+        """Dates among ``dates`` whose partition holds a data file.
+
+        Lists only those dates' folders (no Spark job, and no listing of the
+        rest of the layer).
+        """
+        stored = set()
+        for day in dates:
+            try:
+                folder = self.spark.read.schema(self.schema(layer)).parquet(
+                    f"{self.path(layer)}/event_date={day}")
+            except AnalysisException:
+                continue
+            if folder.inputFiles():
+                stored.add(day)
+        return stored
 
     def overwrite_present(self, layer: str, rows: DataFrame) -> None:
         """Replace the partitions of the dates present in ``rows``; others stay."""
