@@ -52,7 +52,7 @@ def order_key(frame: DataFrame) -> Column:
 
 
 def join_checked(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "left",
-                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
+                 max_rows: int | None = None) -> DataFrame:
     """Join, broadcasting ``small`` only after counting it.
 
     ``small`` is kept (memory, spilling to disk) by the counting job, so the
@@ -60,7 +60,7 @@ def join_checked(big: DataFrame, small: DataFrame, on: str | list[str], how: str
     are recomputed from the lineage.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
+    if small.count() <= (BROADCAST_ROWS if max_rows is None else max_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)
 

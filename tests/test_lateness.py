@@ -92,6 +92,19 @@ def test_judge_matches_one_click_at_a_time(spark):
         assert got == {i: want[i] for i in range(len(seconds))}
 
 
+def test_judge_without_broadcast(spark, monkeypatch):
+    from reelstats.operators import lateness
+
+    monkeypatch.setattr(lateness, "BROADCAST_ROWS", 0)
+    rng = random.Random(3)
+    seconds = [BASE + rng.randint(0, 120) for _ in range(150)]
+    rows = topic_rows([[(s - BASE, 1, "v", "click") for s in seconds]])
+    judged = judge_clicks(live_clicks(topic_frame(spark, rows)), 10, 5).collect()
+    got = {r["msg_offset"]: (r["late"], r["closed"]) for r in judged}
+    want = _simulate(seconds, 10, 5)
+    assert got == {i: want[i] for i in range(len(seconds))}
+
+
 def test_prefix_max_matches_a_scan(spark):
     rng = random.Random(11)
     seconds = [BASE + rng.randint(0, 10_000) for _ in range(500)]
