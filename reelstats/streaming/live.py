@@ -35,7 +35,7 @@ counts), one row per video (top N), or a fixed-size HyperLogLog sketch
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -121,6 +121,8 @@ class LiveWindowJob:
     delay_seconds: int = 5
     n: int = 5
     sketch_lg_k: int = 12
+    # (batch id, latest click second) this process last committed.
+    _last: tuple[int, int | None] | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
     def require_user(self) -> bool:
@@ -135,6 +137,8 @@ class LiveWindowJob:
         Batches run with consecutive ids, so that is normally ``batch_id - 1``,
         read directly; only if it is missing are all progress entries listed.
         """
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return self._last
         schema = "max_sec BIGINT"
         if batch_id > 0:
             try:
@@ -211,6 +215,7 @@ class LiveWindowJob:
         state.where(~is_closed).write.mode("overwrite").parquet(self._state_path("open", batch_id))
         spark.createDataFrame([(new_max,)], "max_sec BIGINT").write.mode("overwrite").parquet(
             self._state_path("progress", batch_id))
+        self._last = (int(batch_id), new_max)
         state.unpersist()
         judged.unpersist()
 
