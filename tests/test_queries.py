@@ -88,3 +88,13 @@ def test_approximate_users_within_bounds(spark, data_root):
     for key, (pv, uv) in exact.items():
         assert approx[key][0] == pv
         assert approx[key][1] >= 1 and abs(approx[key][1] - uv) <= max(2, 0.1 * uv)
+
+
+def test_live_approximate_users_within_bounds(spark, data_root):
+    folder = _folder(data_root, "sf0.001")
+    approx = {(r[0], r[1]): (r[2], r[3]) for r in live_stream.live_uv_approx(spark, folder).collect()}
+    exact = {(r[0], r[1]): (r[2], r[3]) for r in live.replay_pv_uv(spark, folder).collect()}
+    assert approx.keys() == exact.keys()
+    for key, (pv, uv) in exact.items():
+        assert approx[key][0] == pv
+        assert approx[key][1] >= 1 and abs(approx[key][1] - uv) <= max(1, 0.1 * uv)
