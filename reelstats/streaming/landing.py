@@ -10,15 +10,13 @@ land exactly once across restarts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators.cleaning import clean, parse_events, to_detail
-from reelstats.sources.tables import spread
 from reelstats.sources.topic import RECORD_KEY, msg_date
-from reelstats.sources.warehouse import Warehouse
 from reelstats.streaming.live import topic_stream
 
 REPLAY_HORIZON = "1 hour"
@@ -38,12 +36,16 @@ def raw_lines(records: DataFrame) -> DataFrame:
     return records.select(*RECORD_KEY, "raw_json", msg_date(records).alias("event_date"))
 
 
-def detail_rows(records: DataFrame) -> DataFrame:
-    """Records parsed and cleaned like the daily run, under their message date."""
+def detail_rows(records: DataFrame, keep_time: bool = False) -> DataFrame:
+    """Records parsed and cleaned like the daily run, under their message date.
+
+    ``keep_time`` keeps ``msg_time`` (and a watermark defined on it).
+    """
+    carried = (*RECORD_KEY, "msg_time") if keep_time else RECORD_KEY
     parsed = parse_events(records.withColumn("event_date", msg_date(records)),
-                          keep=(*RECORD_KEY, "event_date"))
-    return to_detail(clean(parsed), keep=RECORD_KEY).select(
-        *RECORD_KEY, "user_id", "video_id", "action", "event_ts", "event_time", "event_date")
+                          keep=(*carried, "event_date"))
+    return to_detail(clean(parsed), keep=carried).select(
+        *carried, "user_id", "video_id", "action", "event_ts", "event_time", "event_date")
 
 
 def _file_sink(frame: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -66,57 +68,75 @@ def start_clean_detail(records: DataFrame, path: str, checkpoint: str,
     return _file_sink(detail_rows(once_per_record_stream(records)), path, checkpoint, available_now)
 
 
-class DailySummaryUpdater:
-    """``foreachBatch`` step keeping a daily summary table current.
+ACTION_COUNTS = (("click", "pv"), ("like", "like_count"), ("comment", "comment_count"),
+                 ("share", "share_count"))
+
 
-    Each micro-batch's kept events are folded into per (date, video, user)
-    counts and written as that batch's delta (``event_date=D/batch_id=b``,
-    replaced on a rerun of ``b``).  The summary partitions of the dates the
-    batch touched are then recomputed from their deltas: exact distinct
-    users need the per-user rows, and the deltas hold each user once per
-    batch instead of once per event.
+class DailySummaryStream:
+    """A per (run date, video) summary kept current by two streaming queries.
+
+    Every column of the summary is a sum, so each micro-batch only appends
+    its own additions, and the summary is their sum:
+
+    * the *action* query de-duplicates records, counts each batch's kept
+      events per (date, video) and action, and appends those counts;
+    * the *user* query keeps each (date, video, user) once, with
+      ``dropDuplicatesWithinWatermark`` on the message time, and appends one
+      row per new user: the distinct-user count only grows by them.
+
+    Work per micro-batch is proportional to the batch, not to the day, and
+    the only state is Spark's own: record ids for the replay horizon, and
+    (date, video, user) keys for a run date plus the replay horizon (a run
+    date's events all carry message times on that date).  Each batch's
+    additions are written to their own ``batch_id`` folder, replaced if the
+    batch runs again, so restarts neither lose nor repeat them.
     """
 
+    USER_HORIZON = "25 hours"
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.deltas = f"{self.root}/user_deltas"
-
-    def warehouse(self, spark: SparkSession) -> Warehouse:
-        return Warehouse(spark, f"{self.root}/warehouse")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        kept = detail_rows(spread(batch)).dropDuplicates(RECORD_KEY)
-        delta = (kept.groupBy("event_date", "video_id", "user_id")
-                 .agg(*[F.count_if(F.col("action") == a).alias(a) for a in ("click", "like", "comment", "share")])
-                 .withColumn("batch_id", F.lit(int(batch_id))))
-        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
-        dates = sorted(r[0] for r in delta.select("event_date").distinct().collect())
-        if not dates:
-            delta.unpersist()
-            return
-        (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "batch_id").parquet(self.deltas))
-        schema = ("video_id STRING, user_id INT, click BIGINT, like BIGINT, comment BIGINT, share BIGINT, "
-                  "event_date STRING, batch_id BIGINT")
-        touched = (spark.read.schema(schema).parquet(self.deltas)
-                   .where(F.col("event_date").isin(dates) & (F.col("batch_id") <= F.lit(int(batch_id)))))
-        per_user = touched.groupBy("event_date", "video_id", "user_id").agg(
-            *[F.sum(a).alias(a) for a in ("click", "like", "comment", "share")])
-        summary = per_user.groupBy("event_date", "video_id").agg(
-            F.sum("click").cast("long").alias("pv"), F.count(F.lit(1)).alias("uv"),
-            F.sum("like").cast("long").alias("like_count"),
-            F.sum("comment").cast("long").alias("comment_count"),
-            F.sum("share").cast("long").alias("share_count"))
-        self.warehouse(spark).overwrite_dates("summary", summary, dates)
-        delta.unpersist()
-
-    def start(self, records: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-        writer = (once_per_record_stream(records).writeStream.foreachBatch(self)
-                  .option("checkpointLocation", checkpoint))
+        self.actions = f"{self.root}/action_counts"
+        self.users = f"{self.root}/new_users"
+
+    def _append_actions(self, batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("event_date", "video_id").agg(
+            *[F.count_if(F.col("action") == F.lit(a)).alias(c) for a, c in ACTION_COUNTS])
+        counts.write.mode("overwrite").parquet(f"{self.actions}/batch_id={int(batch_id)}")
+
+    def _append_users(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.groupBy("event_date", "video_id").agg(F.count(F.lit(1)).alias("uv"))
+        fresh.write.mode("overwrite").parquet(f"{self.users}/batch_id={int(batch_id)}")
+
+    def start(self, records: DataFrame, checkpoint: str,
+              available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+        kept = detail_rows(records.withWatermark("msg_time", REPLAY_HORIZON), keep_time=True)
+        actions = (kept.dropDuplicatesWithinWatermark(RECORD_KEY)
+                   .writeStream.foreachBatch(self._append_actions)
+                   .option("checkpointLocation", f"{checkpoint}/actions"))
+        users = (detail_rows(records.withWatermark("msg_time", self.USER_HORIZON), keep_time=True)
+                 .dropDuplicatesWithinWatermark(["event_date", "video_id", "user_id"])
+                 .writeStream.foreachBatch(self._append_users)
+                 .option("checkpointLocation", f"{checkpoint}/users"))
         if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+            actions, users = actions.trigger(availableNow=True), users.trigger(availableNow=True)
+        return actions.start(), users.start()
+
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """The summary now: per (date, video), the sum of all batches' additions."""
+        action_schema = "event_date STRING, video_id STRING, " + ", ".join(
+            f"{c} BIGINT" for _, c in ACTION_COUNTS)
+        parts = []
+        for path, schema in ((self.actions, action_schema),
+                             (self.users, "event_date STRING, video_id STRING, uv BIGINT")):
+            try:
+                parts.append(spark.read.schema(schema).parquet(path))
+            except AnalysisException:
+                parts.append(spark.createDataFrame([], schema))
+        both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+        columns = [c for _, c in ACTION_COUNTS] + ["uv"]
+        return both.groupBy("event_date", "video_id").agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in columns])
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -153,7 +173,8 @@ def stream_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Daily per-video summary kept current by a stream of topic records."""
     from reelstats.session import new_run_dir
     run = new_run_dir(spark, "stream-daily")
-    updater = DailySummaryUpdater(run)
-    _finish(updater.start(topic_stream(spark, tables), f"{run}/checkpoint", available_now=True))
-    return updater.warehouse(spark).read("summary").select("event_date", "video_id", "pv", "uv", "like_count",
-                                     "comment_count", "share_count")
+    summary = DailySummaryStream(f"{run}/summary")
+    for query in summary.start(topic_stream(spark, tables), f"{run}/checkpoint", available_now=True):
+        _finish(query)
+    return summary.summary(spark).select("event_date", "video_id", "pv", "uv", "like_count",
+                                         "comment_count", "share_count")

@@ -93,3 +93,32 @@ def test_watermarked_aggregation_counts_per_micro_batch(spark, tmp_path):
     rows = spark.read.parquet(out).collect()
     got = sorted((int(r["window_end"].timestamp()) - BASE, r["video_id"], r["pv"], r["uv"]) for r in rows)
     assert got == [(10, "a", 4, 3), (10, "b", 2, 2), (20, "a", 1, 1), (20, "b", 1, 1), (20, "c", 1, 1)]
+
+
+def test_daily_summary_stream_adds_up_across_restarts(spark, tmp_path):
+    import json
+
+    from reelstats.streaming.landing import DailySummaryStream
+
+    day = 1709942400  # 2024-03-09 00:00 UTC
+
+    def part(rows):
+        frame = spark.createDataFrame(
+            [(0, off, day + sec, json.dumps({"user_id": u, "video_id": v, "action": a, "timestamp": day + sec}))
+             for off, sec, u, v, a in rows],
+            "topic_partition int, msg_offset long, msg_sec long, raw_json string")
+        return frame.selectExpr("topic_partition", "msg_offset", "timestamp_seconds(msg_sec) AS msg_time", "raw_json")
+
+    # Made-up events: (offset, seconds after midnight, user, video, action).
+    first = [(0, 10, 1, "v1", "click"), (1, 20, 2, "v1", "like"), (1, 20, 2, "v1", "like"), (2, 30, 1, "v2", "share")]
+    second = [(3, 4000, 1, "v1", "click"), (4, 4010, 3, "v1", "click"), (5, 90000, 1, "v1", "comment")]
+    source, summary = str(tmp_path / "source"), DailySummaryStream(str(tmp_path / "summary"))
+    for rows in (first, second):
+        part(rows).coalesce(1).write.mode("append").parquet(source)
+        for query in summary.start(topic_stream(spark, source, files="*.parquet"), str(tmp_path / "ckpt"),
+                                   available_now=True):
+            query.awaitTermination()
+    got = sorted(tuple(r) for r in summary.summary(spark).select(
+        "event_date", "video_id", "pv", "uv", "like_count", "comment_count", "share_count").collect())
+    assert got == [("2024-03-09", "v1", 3, 3, 1, 0, 0), ("2024-03-09", "v2", 0, 1, 0, 0, 1),
+                   ("2024-03-10", "v1", 0, 1, 0, 1, 0)]
