@@ -15,6 +15,7 @@ same column rules micro-batch by micro-batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +89,8 @@ def rank_windows(counts: DataFrame, n: int = TOP) -> DataFrame:
 def late_clicks(records: DataFrame, width_seconds: int = WIDTH_SECONDS,
                 delay_seconds: int = DELAY_SECONDS, slices: int | None = None) -> DataFrame:
     """Every click the live PV/UV job drops as late, with the watermark it met."""
-    clicks = live_clicks(records, require_user=True)
+    # Parsed once: both the lateness tables and the ordered scan read the clicks.
+    clicks = live_clicks(records, require_user=True).persist(StorageLevel.MEMORY_AND_DISK)
     judged = judge_clicks(clicks, width_seconds, delay_seconds)
     late = once_per_record(judged.where(F.col("late")))
     spark = records.sparkSession
