@@ -81,3 +81,17 @@ def test_stream_equals_replay_however_batched(spark, tmp_path, seed):
         "window_end", "video_id", "pv", "uv").collect()))
     assert streamed == replayed
     assert all(1 <= uv <= pv for _, _, pv, uv in streamed)
+
+
+def test_counted_and_dropped_clicks_make_all_clicks(spark, odd):
+    from reelstats.operators.lateness import judge_clicks
+
+    topic = spark.read.parquet(f"{odd}/behavior_topic.parquet")
+    closed_all = live.count_clicks(judge_clicks(live.live_clicks(topic), 10, 5).where(F.col("closed")))
+    counted = live.replay_pv_uv(spark, odd)
+    dropped = live.late_click_audit(spark, odd).groupBy("window_end", "video_id").agg(F.count(F.lit(1)).alias("late"))
+    joined = (closed_all.join(counted.withColumnRenamed("pv", "live_pv").drop("uv"), ["window_end", "video_id"], "left")
+              .join(dropped, ["window_end", "video_id"], "left")
+              .select("pv", F.coalesce("live_pv", F.lit(0)).alias("live_pv"), F.coalesce("late", F.lit(0)).alias("late")))
+    assert joined.where(F.col("pv") != F.col("live_pv") + F.col("late")).count() == 0
+    assert joined.agg(F.sum("late")).first()[0] > 0
