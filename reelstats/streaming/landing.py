@@ -4,12 +4,14 @@ Records are de-duplicated by ``(topic_partition, msg_offset)`` with
 ``dropDuplicatesWithinWatermark`` on the message time: copies of a record
 share its message time, so a watermark of an hour keeps the
 de-duplication state to one hour of record ids while catching replays
-that arrive within that hour.  The file sink and the streaming checkpoint make each micro-batch
-land exactly once across restarts.
+that arrive within that hour.  The file sink and the streaming checkpoint
+make each micro-batch land exactly once across restarts.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +72,8 @@ def start_clean_detail(records: DataFrame, path: str, checkpoint: str,
 
 ACTION_COUNTS = (("click", "pv"), ("like", "like_count"), ("comment", "comment_count"),
                  ("share", "share_count"))
+_THROUGH = re.compile(r"/through=([0-9]+)/")
+_BATCH = re.compile(r"/batch_id=([0-9]+)/")
 
 
 class DailySummaryStream:
@@ -122,22 +126,68 @@ class DailySummaryStream:
             actions, users = actions.trigger(availableNow=True), users.trigger(availableNow=True)
         return actions.start(), users.start()
 
+    def _read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+        try:
+            return spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+
+    def _tables(self) -> list[tuple[str, str]]:
+        """The two addition tables (path, columns without ``batch_id``)."""
+        actions = "event_date STRING, video_id STRING, " + ", ".join(f"{c} BIGINT" for _, c in ACTION_COUNTS)
+        return [(self.actions, actions), (self.users, "event_date STRING, video_id STRING, uv BIGINT")]
+
+    def _latest_snapshot(self, spark: SparkSession, path: str, schema: str) -> int | None:
+        """Last batch of one addition table folded into a snapshot (folder names, no Spark job)."""
+        frame = self._read(spark, f"{path}_snapshots", f"{schema}, through BIGINT")
+        marks = [int(m.group(1)) for m in (_THROUGH.search(f) for f in frame.inputFiles()) if m]
+        return max(marks) if marks else None
+
+    def _folded(self, spark: SparkSession, path: str, schema: str, after: int | None,
+                upto: int | None) -> DataFrame:
+        """Snapshot ``after`` of one table (if any) plus its batches in ``(after, upto]``."""
+        rows = self._read(spark, path, f"{schema}, batch_id BIGINT")
+        if after is not None:
+            rows = rows.where(F.col("batch_id") > F.lit(after))
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") <= F.lit(upto))
+        rows = rows.drop("batch_id")
+        if after is not None:
+            rows = rows.unionByName(self._read(spark, f"{path}_snapshots/through={after}", schema))
+        return rows
+
     def summary(self, spark: SparkSession) -> DataFrame:
-        """The summary now: per (date, video), the sum of all batches' additions."""
-        action_schema = "event_date STRING, video_id STRING, " + ", ".join(
-            f"{c} BIGINT" for _, c in ACTION_COUNTS)
-        parts = []
-        for path, schema in ((self.actions, action_schema),
-                             (self.users, "event_date STRING, video_id STRING, uv BIGINT")):
-            try:
-                parts.append(spark.read.schema(schema).parquet(path))
-            except AnalysisException:
-                parts.append(spark.createDataFrame([], schema))
-        both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+        """The summary now: per table, the latest snapshot plus later batches, summed."""
+        parts = [self._folded(spark, path, schema, self._latest_snapshot(spark, path, schema), None)
+                 for path, schema in self._tables()]
+        merged = parts[0].unionByName(parts[1], allowMissingColumns=True)
         columns = [c for _, c in ACTION_COUNTS] + ["uv"]
-        return both.groupBy("event_date", "video_id").agg(
+        return merged.groupBy("event_date", "video_id").agg(
             *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in columns])
 
+    def compact(self, spark: SparkSession) -> None:
+        """Fold each table's committed batches into a new snapshot of that table.
+
+        The two queries number their batches independently, so each table
+        keeps its own snapshots.  Later reads of :meth:`summary` skip folded
+        batch folders by partition pruning, so the read stays small however
+        long the stream runs; older folders are left for retention rules.
+        """
+        for path, schema in self._tables():
+            files = self._read(spark, path, f"{schema}, batch_id BIGINT").inputFiles()
+            ids = [int(m.group(1)) for m in (_BATCH.search(f) for f in files) if m]
+            if not ids:
+                continue
+            through = max(ids)
+            latest = self._latest_snapshot(spark, path, schema)
+            if latest is not None and latest >= through:
+                continue
+            folded = self._folded(spark, path, schema, latest, through)
+            keys = ["event_date", "video_id"]
+            sums = [F.sum(c).cast("long").alias(c) for c in folded.columns if c not in keys]
+            folded.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(
+                f"{path}_snapshots/through={through}")
+
 
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()

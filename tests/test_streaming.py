@@ -113,12 +113,20 @@ def test_daily_summary_stream_adds_up_across_restarts(spark, tmp_path):
     first = [(0, 10, 1, "v1", "click"), (1, 20, 2, "v1", "like"), (1, 20, 2, "v1", "like"), (2, 30, 1, "v2", "share")]
     second = [(3, 4000, 1, "v1", "click"), (4, 4010, 3, "v1", "click"), (5, 90000, 1, "v1", "comment")]
     source, summary = str(tmp_path / "source"), DailySummaryStream(str(tmp_path / "summary"))
+
+    def current():
+        return sorted(tuple(r) for r in summary.summary(spark).select(
+            "event_date", "video_id", "pv", "uv", "like_count", "comment_count", "share_count").collect())
+
     for rows in (first, second):
         part(rows).coalesce(1).write.mode("append").parquet(source)
         for query in summary.start(topic_stream(spark, source, files="*.parquet"), str(tmp_path / "ckpt"),
                                    available_now=True):
             query.awaitTermination()
-    got = sorted(tuple(r) for r in summary.summary(spark).select(
-        "event_date", "video_id", "pv", "uv", "like_count", "comment_count", "share_count").collect())
-    assert got == [("2024-03-09", "v1", 3, 3, 1, 0, 0), ("2024-03-09", "v2", 0, 1, 0, 0, 1),
-                   ("2024-03-10", "v1", 0, 1, 0, 1, 0)]
+        if rows is first:
+            summary.compact(spark)  # a snapshot between the two runs
+    want = [("2024-03-09", "v1", 3, 3, 1, 0, 0), ("2024-03-09", "v2", 0, 1, 0, 0, 1),
+            ("2024-03-10", "v1", 0, 1, 0, 1, 0)]
+    assert current() == want
+    summary.compact(spark)
+    assert current() == want
