@@ -70,3 +70,14 @@ def test_append_keeps_existing_lines(spark, tmp_path):
     raw = wh.read("raw")
     assert raw.count() == 7
     assert raw.where(F.col("raw_json").isNull()).count() == 1
+
+
+def test_rerun_with_no_records_clears_every_layer_of_the_day(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    run_day(wh, _topic(spark, EVENTS), "2024-03-09")
+    run_day(wh, _topic(spark, EVENTS), "2024-03-10")
+    nothing = _topic(spark, EVENTS).where(F.lit(False))
+    assert run_day(wh, nothing, "2024-03-09").count() == 0
+    for layer in ("raw", "detail", "summary", "top"):
+        dates = {r[0] for r in wh.read(layer).select("event_date").distinct().collect()}
+        assert dates == {"2024-03-10"}, layer
