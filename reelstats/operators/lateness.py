@@ -89,6 +89,8 @@ def first_click_after(clicks: DataFrame, width_seconds: int, delay_seconds: int)
         Window.unboundedPreceding, Window.currentRow)
     buckets = buckets.withColumn("suffix", F.min("first_ord").over(within))
     days = buckets.groupBy("g").agg(F.min("first_ord").alias("day_min"))
+    # One row per day that holds a click (a week of data: 7 rows); event
+    # times are bounded to the calendar, so this ordered pass is too.
     later = Window.orderBy(F.col("g").desc()).rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("g", F.min("day_min").over(later).alias("later_min"))
     joined = join_checked(buckets, days, "g")
