@@ -120,6 +120,27 @@ def reconcile(live: DataFrame, batch: DataFrame) -> DataFrame:
     return both.where((F.col("live_pv") != F.col("batch_pv")) | (F.col("live_uv") != F.col("batch_uv")))
 
 
+def lag_profile(records: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """Per UTC hour of message time: how far event time trails arrival.
+
+    ``lag`` is message time minus event time, in seconds, for every record
+    the live parse keeps (once per record).  Reports the count, the share of
+    clicks, approximate median and 99th percentile (1 % rank error), the
+    largest lag, and how many records trail by more than the watermark
+    delay — the ones a live job risks dropping.  Tune the delay from it.
+    """
+    events = once_per_record(parse_live(records, keep=(*RECORD_KEY, "msg_time"), require_user=False))
+    lag = (F.unix_micros(F.col("msg_time")) / F.lit(1_000_000) - F.col("event_sec")).alias("lag")
+    rows = events.select(F.date_trunc("hour", F.col("msg_time")).alias("hour"), "action", lag)
+    return rows.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("action") == F.lit("click")).alias("clicks"),
+        F.percentile_approx("lag", 0.5, 100).alias("lag_p50"),
+        F.percentile_approx("lag", 0.99, 100).alias("lag_p99"),
+        F.max("lag").alias("lag_max"),
+        F.count_if(F.col("lag") > F.lit(float(delay_seconds))).alias("beyond_delay"))
+
+
 # --- Queries over a folder of input tables ------------------------------------
 
 
@@ -165,6 +186,11 @@ def replay_daily_top_n(spark: SparkSession, tables: str) -> DataFrame:
     return rank_windows(counts)
 
 
+def arrival_lag_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per hour of arrival: event-time lag percentiles and records beyond the delay."""
+    return lag_profile(_topic(spark, tables))
+
+
 def late_click_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Clicks the live PV/UV job drops as late, with the watermark they met."""
     return late_clicks(_topic(spark, tables))

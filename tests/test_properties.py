@@ -95,3 +95,22 @@ def test_counted_and_dropped_clicks_make_all_clicks(spark, odd):
               .select("pv", F.coalesce("live_pv", F.lit(0)).alias("live_pv"), F.coalesce("late", F.lit(0)).alias("late")))
     assert joined.where(F.col("pv") != F.col("live_pv") + F.col("late")).count() == 0
     assert joined.agg(F.sum("late")).first()[0] > 0
+
+
+def test_lag_profile_against_a_direct_count(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    topic = spark.read.parquet(f"{folder}/behavior_topic.parquet")
+    profile = {r["hour"]: r for r in live.arrival_lag_profile(spark, folder).collect()}
+    events = (live.parse_live(topic, keep=("topic_partition", "msg_offset", "msg_time"), require_user=False)
+              .dropDuplicates(["topic_partition", "msg_offset"]).toPandas())
+    events["lag"] = events["msg_time"].astype("int64") / 1e9 - events["event_sec"]
+    events["hour"] = events["msg_time"].dt.floor("h")
+    for hour, group in events.groupby("hour"):
+        row = profile[hour.to_pydatetime()]
+        assert row["records"] == len(group)
+        assert row["clicks"] == int((group["action"] == "click").sum())
+        assert abs(row["lag_max"] - group["lag"].max()) < 1e-6
+        assert row["beyond_delay"] == int((group["lag"] > 5).sum())
+        eps = 1e-6  # the two sides round the lag in different float steps
+        assert group["lag"].min() - eps <= row["lag_p50"] <= row["lag_p99"] <= row["lag_max"] + eps
+    assert len(profile) == events["hour"].nunique()
