@@ -2,11 +2,11 @@
 
 Examples::
 
-    spark-submit --py-files reelstats.zip -m reelstats daily-run \\
+    spark-submit --py-files reelstats.zip reelstats/__main__.py daily-run \\
         --topic hdfs:///data/behavior_topic --warehouse hdfs:///dw --date 2024-03-09
-    spark-submit ... -m reelstats backfill --topic ... --warehouse ...
-    spark-submit ... -m reelstats rebuild --warehouse hdfs:///dw --dates 2024-03-01 2024-03-02
-    spark-submit ... -m reelstats live --kind pv_uv --kafka broker:9092 \\
+    spark-submit ... reelstats/__main__.py backfill --topic ... --warehouse ...
+    spark-submit ... reelstats/__main__.py rebuild --warehouse hdfs:///dw --dates 2024-03-01 2024-03-02
+    spark-submit ... reelstats/__main__.py live --kind pv_uv --kafka broker:9092 \\
         --state hdfs:///live/state --serving hdfs:///live/serving --checkpoint hdfs:///live/ckpt
 
 The session must name a shared ``spark.checkpoint.dir``.
