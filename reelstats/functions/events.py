@@ -30,6 +30,7 @@ MAX_EPOCH_SECOND = 253402300799
 TYPED_SCHEMA = "user_id INT, video_id STRING, action STRING, timestamp BIGINT"
 TEXT_SCHEMA = "user_id STRING, video_id STRING, action STRING, timestamp STRING"
 
+
 def _kind_of_column(raw: Column, field: str) -> Column:
     """JSON kind of ``raw.field`` as Spark names it (BIGINT, STRING, ...)."""
     value = F.try_variant_get(F.try_parse_json(raw), f"$.{field}", "variant")
