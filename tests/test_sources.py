@@ -21,3 +21,34 @@ def test_kafka_columns_map_to_topic_columns(spark):
     assert got[1][3] is None
     assert day_extract(records, "2024-03-09").count() == 2
     assert day_extract(records, "2024-03-10").count() == 0
+
+
+def test_jdbc_serving_passes_caller_settings(spark, monkeypatch):
+    """Checks what the JDBC writer is given; no database is contacted."""
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from reelstats.streaming.live import JdbcServing
+
+    seen = {}
+
+    def fake_jdbc(self, url, table, mode=None, properties=None):
+        seen.update(url=url, table=table, properties=properties)
+
+    captured_options = {}
+    original_option = DataFrameWriter.option
+
+    def record_option(self, key, value):
+        captured_options[key] = value
+        return original_option(self, key, value)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", fake_jdbc)
+    monkeypatch.setattr(DataFrameWriter, "option", record_option)
+    # Made-up connection settings for the test.
+    sink = JdbcServing("jdbc:example://serving:8123/db", "video_pv", {"user": "u", "password": "p"},
+                       create_options="ENGINE = MergeTree ORDER BY window_end", batch_size=500)
+    rows = spark.createDataFrame([(1,)], "n int")
+    sink.write(rows, 0)
+    assert seen["url"] == "jdbc:example://serving:8123/db" and seen["table"] == "video_pv"
+    assert seen["properties"] == {"user": "u", "password": "p"}
+    assert captured_options["batchsize"] == 500
+    assert captured_options["createTableOptions"] == "ENGINE = MergeTree ORDER BY window_end"
