@@ -130,3 +130,18 @@ def test_daily_summary_stream_adds_up_across_restarts(spark, tmp_path):
     assert current() == want
     summary.compact(spark)
     assert current() == want
+
+
+def test_raw_landing_resumes_without_loss_or_repeats(spark, tmp_path):
+    from reelstats.streaming.landing import RAW_SCHEMA, start_raw_landing
+
+    rows = topic_rows()
+    source, out, ckpt = str(tmp_path / "source"), str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    topic_frame(spark, rows[:6]).coalesce(1).write.mode("append").parquet(source)
+    start_raw_landing(topic_stream(spark, source, files="*.parquet"), out, ckpt, available_now=True).awaitTermination()
+    # The second delivery replays two records of the first before the rest.
+    topic_frame(spark, rows[4:]).coalesce(1).write.mode("append").parquet(source)
+    start_raw_landing(topic_stream(spark, source, files="*.parquet"), out, ckpt, available_now=True).awaitTermination()
+    landed = spark.read.schema(RAW_SCHEMA).parquet(out)
+    assert landed.count() == len(rows)
+    assert landed.select("topic_partition", "msg_offset").distinct().count() == len(rows)
