@@ -81,3 +81,13 @@ def test_rerun_with_no_records_clears_every_layer_of_the_day(spark, tmp_path):
     for layer in ("raw", "detail", "summary", "top"):
         dates = {r[0] for r in wh.read(layer).select("event_date").distinct().collect()}
         assert dates == {"2024-03-10"}, layer
+
+
+def test_backfill_rerun_changes_nothing(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    topic = _topic(spark, EVENTS)
+    backfill(wh, topic)
+    first = _snapshot(wh)
+    backfill(wh, topic)
+    assert _snapshot(wh) == first
+    assert sorted({r[-1] for r in first["summary"]}) == ["2024-03-09", "2024-03-10"]
