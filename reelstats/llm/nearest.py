@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.common import checkpointed, map_rows
@@ -24,6 +24,8 @@ BITS, SEGMENTS = 64, 4
 WIDTH = BITS // SEGMENTS
 #: Codes and queries that meet in one task, and pairs of them held at once.
 CODES, QUERIES, PAIRS = 200_000, 1_000, 4_000_000
+#: Tasks that the blocks are dealt to, at most.
+TASKS = 20_000
 
 
 def sign_codes(vectors: DataFrame, seed: int = 5) -> DataFrame:
@@ -129,7 +131,7 @@ def search(codes: np.ndarray, copies: np.ndarray, queries: np.ndarray, most: int
     return tuple(map(np.concatenate, zip(*done)))
 
 
-def in_blocks(rows: DataFrame, size: int, name: str, column) -> tuple[DataFrame, int]:
+def in_blocks(rows: DataFrame, size: int, name: str, column: Column) -> tuple[DataFrame, int]:
     """The rows' ``column`` values as arrays of about ``size``, dealt out by code."""
     blocks = 1 + rows.count() // size
     return (rows.groupBy(F.pmod(F.xxhash64("code"), F.lit(blocks)).alias(name))
@@ -154,7 +156,7 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     least = Window.partitionBy("code").orderBy("vec_id")
     groups = checkpointed(codes.withColumn("_n", F.row_number().over(least)).where(F.col("_n") <= most)
                           .groupBy("code").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
-    shards, _ = in_blocks(groups, CODES, "shard", F.struct(F.element_at("ids", 1).alias("first"), "code",
+    shards, parts = in_blocks(groups, CODES, "shard", F.struct(F.element_at("ids", 1).alias("first"), "code",
                                                             F.size("ids").cast("long").alias("copies")))
     asked, blocks = in_blocks(queries.select("code").distinct(), QUERIES, "block", F.col("code"))
     pairs = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asked, "block")
@@ -169,7 +171,7 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"query": query[at], "code": own[0][code], "distance": far.astype(np.int32)})
 
     found = (pairs.select("shard_rows", "block_rows", F.xxhash64("shard", "block").alias("_task"))
-             .repartition("_task").drop("_task").mapInArrow(run, "query long, code long, distance int")
+             .repartition(min(parts * blocks, TASKS), "_task").drop("_task").mapInArrow(run, "query long, code long, distance int")
              .join(groups, "code"))
     order = Window.partitionBy("query").orderBy("distance", F.element_at("ids", 1))
     found = (found.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most)

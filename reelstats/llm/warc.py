@@ -29,6 +29,8 @@ VERSION = b"WARC/1.1\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes of an archive that one task reads, and of each read.
 SPLIT, CHUNK = 16 << 20, 1 << 20
+#: Tasks that the ranges are dealt to, at most.
+TASKS = 20_000
 LEVEL = 3
 
 
@@ -177,7 +179,8 @@ def read_archives(files: DataFrame, folder: str, split: int = SPLIT) -> DataFram
                 kinds = (pa.string(), pa.int64(), pa.string(), pa.string(), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return (ranges.repartition("path", "start")
+    tasks = max(1, min(ranges.count(), TASKS))  # a given number, as rows this small would be merged into one task
+    return (ranges.repartition(tasks, "path", "start")
             .mapInArrow(run, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"))
 
 
