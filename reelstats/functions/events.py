@@ -9,8 +9,9 @@ An event is one flat JSON object ``{"user_id", "video_id", "action",
 * the *coercing* parse of the live jobs, which also accepts integers sent
   as strings of digits.
 
-Both run as one ``from_json`` pass (Jackson, JVM side, whole-stage codegen
-friendly).  ``from_json`` renders any JSON value as text when the target
+Both run as one ``from_json`` pass (Jackson, JVM side).  The line is parsed as
+the first of two array elements, so that text after the object is noticed.
+``from_json`` renders any JSON value as text when the target
 type is a string, so the few values that *look* like a boolean, object,
 array or number are re-checked with the variant parser to learn their JSON
 kind; every other row skips that second parse.
@@ -31,6 +32,24 @@ TYPED_SCHEMA = "user_id INT, video_id STRING, action STRING, timestamp BIGINT"
 TEXT_SCHEMA = "user_id STRING, video_id STRING, action STRING, timestamp STRING"
 
 
+# What JSON itself allows: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _elements(raw: Column, schema: str) -> Column:
+    """The line and a null after it, parsed as an array."""
+    return F.from_json(F.concat(F.lit("["), raw, F.lit(",null]")), f"array<struct<{_fields_of(schema)}>>", STRICT)
+
+
+def _fields_of(schema: str) -> str:
+    return ", ".join(": ".join(field.split(" ")) for field in schema.split(", "))
+
+
+def _only_object(elements: Column) -> Column:
+    """The line's struct; null unless the line is one JSON object and nothing else."""
+    return F.when((F.size(elements) == 2) & F.get(elements, F.lit(1)).isNull(), F.get(elements, F.lit(0)))
+
+
 def _kind_of_column(raw: Column, field: str) -> Column:
     """JSON kind of ``raw.field`` as Spark names it (BIGINT, STRING, ...)."""
     value = F.try_variant_get(F.try_parse_json(raw), f"$.{field}", "variant")
@@ -47,9 +66,17 @@ def _looks_non_string(text: Column) -> Column:
             | text.rlike(r"^-?[0-9]"))
 
 
+def _as_written(text: Column, raw: Column, field: str, kind: Column) -> Column:
+    """Text of a JSON number as the line has it: ``from_json`` rewrites 1.50 and 1e3."""
+    rewritten = text.rlike(r"^-?[0-9]") & text.rlike(r"[.eE]|^-?0")
+    literal = F.regexp_extract(raw, rf'(?s)^.*(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(rewritten & _number_kind(kind) & (literal != ""), literal).otherwise(text)
+
+
 def _string_or_number(text: Column, raw: Column, field: str) -> Column:
     """JSON string as is, JSON number as its text, any other kind null."""
     kind = _kind_of_column(raw, field)
+    text = _as_written(text, raw, field, kind)
     checked = F.when((kind == "STRING") | _number_kind(kind), text)
     ambiguous = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
     return F.when(ambiguous, checked).otherwise(text)
@@ -65,8 +92,8 @@ def _fields(raw: Column, parsed: Column, coerce: bool) -> list[Column]:
     """The four fields from an already parsed struct column ``parsed``."""
     if coerce:
         uid_text, ts_text = parsed["user_id"], parsed["timestamp"]
-        user_id = F.when(uid_text.rlike(r"^-?[0-9]+$"), uid_text).try_cast("int")
-        ts = F.when(ts_text.rlike(r"^[0-9]+$"), ts_text).try_cast("bigint")
+        user_id = F.when(uid_text.rlike(r"^-?[0-9]+\z"), uid_text).try_cast("int")
+        ts = F.when(ts_text.rlike(r"^[0-9]+\z"), ts_text).try_cast("bigint")
         ts = F.when(ts <= F.lit(MAX_EPOCH_SECOND), ts)
         action = _string_only(parsed["action"], raw, "action")
     else:
@@ -103,8 +130,9 @@ def parse_json_events(frame: DataFrame, coerce: bool = False, raw: str = "raw_js
     # Exploding a one-element array makes the parsed struct a generated
     # column: filters on the fields then stay above the parse instead of
     # being pushed below it as further copies of the parse.
-    once = F.explode(F.array(F.from_json(F.col(raw), schema)))
-    parsed = frame.select(*keep, F.col(raw).alias("_raw"), once.alias("_parsed"))
+    once = F.explode(F.array(_elements(F.col(raw), schema)))
+    parsed = frame.select(*keep, F.col(raw).alias("_raw"), once.alias("_elements"))
+    parsed = parsed.select(*keep, "_raw", _only_object(F.col("_elements")).alias("_parsed"))
     return parsed.select(*keep, *_fields(F.col("_raw"), F.col("_parsed"), coerce), "_raw", "_parsed")
 
 
@@ -114,26 +142,12 @@ def parse_typed(raw: Column) -> Column:
     Prefer :func:`parse_json_events` on large inputs: it parses each line
     once, where the fields of this struct may each repeat the parse.
     """
-    return F.struct(*_fields(raw, F.from_json(raw, TYPED_SCHEMA), coerce=False))
+    return F.struct(*_fields(raw, _only_object(_elements(raw, TYPED_SCHEMA)), coerce=False))
 
 
 def parse_coerced(raw: Column) -> Column:
     """Coercing parse as one struct column (see :func:`parse_json_events`)."""
-    return F.struct(*_fields(raw, F.from_json(raw, TEXT_SCHEMA), coerce=True))
-
-
-def is_json_object(raw: Column, parsed: Column) -> Column:
-    """True where ``raw`` is a JSON object.
-
-    Any non-null parsed field proves it; only rows with all four fields null
-    pay for a variant parse.
-    """
-    some_field = (parsed["user_id"].isNotNull() | parsed["video_id"].isNotNull()
-                  | parsed["action"].isNotNull() | parsed["timestamp"].isNotNull())
-    as_map = F.try_parse_json(raw).try_cast("map<string,variant>")
-    return (F.when(raw.isNull(), F.lit(False))
-            .when(some_field, F.lit(True))
-            .otherwise(as_map.isNotNull()))
+    return F.struct(*_fields(raw, _only_object(_elements(raw, TEXT_SCHEMA)), coerce=True))
 
 
 def seconds_to_time(seconds: Column) -> Column:

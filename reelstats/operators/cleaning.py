@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.events import (ACTIONS, is_json_object, parse_json_events, seconds_to_time,
-                                        utc_date, valid_action)
+from reelstats.functions.events import (ACTIONS, parse_json_events, seconds_to_time, utc_date,
+                                        valid_action)
 
 DETAIL_COLUMNS = ["user_id", "video_id", "action", "event_ts", "event_time"]
 DETAIL_SCHEMA = ("user_id INT, video_id STRING, action STRING, event_ts BIGINT, "
@@ -79,7 +79,7 @@ def drop_reason(parsed: DataFrame, actions=ACTIONS) -> Column:
 
     ``parsed`` comes from :func:`parse_json_events` (typed).
     """
-    return (F.when(~is_json_object(parsed["_raw"], parsed["_parsed"]), F.lit("malformed"))
+    return (F.when(parsed["_parsed"].isNull(), F.lit("malformed"))
             .when(parsed["user_id"].isNull(), F.lit("no_user"))
             .when(~F.coalesce(valid_action(parsed["action"], actions), F.lit(False)),
                   F.lit("bad_action")))
@@ -94,7 +94,7 @@ def live_reject_reason(parsed: DataFrame, require_user: bool = True) -> Column:
 
     ``parsed`` comes from :func:`parse_json_events` with ``coerce=True``.
     """
-    reason = (F.when(~is_json_object(parsed["_raw"], parsed["_parsed"]), F.lit("malformed"))
+    reason = (F.when(parsed["_parsed"].isNull(), F.lit("malformed"))
               .when(parsed["video_id"].isNull(), F.lit("bad_video"))
               .when(parsed["action"].isNull(), F.lit("bad_action"))
               .when(parsed["timestamp"].isNull(), F.lit("bad_timestamp")))

@@ -92,3 +92,21 @@ def test_live_reject_reasons(spark):
     assert reasons[LINES[9]] == "malformed"
     assert reasons[LINES[12]] == "bad_video"
     assert reasons[LINES[16]] == "bad_video"
+
+
+def test_only_one_strict_json_object_is_an_event(spark):
+    """Made-up lines that a lenient parser would accept."""
+    good = '{"user_id":1,"video_id":1.50,"action":"click","timestamp":5}'
+    bad = [good.replace('"', "'"), good.replace("1.50", "NaN"), good + " trailing", good + good, good + "," + good, "[" + good + "]"]
+    lines = spark.createDataFrame([(x, "d") for x in [good, good.replace("1.50", "1e3"), *bad]], "raw_json string, event_date string")
+    for coerce in (False, True):
+        parsed = parse_json_events(lines, coerce=coerce)
+        reason = live_reject_reason(parsed) if coerce else drop_reason(parsed)
+        got = [tuple(r) for r in parsed.select("user_id", "video_id", reason).collect()]
+        assert got == [(1, "1.50", None), (1, "1e3", None)] + [(None, None, "malformed")] * len(bad)
+
+
+def test_digits_with_a_line_break_are_no_number(spark):
+    line = '{"user_id":"5\\n","video_id":"v","action":"click","timestamp":"6\\n"}'
+    row = parse_json_events(spark.createDataFrame([(line,)], "raw_json string"), coerce=True).first()
+    assert (row["user_id"], row["timestamp"]) == (None, None)
