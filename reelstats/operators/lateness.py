@@ -32,9 +32,10 @@ from __future__ import annotations
 
 import sys
 
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reelstats.functions.events import window_index
 
@@ -55,11 +56,10 @@ def join_checked(big: DataFrame, small: DataFrame, on: str | list[str], how: str
                  max_rows: int | None = None) -> DataFrame:
     """Join, broadcasting ``small`` only after counting it.
 
-    ``small`` is kept (memory, spilling to disk) by the counting job, so the
-    join reads the counted rows without computing them again; lost blocks
-    are recomputed from the lineage.
+    ``small`` is checkpointed first, so the join reads the counted rows
+    without computing them again, and nothing stays cached.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = small.checkpoint(eager=True)
     if small.count() <= (BROADCAST_ROWS if max_rows is None else max_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)
@@ -75,12 +75,18 @@ def first_click_after(clicks: DataFrame, width_seconds: int, delay_seconds: int)
     width, delay = int(width_seconds), int(delay_seconds)
     shifted = window_index(F.col("event_sec") - F.lit(delay), width)
     own = window_index(F.col("event_sec"), width)
-    # Earliest stream position per shifted bucket; the struct order key is
-    # aggregated by sort, partially on each task before the exchange.
-    firsts = clicks.groupBy(shifted.alias("k")).agg(F.min("ord").alias("first_ord"))
+    # Message time never falls within a partition, so the least time and the
+    # least offset are those of one record: two plain minima, aggregated by
+    # hash, leave a row per second and partition.
+    seconds = clicks.groupBy("event_sec", "ord.topic_partition").agg(
+        F.min("ord.msg_time").alias("msg_time"), F.min("ord.msg_offset").alias("msg_offset"))
+    # One pass over the clicks serves both tables below.
+    seconds = seconds.select("event_sec", F.struct("msg_time", "topic_partition", "msg_offset").alias("ord"))
+    seconds = seconds.checkpoint(eager=True)
+    firsts = seconds.groupBy(shifted.alias("k")).agg(F.min("ord").alias("first_ord"))
     # A window [k*w, (k+1)*w) asks for the bucket starting at (k+1)*w + delay;
     # such buckets may hold no click, so they are added as keys.
-    asked = clicks.select((own + F.lit(1)).alias("k")).distinct()
+    asked = seconds.select((own + F.lit(1)).alias("k")).distinct()
     buckets = (firsts.unionByName(asked.withColumn("first_ord", F.lit(None).cast(firsts.schema["first_ord"].dataType)))
                .groupBy("k").agg(F.min("first_ord").alias("first_ord")))
     per_day = max(1, 86400 // width)
@@ -109,10 +115,6 @@ def judge_clicks(clicks: DataFrame, width_seconds: int, delay_seconds: int,
     earlier click.
     """
     width, delay = int(width_seconds), int(delay_seconds)
-    # Three passes read the clicks (two for the bucket table, one joined);
-    # keep them once instead of parsing the source three times.  Lost
-    # blocks are recomputed from the lineage.
-    clicks = clicks.persist(StorageLevel.MEMORY_AND_DISK)
     first = first_click_after(clicks, width, delay)
     with_idx = clicks.withColumn("window_idx", window_index(F.col("event_sec"), width))
     judged = join_checked(with_idx, first, "window_idx")
@@ -127,50 +129,42 @@ def judge_clicks(clicks: DataFrame, width_seconds: int, delay_seconds: int,
 
 
 def _prefix_in_slice(batches):
-    """Per task: running maximum of ``event_sec`` before each row, in order."""
+    """Per task: the picked rows with the largest earlier ``event_sec``, then one row with the task's largest."""
     import numpy as np
     import pandas as pd
     from pyspark import TaskContext
 
-    slice_id = TaskContext.get().partitionId()
-    best = None
+    slice_id, best = TaskContext.get().partitionId(), -1
     for pdf in batches:
-        values = pdf["event_sec"].to_numpy(dtype="int64")
-        before = pd.array([None] * len(values), dtype="Int64")
-        if len(values):
-            run = np.maximum.accumulate(values)
-            if best is not None:
-                run = np.maximum(run, best)
-            before = pd.array(np.concatenate([[best if best is not None else 0], run[:-1]]),
-                              dtype="Int64")
-            if best is None:
-                before[0] = pd.NA
-            best = int(run[-1])
-        yield pd.DataFrame({"slice": slice_id, "topic_partition": pdf["topic_partition"],
-                            "msg_offset": pdf["msg_offset"], "event_sec": values,
-                            "before": before})
-
-
-def prefix_max_event(clicks: DataFrame, slices: int) -> DataFrame:
-    """Per click: ``before_max``, the largest ``event_sec`` of all earlier clicks.
-
-    ``clicks`` carries ``topic_partition``, ``msg_offset``, ``ord`` and
-    ``event_sec``.  The stream order is cut into ``slices`` balanced ranges
-    by a sampled range partitioning, so a burst of records at one instant
-    is spread over several tasks.  Each task scans its range once in order;
-    the per-slice maxima (one row per slice, so at most ``slices`` rows)
-    are then combined across slices and broadcast back.
+        run = np.maximum.accumulate(np.append(best, pdf["event_sec"].to_numpy(dtype="int64")))
+        best = int(run[-1])
+        picked = pdf["picked"].to_numpy(dtype=bool)
+        yield pdf[picked].assign(slice=slice_id, before=run[:-1][picked], slice_max=None)
+    if best >= 0:
+        yield pd.DataFrame({name: [None] for name in pdf.columns}).assign(
+            picked=False, slice=slice_id, before=-1, slice_max=best)
+
+
+def prefix_max_event(clicks: DataFrame, slices: int, picked: str | None = None) -> DataFrame:
+    """``clicks`` with ``before_max``, the largest ``event_sec`` of all earlier clicks.
+
+    ``clicks`` carries ``ord`` and ``event_sec``.  With ``picked``, a boolean
+    column, only the rows where it holds are returned.  The stream order is
+    cut into ``slices`` balanced ranges by a sampled range partitioning, so a
+    burst of records at one instant is spread over several tasks.  Each task
+    scans its range once in order and keeps the picked rows and its largest
+    time; the latter (at most ``slices`` rows) are then combined across slices
+    and broadcast back.
     """
-    ordered = (clicks.select("topic_partition", "msg_offset", "ord", "event_sec")
-               .repartitionByRange(int(slices), "ord").sortWithinPartitions("ord")
-               .select("topic_partition", "msg_offset", "event_sec"))
-    local = ordered.mapInPandas(
-        _prefix_in_slice,
-        "slice long, topic_partition int, msg_offset long, event_sec long, before long")
-    local = local.checkpoint(eager=True)
-    maxima = local.groupBy("slice").agg(F.max("event_sec").alias("slice_max"))
+    columns = [c for c in clicks.columns if c not in ("ord", picked)]
+    flag = F.col(picked) if picked else F.lit(True)
+    ordered = (clicks.select(*columns, flag.alias("picked"), "ord")
+               .repartitionByRange(int(slices), "ord").sortWithinPartitions("ord").drop("ord"))
+    schema = StructType([StructField(f.name, f.dataType) for f in ordered.schema]
+                        + [StructField(name, LongType()) for name in ("slice", "before", "slice_max")])
+    local = ordered.mapInPandas(_prefix_in_slice, schema).checkpoint(eager=True)
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    maxima = maxima.select("slice", F.max("slice_max").over(earlier).alias("earlier_max"))
-    out = local.join(F.broadcast(maxima), "slice", "left")
-    return out.select("topic_partition", "msg_offset",
-                      F.greatest(F.col("before"), F.col("earlier_max")).alias("before_max"))
+    maxima = (local.where(F.col("slice_max").isNotNull())
+              .select("slice", F.max("slice_max").over(earlier).alias("earlier_max")))
+    out = local.where("picked").join(F.broadcast(maxima), "slice", "left")
+    return out.select(*columns, F.greatest(F.expr("nullif(before, -1)"), F.col("earlier_max")).alias("before_max"))

@@ -15,7 +15,6 @@ same column rules micro-batch by micro-batch.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,8 @@ from reelstats.functions.events import window_end as window_end_of
 from reelstats.operators.cleaning import live_reject_reason, parse_live
 from reelstats.operators.lateness import judge_clicks, order_key, prefix_max_event
 from reelstats.operators.ranking import top_n
+from reelstats.session import new_run_dir
+from reelstats.sources.serving import replace_rows
 from reelstats.sources.tables import read_table
 from reelstats.sources.topic import RECORD_KEY, once_per_record
 
@@ -89,14 +90,12 @@ def rank_windows(counts: DataFrame, n: int = TOP) -> DataFrame:
 def late_clicks(records: DataFrame, width_seconds: int = WIDTH_SECONDS,
                 delay_seconds: int = DELAY_SECONDS, slices: int | None = None) -> DataFrame:
     """Every click the live PV/UV job drops as late, with the watermark it met."""
-    # Parsed once: both the lateness tables and the ordered scan read the clicks.
-    clicks = live_clicks(records, require_user=True).persist(StorageLevel.MEMORY_AND_DISK)
+    clicks = live_clicks(records, require_user=True)
     judged = judge_clicks(clicks, width_seconds, delay_seconds)
-    late = once_per_record(judged.where(F.col("late")))
-    spark = records.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    before = prefix_max_event(once_per_record(clicks), slices)
-    out = late.join(before, RECORD_KEY, "left")
+    slices = slices or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    picked = judged.select(*RECORD_KEY, "video_id", "user_id", "event_sec", "window_end", "ord", "late")
+    # Copies of a click share its place in the stream and so what came before it.
+    out = once_per_record(prefix_max_event(picked, slices, picked="late"))
     return out.select(
         *RECORD_KEY, "video_id", "user_id",
         F.timestamp_seconds(F.col("event_sec")).alias("event_time"), "window_end",
@@ -125,7 +124,7 @@ def lag_profile(records: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataF
 
     ``lag`` is message time minus event time, in seconds, for every record
     the live parse keeps (once per record).  Reports the count, the share of
-    clicks, approximate median and 99th percentile (1 % rank error), the
+    clicks, approximate median and 99th percentile (0.01 % rank error), the
     largest lag, and how many records trail by more than the watermark
     delay — the ones a live job risks dropping.  Tune the delay from it.
     """
@@ -135,12 +134,31 @@ def lag_profile(records: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataF
     return rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("action") == F.lit("click")).alias("clicks"),
-        F.percentile_approx("lag", 0.5, 100).alias("lag_p50"),
-        F.percentile_approx("lag", 0.99, 100).alias("lag_p99"),
+        F.percentile_approx("lag", 0.5, 10_000).alias("lag_p50"),
+        F.percentile_approx("lag", 0.99, 10_000).alias("lag_p99"),
         F.max("lag").alias("lag_max"),
         F.count_if(F.col("lag") > F.lit(float(delay_seconds))).alias("beyond_delay"))
 
 
+def refill_pv_uv(records: DataFrame, serving: str) -> DataFrame:
+    """Upsert the recounted PV/UV of all windows into the serving table at ``serving``; returns the table."""
+    rows = backfill_counts(records).select("window_end", "video_id", "pv", "uv")
+    return replace_rows(serving, rows, ["window_end", "video_id"])
+
+
+def refill_top_n(records: DataFrame, serving: str, n: int = TOP) -> DataFrame:
+    """Replace the rankings of all recounted windows in the serving table at ``serving``; returns the table."""
+    rows = rank_windows(backfill_counts(records, require_user=False, with_users=False), n)
+    return replace_rows(serving, rows, ["window_end"])
+
+
+def _side_table(rows: DataFrame, name: str) -> DataFrame:
+    """Write the rows to a side table of their own and return it."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # --- Queries over a folder of input tables ------------------------------------
 
 
@@ -159,7 +177,7 @@ def live_parse_rejects(spark: SparkSession, tables: str) -> DataFrame:
     parsed = parse_json_events(_topic(spark, tables), coerce=True, keep=RECORD_KEY)
     tagged = parsed.select(*RECORD_KEY, live_reject_reason(parsed).alias("reason"),
                            F.col("_raw").alias("raw_json"))
-    return once_per_record(tagged.where(F.col("reason").isNotNull()))
+    return _side_table(once_per_record(tagged.where(F.col("reason").isNotNull())), "rejected-records")
 
 
 def replay_pv_uv(spark: SparkSession, tables: str) -> DataFrame:
@@ -193,18 +211,17 @@ def arrival_lag_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_click_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Clicks the live PV/UV job drops as late, with the watermark they met."""
-    return late_clicks(_topic(spark, tables))
+    return _side_table(late_clicks(_topic(spark, tables)), "late-clicks")
 
 
 def live_backfill_pv_uv(spark: SparkSession, tables: str) -> DataFrame:
     """10-second PV/UV from the topic with every click counted."""
-    return backfill_counts(_topic(spark, tables)).select("window_end", "video_id", "pv", "uv")
+    return refill_pv_uv(_topic(spark, tables), new_run_dir(spark, "serving-pv-uv"))
 
 
 def live_backfill_top_n(spark: SparkSession, tables: str) -> DataFrame:
     """10-second top 5 from the topic with every click counted."""
-    counts = backfill_counts(_topic(spark, tables), require_user=False, with_users=False)
-    return rank_windows(counts)
+    return refill_top_n(_topic(spark, tables), new_run_dir(spark, "serving-top-n"))
 
 
 def stream_batch_reconcile(spark: SparkSession, tables: str) -> DataFrame:
