@@ -24,8 +24,6 @@ layer as one clean run would.
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -35,8 +33,6 @@ from pyspark.sql.types import StructType
 
 from reelstats.sources.topic import parse_day
 
-_DATE_DIR = re.compile(r"/event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/")
-
 LAYER_TABLES = {
     "raw": "ods_user_behavior",
     "detail": "dwd_event_detail",
@@ -96,14 +92,24 @@ class Warehouse:
         return self.read(layer).where(F.col("event_date").isin(wanted))
 
     def read_date(self, layer: str, day: str) -> DataFrame:
-        return self.read(layer).where(F.col("event_date") == F.lit(str(parse_day(day))))
+        """Rows of one run date; only that date's folder is listed."""
+        day = str(parse_day(day))
+        try:
+            return (self.spark.read.schema(self.schema(layer)).option("basePath", self.path(layer))
+                    .parquet(f"{self.path(layer)}/event_date={day}"))
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema(layer))
 
     def _columns(self, layer: str) -> list[str]:
         return [f.name for f in self.schema(layer).fields]
 
+    def _by_date(self, layer: str, rows: DataFrame) -> DataFrame:
+        """Rows gathered by date before a write, so that files follow the data's size; large dates are split."""
+        return rows.select(*self._columns(layer)).hint("rebalance", "event_date")
+
     def append(self, layer: str, rows: DataFrame) -> None:
         """Append rows into their date partitions."""
-        (rows.select(*self._columns(layer)).write.mode("append")
+        (self._by_date(layer, rows).write.mode("append")
          .partitionBy("event_date").parquet(self.path(layer)))
 
     def overwrite_date(self, layer: str, rows: DataFrame, day: str) -> None:
@@ -120,52 +126,32 @@ class Warehouse:
     def overwrite_dates(self, layer: str, rows: DataFrame, dates: Iterable[str]) -> None:
         """Replace the partitions of ``dates`` with ``rows``; other dates stay.
 
-        Dates that get no row are cleared.  When none of the dates holds data
-        yet, one dynamic overwrite writes ``rows``.  Otherwise ``rows`` is
-        computed once into a staging folder of this warehouse, whose
-        partition folders (a file listing, no Spark job) tell which dates it
-        filled; the staged rows then replace those partitions by a dynamic
-        overwrite, and the remaining dates are overwritten with nothing.
+        Dates that hold data but get no row are cleared; a count of dates,
+        which reads no other column of ``rows``, finds them.
         """
         dates = sorted({str(parse_day(d)) for d in dates})
         if not dates:
             return
         rows = rows.where(F.col("event_date").isin(dates))
-        if not self.stored_dates(layer, dates):
-            # None of the dates holds data yet, so none needs clearing.
-            self.overwrite_present(layer, rows)
-            return
-        staging = f"{self.root}/_staging/{LAYER_TABLES[layer]}-{uuid.uuid4().hex[:12]}"
-        rows.select(*self._columns(layer)).write.partitionBy("event_date").parquet(staging)
-        staged = self.spark.read.schema(self.schema(layer)).parquet(staging)
-        filled = {m.group(1) for m in (_DATE_DIR.search(f) for f in staged.inputFiles()) if m}
-        if filled:
-            self.overwrite_present(layer, staged)
+        stored = [d for d in dates if self._stored(layer, d)]
+        filled = {r[0] for r in rows.select("event_date").distinct().collect()} if stored else set()
+        self.overwrite_present(layer, rows)
         empty = self.spark.createDataFrame([], self.schema(layer)).drop("event_date")
-        for day in dates:
+        for day in stored:
             if day not in filled:
                 self.overwrite_date(layer, empty, day)
 
-    def stored_dates(self, layer: str, dates: Iterable[str]) -> set[str]:
-        """Dates among ``dates`` whose partition holds a data file.
-
-        Lists only those dates' folders (no Spark job, and no listing of the
-        rest of the layer).
-        """
-        stored = set()
-        for day in dates:
-            try:
-                folder = self.spark.read.schema(self.schema(layer)).parquet(
-                    f"{self.path(layer)}/event_date={day}")
-            except AnalysisException:
-                continue
-            if folder.inputFiles():
-                stored.add(day)
-        return stored
+    def _stored(self, layer: str, day: str) -> bool:
+        """Whether a date has a folder; nothing else of the layer is listed."""
+        try:
+            self.spark.read.schema(self.schema(layer)).parquet(f"{self.path(layer)}/event_date={day}")
+        except AnalysisException:
+            return False
+        return True
 
     def overwrite_present(self, layer: str, rows: DataFrame) -> None:
         """Replace the partitions of the dates present in ``rows``; others stay."""
-        (rows.select(*self._columns(layer)).write.mode("overwrite")
+        (self._by_date(layer, rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(self.path(layer)))
 
