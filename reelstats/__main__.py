@@ -61,13 +61,12 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command in ("daily-run", "backfill", "rebuild"):
         from reelstats.plans.daily import backfill, leaderboard, rebuild_dates, run_day
-        from reelstats.sources.tables import spread
         from reelstats.sources.warehouse import Warehouse
         wh = Warehouse(spark, args.warehouse)
         if args.command == "daily-run":
-            run_day(wh, spread(spark.read.parquet(args.topic)), args.date, n=args.top).show(args.top, truncate=False)
+            run_day(wh, spark.read.parquet(args.topic), args.date, n=args.top).show(args.top, truncate=False)
         elif args.command == "backfill":
-            dates = backfill(wh, spread(spark.read.parquet(args.topic)), n=args.top)
+            dates = backfill(wh, spark.read.parquet(args.topic), n=args.top)
             print(f"processed {len(dates)} run dates: {', '.join(dates)}")
         else:
             rebuild_dates(wh, args.dates, n=args.top)

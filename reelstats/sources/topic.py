@@ -56,13 +56,22 @@ def msg_date(records: DataFrame) -> Column:
     return utc_date(records["msg_time"])
 
 
-def topic_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                      files: str = "*.parquet") -> DataFrame:
-    """Topic records arriving as Parquet files (names matching ``files``) in a folder."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", files)
+def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      files: str | None = None) -> DataFrame:
+    """Topic records arriving as Parquet files in ``path``, or in one file of that name.
+
+    ``files`` narrows the names taken.  A path that does not exist is an
+    error, not an empty stream.
+    """
+    spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if files:
+        reader = reader.option("pathGlobFilter", files)
+    else:  # a stream takes a single file only by a pattern; this one matches the one name
+        path = f"{path[:-1]}[{path[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def topic_kafka_stream(spark: SparkSession, servers: str, topic: str = "user-behavior",

@@ -1,17 +1,16 @@
 """Streaming landing, cleaning and daily summary of topic records.
 
-Records are de-duplicated by ``(topic_partition, msg_offset)`` with
-``dropDuplicatesWithinWatermark`` on the message time: copies of a record
-share its message time, so a watermark of an hour keeps the
-de-duplication state to one hour of record ids while catching replays
-that arrive within that hour.  The file sink and the streaming checkpoint
-make each micro-batch land exactly once across restarts.
+Every record counts once, however late it or a replayed copy arrives: replays
+are recognised by partition and offset (:mod:`reelstats.streaming.seen`), and no
+watermark drops anything.  Each micro-batch writes folders of its own, which a
+repeated attempt replaces, so restarts neither lose nor repeat records.
 """
 
 from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.operators.cleaning import clean, parse_events, to_detail
 from reelstats.sources.topic import RECORD_KEY, msg_date
 from reelstats.streaming.live import topic_stream
+from reelstats.streaming.seen import SeenRecords
 
-REPLAY_HORIZON = "1 hour"
-
-RAW_SCHEMA = "topic_partition INT, msg_offset BIGINT, raw_json STRING, event_date STRING"
+RAW_SCHEMA = "topic_partition INT, msg_offset BIGINT, raw_json STRING, event_date STRING, batch_id BIGINT"
 DETAIL_SCHEMA = ("topic_partition INT, msg_offset BIGINT, user_id INT, video_id STRING, action STRING, "
-                 "event_ts BIGINT, event_time TIMESTAMP, event_date STRING")
-
-
-def once_per_record_stream(records: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """Streaming records without replayed copies, with bounded state."""
-    return records.withWatermark("msg_time", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
+                 "event_ts BIGINT, event_time TIMESTAMP, event_date STRING, batch_id BIGINT")
 
 
 def raw_lines(records: DataFrame) -> DataFrame:
@@ -38,93 +31,80 @@ def raw_lines(records: DataFrame) -> DataFrame:
     return records.select(*RECORD_KEY, "raw_json", msg_date(records).alias("event_date"))
 
 
-def detail_rows(records: DataFrame, keep_time: bool = False) -> DataFrame:
-    """Records parsed and cleaned like the daily run, under their message date.
+def detail_rows(records: DataFrame) -> DataFrame:
+    """Records parsed and cleaned like the daily run, under their message date."""
+    parsed = parse_events(records.withColumn("event_date", msg_date(records)), keep=(*RECORD_KEY, "event_date"))
+    return to_detail(clean(parsed), keep=RECORD_KEY).select(
+        *RECORD_KEY, "user_id", "video_id", "action", "event_ts", "event_time", "event_date")
 
-    ``keep_time`` keeps ``msg_time`` (and a watermark defined on it).
-    """
-    carried = (*RECORD_KEY, "msg_time") if keep_time else RECORD_KEY
-    parsed = parse_events(records.withColumn("event_date", msg_date(records)),
-                          keep=(*carried, "event_date"))
-    return to_detail(clean(parsed), keep=carried).select(
-        *carried, "user_id", "video_id", "action", "event_ts", "event_time", "event_date")
 
+def start_batches(records: DataFrame, step, seen: SeenRecords, checkpoint: str,
+                  available_now: bool = False) -> StreamingQuery:
+    """Call ``step(new records, batch id)`` for every micro-batch, each record in one of them only."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        step(seen.fresh(batch, batch_id), batch_id)
+        seen.remember(batch, batch_id)
 
-def _file_sink(frame: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (frame.writeStream.format("parquet").partitionBy("event_date")
-              .option("path", path).option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = records.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _start_layer(records: DataFrame, rows_of, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        (rows_of(fresh).write.mode("overwrite").partitionBy("event_date")
+         .parquet(f"{path}/batch_id={int(batch_id)}"))
+
+    return start_batches(records, write, SeenRecords(f"{path}/_seen"), checkpoint, available_now)
+
+
 def start_raw_landing(records: DataFrame, path: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """Land every record once into a raw layer partitioned by message date."""
-    return _file_sink(raw_lines(once_per_record_stream(records)), path, checkpoint, available_now)
+    return _start_layer(records, raw_lines, path, checkpoint, available_now)
 
 
 def start_clean_detail(records: DataFrame, path: str, checkpoint: str,
                        available_now: bool = False) -> StreamingQuery:
     """Clean every record once into a detail layer partitioned by message date."""
-    return _file_sink(detail_rows(once_per_record_stream(records)), path, checkpoint, available_now)
+    return _start_layer(records, detail_rows, path, checkpoint, available_now)
 
 
 ACTION_COUNTS = (("click", "pv"), ("like", "like_count"), ("comment", "comment_count"),
                  ("share", "share_count"))
+USER_KEY = ["event_date", "video_id", "user_id"]
 _THROUGH = re.compile(r"/through=([0-9]+)/")
 _BATCH = re.compile(r"/batch_id=([0-9]+)/")
 
 
 class DailySummaryStream:
-    """A per (run date, video) summary kept current by two streaming queries.
-
-    Every column of the summary is a sum, so each micro-batch only appends
-    its own additions, and the summary is their sum:
-
-    * the *action* query de-duplicates records, counts each batch's kept
-      events per (date, video) and action, and appends those counts;
-    * the *user* query keeps each (date, video, user) once, with
-      ``dropDuplicatesWithinWatermark`` on the message time, and appends one
-      row per new user: the distinct-user count only grows by them.
-
-    Work per micro-batch is proportional to the batch, not to the day, and
-    the only state is Spark's own: record ids for the replay horizon, and
-    (date, video, user) keys for a run date plus the replay horizon (a run
-    date's events all carry message times on that date).  Each batch's
-    additions are written to their own ``batch_id`` folder, replaced if the
-    batch runs again, so restarts neither lose nor repeat them.
-    """
+    """A per (run date, video) summary kept current by a streaming query.
 
-    USER_HORIZON = "25 hours"
+    Each micro-batch only appends what it adds: its counts per (date, video)
+    and action, and its distinct (date, video, user) keys.  The summary sums
+    the counts and counts the distinct keys.  Work per micro-batch follows the
+    batch, not the day.  Each batch's additions are written to their own
+    ``batch_id`` folder, replaced if the batch runs again.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.actions = f"{self.root}/action_counts"
-        self.users = f"{self.root}/new_users"
-
-    def _append_actions(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("event_date", "video_id").agg(
-            *[F.count_if(F.col("action") == F.lit(a)).alias(c) for a, c in ACTION_COUNTS])
-        counts.write.mode("overwrite").parquet(f"{self.actions}/batch_id={int(batch_id)}")
-
-    def _append_users(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.groupBy("event_date", "video_id").agg(F.count(F.lit(1)).alias("uv"))
-        fresh.write.mode("overwrite").parquet(f"{self.users}/batch_id={int(batch_id)}")
-
-    def start(self, records: DataFrame, checkpoint: str,
-              available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
-        kept = detail_rows(records.withWatermark("msg_time", REPLAY_HORIZON), keep_time=True)
-        actions = (kept.dropDuplicatesWithinWatermark(RECORD_KEY)
-                   .writeStream.foreachBatch(self._append_actions)
-                   .option("checkpointLocation", f"{checkpoint}/actions"))
-        users = (detail_rows(records.withWatermark("msg_time", self.USER_HORIZON), keep_time=True)
-                 .dropDuplicatesWithinWatermark(["event_date", "video_id", "user_id"])
-                 .writeStream.foreachBatch(self._append_users)
-                 .option("checkpointLocation", f"{checkpoint}/users"))
-        if available_now:
-            actions, users = actions.trigger(availableNow=True), users.trigger(availableNow=True)
-        return actions.start(), users.start()
+        self.users = f"{self.root}/users"
+
+    def _append(self, fresh: DataFrame, batch_id: int) -> None:
+        kept = detail_rows(fresh).select(*USER_KEY, "action").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = kept.groupBy("event_date", "video_id").agg(
+                *[F.count_if(F.col("action") == F.lit(a)).alias(c) for a, c in ACTION_COUNTS])
+            counts.write.mode("overwrite").parquet(f"{self.actions}/batch_id={int(batch_id)}")
+            kept.select(*USER_KEY).distinct().write.mode("overwrite").parquet(f"{self.users}/batch_id={int(batch_id)}")
+        finally:
+            kept.unpersist()
+
+    def start(self, records: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+        return start_batches(records, self._append, SeenRecords(f"{self.root}/seen"), checkpoint, available_now)
 
     def _read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         try:
@@ -135,7 +115,7 @@ class DailySummaryStream:
     def _tables(self) -> list[tuple[str, str]]:
         """The two addition tables (path, columns without ``batch_id``)."""
         actions = "event_date STRING, video_id STRING, " + ", ".join(f"{c} BIGINT" for _, c in ACTION_COUNTS)
-        return [(self.actions, actions), (self.users, "event_date STRING, video_id STRING, uv BIGINT")]
+        return [(self.actions, actions), (self.users, "event_date STRING, video_id STRING, user_id INT")]
 
     def _latest_snapshot(self, spark: SparkSession, path: str, schema: str) -> int | None:
         """Last batch of one addition table folded into a snapshot (folder names, no Spark job)."""
@@ -160,7 +140,8 @@ class DailySummaryStream:
         """The summary now: per table, the latest snapshot plus later batches, summed."""
         parts = [self._folded(spark, path, schema, self._latest_snapshot(spark, path, schema), None)
                  for path, schema in self._tables()]
-        merged = parts[0].unionByName(parts[1], allowMissingColumns=True)
+        users = parts[1].distinct().groupBy("event_date", "video_id").agg(F.count(F.lit(1)).alias("uv"))
+        merged = parts[0].unionByName(users, allowMissingColumns=True)
         columns = [c for _, c in ACTION_COUNTS] + ["uv"]
         return merged.groupBy("event_date", "video_id").agg(
             *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in columns])
@@ -168,8 +149,7 @@ class DailySummaryStream:
     def compact(self, spark: SparkSession) -> None:
         """Fold each table's committed batches into a new snapshot of that table.
 
-        The two queries number their batches independently, so each table
-        keeps its own snapshots.  Later reads of :meth:`summary` skip folded
+        Later reads of :meth:`summary` skip folded
         batch folders by partition pruning, so the read stays small however
         long the stream runs; older folders are left for retention rules.
         """
@@ -183,10 +163,12 @@ class DailySummaryStream:
             if latest is not None and latest >= through:
                 continue
             folded = self._folded(spark, path, schema, latest, through)
-            keys = ["event_date", "video_id"]
-            sums = [F.sum(c).cast("long").alias(c) for c in folded.columns if c not in keys]
-            folded.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(
-                f"{path}_snapshots/through={through}")
+            if path == self.users:
+                folded = folded.distinct()
+            else:
+                folded = folded.groupBy("event_date", "video_id").agg(
+                    *[F.sum(c).cast("long").alias(c) for _, c in ACTION_COUNTS])
+            folded.write.mode("overwrite").parquet(f"{path}_snapshots/through={through}")
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -224,7 +206,6 @@ def stream_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
     from reelstats.session import new_run_dir
     run = new_run_dir(spark, "stream-daily")
     summary = DailySummaryStream(f"{run}/summary")
-    for query in summary.start(topic_stream(spark, tables), f"{run}/checkpoint", available_now=True):
-        _finish(query)
+    _finish(summary.start(topic_stream(spark, tables), f"{run}/checkpoint", available_now=True))
     return summary.summary(spark).select("event_date", "video_id", "pv", "uv", "like_count",
                                          "comment_count", "share_count")

@@ -2,35 +2,32 @@
 
 Each micro-batch of topic records goes through ``foreachBatch``:
 
-1. the clicks are judged with the exact per-record lateness rule, using the
+1. records that an earlier micro-batch took are left out, by partition and
+   offset (:mod:`reelstats.streaming.seen`);
+2. the clicks are judged with the exact per-record lateness rule, using the
    latest click time of earlier micro-batches and the stream order inside
    the batch (:func:`reelstats.operators.lateness.judge_clicks`);
-2. on-time clicks are folded into the state of open windows, kept as a
-   small Parquet table per micro-batch below the job's state folder;
-3. windows the new latest click time closes are appended to the serving
-   table, once;
-4. the remaining open windows and the latest click time are written as the
-   state of this micro-batch.
-
-Every write of micro-batch ``b`` replaces the folder of ``b`` only, and the
-state read is that of the micro-batch before ``b``.  When a failed batch
-is run again, it therefore rewrites exactly what the first attempt wrote,
-and the streaming checkpoint (offsets and commits) guarantees each batch
-is committed once: restarts neither lose nor repeat serving rows.
+3. what the on-time clicks add to their windows is written to the job's state
+   folder, below the day of the window;
+4. the additions of all windows that the new latest click time closes are
+   merged and appended to the serving table, once.
+
+What a micro-batch writes follows its own size, not that of the open windows.
+Every write of micro-batch ``b`` replaces folders of ``b`` only, and reads leave
+out later ones.  When a failed batch is run again, it therefore rewrites
+exactly what the first attempt wrote, and the streaming checkpoint (offsets
+and commits) guarantees each batch is committed once: restarts neither lose
+nor repeat serving rows.
 
 Spark's own micro-batch watermark would accept clicks that arrive in the
 same micro-batch as the click that closes their window; judging each
 batch in stream order keeps the result independent of how the stream is
 cut into micro-batches.
 
-The state is bounded: it holds only windows that are still open, i.e. at
-most ``delay`` plus the spread of event times ahead of the latest click.
-Each batch reads only the state of the batch before it; state folders of
-older batches are no longer read and can be expired by the storage's
-retention rules.
-Per window and video it keeps one row per distinct user (exact distinct
-counts), one row per video (top N), or a fixed-size HyperLogLog sketch
-(approximate distinct counts).
+Days whose windows are closed are no longer read and can be expired by the
+storage's retention rules.  Per window and video the state has one row per
+distinct user and batch (exact distinct counts), one row per batch (top N), or
+a fixed-size HyperLogLog sketch (approximate distinct counts).
 """
 
 from __future__ import annotations
@@ -43,11 +40,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelstats.functions.events import utc_date
 from reelstats.operators.lateness import judge_clicks
 from reelstats.operators.ranking import top_n
 from reelstats.plans.live import live_clicks
-from reelstats.sources.tables import spread
 from reelstats.sources.topic import RECORD_KEY, topic_file_stream
+from reelstats.streaming.seen import SeenRecords
 
 PV_UV = "pv_uv"
 TOP_N = "top_n"
@@ -189,35 +187,52 @@ class LiveWindowJob:
                              F.greatest(F.hll_sketch_estimate("users"), F.lit(1)).cast("long")
                              .alias("uv_approx"))
 
+    def _closed(self, spark: SparkSession, batch_id: int, after: int | None, upto: int) -> DataFrame | None:
+        """Merged additions of the windows that end in ``(after, upto]``, from the folders of their days."""
+        if after is not None and upto <= after:
+            return None
+        schema = f"{_STATE_COLUMNS[self.kind]}, day STRING, batch_id BIGINT"
+        try:
+            added = spark.read.schema(schema).parquet(f"{self.state_dir.rstrip('/')}/added")
+        except AnalysisException:
+            return None
+        end = F.col("window_end")
+        # The day names a folder, so only the days in question are read.
+        picked = (F.col("batch_id") <= F.lit(int(batch_id))) & (end <= F.timestamp_seconds(F.lit(upto)))
+        picked &= F.col("day") <= utc_date(F.timestamp_seconds(F.lit(upto)))
+        if after is not None:
+            picked &= (end > F.timestamp_seconds(F.lit(after))) & (
+                F.col("day") >= utc_date(F.timestamp_seconds(F.lit(after))))
+        return self._merge(added.where(picked).drop("day", "batch_id"))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_id, prior_max = self._previous(spark, batch_id)
-        clicks = live_clicks(spread(batch), require_user=self.require_user)
-        judged = judge_clicks(clicks, self.width_seconds, self.delay_seconds, prior_max)
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
-        batch_max = judged.agg(F.max("event_sec")).first()[0]
-        maxima = [m for m in (prior_max, batch_max) if m is not None]
-        new_max = max(maxima) if maxima else None
-
-        state = self._fresh_state(judged.where(~F.col("late")))
-        if prev_id is not None:
-            previous = spark.read.schema(_STATE_COLUMNS[self.kind]).parquet(
-                self._state_path("open", prev_id))
-            state = state.unionByName(previous)
-        state = self._merge(state).persist(StorageLevel.MEMORY_AND_DISK)
-
-        if new_max is None:
-            is_closed = F.lit(False)
-        else:
-            limit = F.timestamp_seconds(F.lit(int(new_max) - int(self.delay_seconds)))
-            is_closed = F.col("window_end") <= limit
-        self.serving.write(self._emit(state.where(is_closed)), batch_id)
-        state.where(~is_closed).write.mode("overwrite").parquet(self._state_path("open", batch_id))
+        _, prior_max = self._previous(spark, batch_id)
+        seen = SeenRecords(f"{self.state_dir.rstrip('/')}/seen")
+        clicks = live_clicks(seen.fresh(batch, batch_id), require_user=self.require_user)
+        clicks = clicks.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batch_max = clicks.agg(F.max("event_sec")).first()[0]
+            maxima = [m for m in (prior_max, batch_max) if m is not None]
+            new_max = max(maxima) if maxima else None
+            judged = judge_clicks(clicks, self.width_seconds, self.delay_seconds, prior_max)
+            added = self._fresh_state(judged.where(~F.col("late")))
+            (added.withColumn("day", utc_date(F.col("window_end"))).withColumn("batch_id", F.lit(int(batch_id)))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day", "batch_id").parquet(f"{self.state_dir.rstrip('/')}/added"))
+        finally:
+            clicks.unpersist()
+
+        closed = None
+        if new_max is not None:
+            before = None if prior_max is None else int(prior_max) - int(self.delay_seconds)
+            closed = self._closed(spark, batch_id, before, int(new_max) - int(self.delay_seconds))
+        if closed is not None:
+            self.serving.write(self._emit(closed), batch_id)
+        seen.remember(batch, batch_id)
         spark.createDataFrame([(new_max,)], "max_sec BIGINT").write.mode("overwrite").parquet(
             self._state_path("progress", batch_id))
         self._last = (int(batch_id), new_max)
-        state.unpersist()
-        judged.unpersist()
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = False,
               processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
@@ -252,9 +267,13 @@ def run_until_caught_up(job: LiveWindowJob, records: DataFrame, checkpoint: str)
 
 
 def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                 files: str = "behavior_topic*.parquet") -> DataFrame:
-    """Topic records arriving as Parquet files (names matching ``files``) in a folder."""
-    return topic_file_stream(spark, folder, max_files_per_trigger, files)
+                 files: str | None = None) -> DataFrame:
+    """Records of the topic table in ``folder``, be it one file or a folder of part files.
+
+    With ``files``, the records of all files of such names in ``folder`` itself.
+    """
+    path = folder if files else f"{folder.rstrip('/')}/behavior_topic.parquet"
+    return topic_file_stream(spark, path, max_files_per_trigger, files)
 
 
 def run_live_job(spark: SparkSession, folder: str, kind: str, width_seconds: int = 10,
@@ -328,8 +347,9 @@ def start_top_n_processing_time(records: DataFrame, serving: ParquetServing | Jd
     emitted counts are then ranked per window and firing time.  Unlike
     :class:`LiveWindowJob`, lateness is judged per micro-batch, so a click
     that shares a micro-batch with the click closing its window still counts.
+    Replayed clicks count once; Spark keeps the ids of all clicks for that.
     """
-    clicks = live_clicks(records, require_user=False).select(
+    clicks = live_clicks(records, require_user=False).dropDuplicates(RECORD_KEY).select(
         "video_id", F.timestamp_seconds("event_sec").alias("event_time"))
     counts = (clicks.withWatermark("event_time", delay)
               .groupBy(F.window("event_time", width), "video_id")
@@ -370,8 +390,9 @@ def start_pv_uv_watermarked(records: DataFrame, path: str, checkpoint: str, widt
     watermark advances once per micro-batch; clicks that share a
     micro-batch with the click closing their window are still counted.
     Use :class:`LiveWindowJob` where the one-click-at-a-time rule matters.
+    Replayed clicks count once; Spark keeps the ids of all clicks for that.
     """
-    clicks = live_clicks(records, require_user=True).select(
+    clicks = live_clicks(records, require_user=True).dropDuplicates(RECORD_KEY).select(
         "video_id", "user_id", F.timestamp_seconds("event_sec").alias("event_time"))
     per_user = (clicks.withWatermark("event_time", delay)
                 .groupBy(F.window("event_time", width).alias("window"), "video_id", "user_id")

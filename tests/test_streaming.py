@@ -120,9 +120,8 @@ def test_daily_summary_stream_adds_up_across_restarts(spark, tmp_path):
 
     for rows in (first, second):
         part(rows).coalesce(1).write.mode("append").parquet(source)
-        for query in summary.start(topic_stream(spark, source, files="*.parquet"), str(tmp_path / "ckpt"),
-                                   available_now=True):
-            query.awaitTermination()
+        summary.start(topic_stream(spark, source, files="*.parquet"), str(tmp_path / "ckpt"),
+                      available_now=True).awaitTermination()
         if rows is first:
             summary.compact(spark)  # a snapshot between the two runs
     want = [("2024-03-09", "v1", 3, 3, 1, 0, 0), ("2024-03-09", "v2", 0, 1, 0, 0, 1),
@@ -145,3 +144,61 @@ def test_raw_landing_resumes_without_loss_or_repeats(spark, tmp_path):
     landed = spark.read.schema(RAW_SCHEMA).parquet(out)
     assert landed.count() == len(rows)
     assert landed.select("topic_partition", "msg_offset").distinct().count() == len(rows)
+
+
+def test_records_land_in_any_order_and_once(spark, tmp_path):
+    """One file per partition and micro-batch, days apart, with a replay and a restart."""
+    from reelstats.streaming.landing import (DETAIL_SCHEMA, RAW_SCHEMA, DailySummaryStream, detail_rows,
+                                             start_clean_detail, start_raw_landing)
+
+    rows = topic_rows()
+    far = [(part, offset, second + 86400 * part, text) for part in (2, 0, 1) for _, offset, second, text in rows]
+    files = [[r for r in far if r[0] == part] for part in (2, 0, 1)] + [far[:5] + far[-5:]]
+    source, summary = str(tmp_path / "source"), DailySummaryStream(str(tmp_path / "summary"))
+    starts = {"raw": lambda s, c: start_raw_landing(s, str(tmp_path / "raw"), c, available_now=True),
+              "detail": lambda s, c: start_clean_detail(s, str(tmp_path / "detail"), c, available_now=True),
+              "summary": lambda s, c: summary.start(s, c, available_now=True)}
+    for part in (files[:2], files[2:]):
+        for lines in part:
+            topic_frame(spark, lines).coalesce(1).write.mode("append").parquet(source)
+        for name, start in starts.items():
+            stream = topic_stream(spark, source, max_files_per_trigger=1, files="*.parquet")
+            start(stream, str(tmp_path / f"ckpt-{name}")).awaitTermination()
+    landed = spark.read.schema(RAW_SCHEMA).parquet(str(tmp_path / "raw"))
+    assert sorted((r["topic_partition"], r["msg_offset"]) for r in landed.collect()) == sorted(r[:2] for r in far)
+    want = detail_rows(topic_frame(spark, far))
+    got = spark.read.schema(DETAIL_SCHEMA).parquet(str(tmp_path / "detail")).select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    totals = {r["event_date"]: r["pv"] for r in summary.summary(spark).groupBy("event_date").sum("pv")
+              .toDF("event_date", "pv").collect()}
+    assert totals == {r["event_date"]: r["count"] for r in want.where("action = 'click'").groupBy("event_date")
+                      .count().collect()}
+
+
+def test_replay_in_a_later_batch_counts_once(spark, tmp_path):
+    source = str(tmp_path / "source")
+    rows = topic_rows()
+    for lines in (rows[:3], rows[:6], rows[2:9], rows[6:]):
+        topic_frame(spark, lines).coalesce(1).write.mode("append").parquet(source)
+    job = LiveWindowJob(str(tmp_path / "state"), ParquetServing(str(tmp_path / "serving")), kind=PV_UV)
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    run_until_caught_up(job, topic_stream(spark, source, max_files_per_trigger=1, files="*.parquet"),
+                        str(tmp_path / "checkpoint"))
+    assert _serving(job, spark, PV_UV) == [(10, "a", 3, 2), (10, "b", 2, 2), (20, "a", 1, 1), (20, "b", 1, 1),
+                                           (20, "c", 1, 1)]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+
+def test_topic_may_be_a_file_or_a_folder_but_must_exist(spark, tmp_path, data_root):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from reelstats.streaming.landing import stream_raw_landing
+
+    one = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{one}/behavior_topic.parquet").repartition(3).write.parquet(
+        str(tmp_path / "behavior_topic.parquet"))
+    counts = [stream_raw_landing(spark, folder).count() for folder in (one, str(tmp_path))]
+    assert counts[0] == counts[1] > 0
+    with pytest.raises(AnalysisException):
+        topic_stream(spark, str(tmp_path / "missing"))
