@@ -22,7 +22,7 @@ from reelstats.llm.common import map_rows, utf8
 #: The usual tokenizer file, below the folder that TOKENIZER_DIR names.
 WORD_BPE = "word_bpe_49k.json"
 #: Entries that each cache of a Python worker may hold before it starts anew.
-CACHE = 1_000_000
+CACHE = 700_000
 #: Words longer than this many bytes are not cached.
 LONG = 200
 #: Bytes of text whose new words are merged together.
