@@ -5,7 +5,7 @@ import os
 import pytest
 from compare import differences
 
-from reelstats.plans import daily, live, reports
+from reelstats.plans import audience, daily, live, reports
 from reelstats.plans.oracles import oracle_queries
 from reelstats.streaming import landing
 from reelstats.streaming import live as live_stream
@@ -25,6 +25,9 @@ QUERIES = {
     "hourly_pv_uv": reports.hourly_pv_uv,
     "engagement_rates": reports.engagement_rates,
     "user_daily_activity": reports.user_daily_activity,
+    "engagement_funnel": audience.engagement_funnel,
+    "user_retention": audience.user_retention,
+    "user_sessions": audience.user_sessions,
     "daily_quality_check": reports.daily_quality_check,
     "message_quarantine": reports.message_quarantine,
     "topic_day_extract": reports.topic_day_extract,
