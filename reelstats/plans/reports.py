@@ -21,6 +21,7 @@ from reelstats.plans.daily import DEFAULT_TOP, _new_warehouse, summary_rows, top
 from reelstats.session import new_run_dir
 from reelstats.sources.tables import read_table
 from reelstats.sources.topic import RECORD_KEY, day_extract, once_per_record
+from reelstats.sources.warehouse import Warehouse
 
 SUMMARY_OUT = ["event_date", "video_id", "pv", "uv", "like_count", "comment_count", "share_count"]
 WINDOW_SECONDS = 10
@@ -182,28 +183,64 @@ def quality_report(lines: DataFrame) -> DataFrame:
 
     Every line falls in one class (malformed, no_user, bad_action, detail
     row).  ``repeated_lines`` is rows minus distinct texts of the date, a
-    null text counting as one value; it comes from a second aggregation
-    keyed by ``(event_date, raw_json)`` whose partial step folds repeats
-    before the exchange.
+    null text counting as one value.  Equal texts fare alike, so lines are first
+    folded by date and digest, and no text crosses an exchange.
     """
     parsed = parse_json_events(lines, keep=["event_date"])
     tagged = parsed.select(
-        "event_date", drop_reason(parsed).alias("reason"), "video_id",
-        seconds_to_time(F.col("timestamp")).alias("event_time"))
+        "event_date", F.unhex(F.sha2(F.col("_raw"), 256)).alias("digest"), drop_reason(parsed).alias("reason"),
+        F.col("video_id").isNull().alias("no_video"), seconds_to_time(F.col("timestamp")).alias("event_time"))
+    texts = (tagged.withColumn("day", utc_date(F.col("event_time")))
+             .withColumn("no_time", F.col("event_time").isNull())
+             .groupBy("event_date", "digest", "reason", "no_video", "no_time", "day")
+             .agg(F.count(F.lit(1)).alias("n")))
     kept = F.col("reason").isNull()
-    timed = kept & F.col("event_time").isNotNull()
-    classes = (tagged.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("reason") == "malformed").alias("malformed"),
-        F.count_if(F.col("reason") == "no_user").alias("no_user"),
-        F.count_if(F.col("reason") == "bad_action").alias("bad_action"),
-        F.count_if(kept).alias("detail_rows"),
-        F.count_if(kept & F.col("video_id").isNull()).alias("null_video"),
-        F.count_if(kept & F.col("event_time").isNull()).alias("null_time"),
-        F.count_if(timed & (utc_date(F.col("event_time")) != F.col("event_date"))).alias("other_day")))
-    texts = (lines.groupBy("event_date", "raw_json").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("event_date").agg((F.sum("n") - F.count(F.lit(1))).alias("repeated_lines")))
-    return classes.join(texts, "event_date", "left").select(*QUALITY_COLUMNS)
+
+    def rows(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return texts.groupBy("event_date").agg(
+        F.sum("n").alias("raw_rows"),
+        rows(F.col("reason") == "malformed").alias("malformed"),
+        rows(F.col("reason") == "no_user").alias("no_user"),
+        rows(F.col("reason") == "bad_action").alias("bad_action"),
+        rows(kept).alias("detail_rows"),
+        rows(kept & F.col("no_video")).alias("null_video"),
+        rows(kept & F.col("no_time")).alias("null_time"),
+        rows(kept & (F.col("day") != F.col("event_date"))).alias("other_day"),
+        (F.sum("n") - F.count(F.lit(1))).alias("repeated_lines")).select(*QUALITY_COLUMNS)
+
+
+def failed_checks(report: DataFrame, max_rejected_percent: int = 10, max_repeated_percent: int = 10) -> DataFrame:
+    """Run dates of a quality report that fail a check: a row per date and check."""
+    rejected = F.col("malformed") + F.col("no_user") + F.col("bad_action")
+    checks = F.array_compact(F.array(
+        F.when(rejected * 100 > F.col("raw_rows") * int(max_rejected_percent), F.lit("rejected_lines")),
+        F.when(F.col("repeated_lines") * 100 > F.col("raw_rows") * int(max_repeated_percent),
+               F.lit("repeated_lines"))))
+    return report.select("event_date", F.explode(checks).alias("failed_check"))
+
+
+def export_checked(lines: DataFrame, wh: Warehouse, held: str, max_rejected_percent: int = 10,
+                   max_repeated_percent: int = 10) -> DataFrame:
+    """Write the per-video summary of the run dates that pass the checks; returns it.
+
+    The dates held back go to a new table at ``held``, each with the checks it
+    fails.  What ``wh`` holds of them from an earlier export is cleared.
+    """
+    report = quality_report(lines).checkpoint(eager=True)
+    failed = failed_checks(report, max_rejected_percent, max_repeated_percent)
+    failed.write.parquet(held)
+    dates = [r[0] for r in report.select("event_date").collect()]
+    stopped = [r[0] for r in failed.select("event_date").distinct().collect()]
+    passing = lines.where(~F.col("event_date").isin(stopped))
+    wh.overwrite_dates("summary", summary_rows(clean_lines(passing)), dates)
+    return wh.read_dates("summary", dates).select(*SUMMARY_OUT)
+
+
+def daily_checked_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-video summary of the landed run dates with few rejected and few repeated lines."""
+    return export_checked(_ods(spark, tables), _new_warehouse(spark), new_run_dir(spark, "held-dates"))
 
 
 def daily_quality_check(spark: SparkSession, tables: str) -> DataFrame:

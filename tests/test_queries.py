@@ -29,6 +29,7 @@ QUERIES = {
     "user_retention": audience.user_retention,
     "user_sessions": audience.user_sessions,
     "daily_quality_check": reports.daily_quality_check,
+    "daily_checked_export": reports.daily_checked_export,
     "message_quarantine": reports.message_quarantine,
     "topic_day_extract": reports.topic_day_extract,
     "daily_warehouse_run": daily.daily_warehouse_run,
