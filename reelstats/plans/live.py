@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.functions.events import parse_json_events
+from reelstats.functions.events import parse_json_events, utc_date
 from reelstats.functions.events import window_end as window_end_of
 from reelstats.operators.cleaning import live_reject_reason, parse_live
-from reelstats.operators.lateness import judge_clicks, order_key, prefix_max_event
+from reelstats.operators.lateness import join_checked, judge_clicks, order_key, prefix_max_event
 from reelstats.operators.ranking import top_n
 from reelstats.session import new_run_dir
 from reelstats.sources.serving import replace_rows
@@ -75,11 +75,14 @@ def replay_counts(records: DataFrame, width_seconds: int = WIDTH_SECONDS,
 
 
 def backfill_counts(records: DataFrame, width_seconds: int = WIDTH_SECONDS,
-                    require_user: bool = True, with_users: bool = True) -> DataFrame:
-    """Every click counted, every window present, closed or not."""
+                    require_user: bool = True, with_users: bool = True,
+                    windows: DataFrame | None = None) -> DataFrame:
+    """Every click counted, every window present, closed or not; only those of ``windows``, if given."""
     clicks = live_clicks(records, require_user)
     clicks = clicks.withColumn(
         "window_end", window_end_of(F.timestamp_seconds(F.col("event_sec")), width_seconds))
+    if windows is not None:
+        clicks = join_checked(clicks, windows, "window_end", "left_semi")
     return count_clicks(clicks, with_users)
 
 
@@ -152,6 +155,72 @@ def refill_top_n(records: DataFrame, serving: str, n: int = TOP) -> DataFrame:
     return replace_rows(serving, rows, ["window_end"])
 
 
+def missed_windows(missed: DataFrame, require_user: bool = True, width_seconds: int = WIDTH_SECONDS) -> DataFrame:
+    """Ends of the windows in which a click of the ``missed`` records falls."""
+    return live_clicks(missed, require_user).select(
+        window_end_of(F.timestamp_seconds(F.col("event_sec")), width_seconds).alias("window_end")).distinct()
+
+
+def repair_serving(records: DataFrame, missed: DataFrame, pv_uv: str, rankings: str, n: int = TOP) -> tuple[
+        DataFrame, DataFrame]:
+    """Put both serving tables right after the live jobs missed some records.
+
+    ``records`` is the whole topic, ``missed`` the part that the jobs never read;
+    ``pv_uv`` and ``rankings`` are the paths of the tables.  Windows in which a
+    missed click falls are counted again from the whole topic and replace all
+    their rows; other windows keep theirs.  Returns both tables.
+    """
+    touched = missed_windows(missed)
+    counts = backfill_counts(records, windows=touched).select("window_end", "video_id", "pv", "uv")
+    touched = missed_windows(missed, require_user=False)
+    ranks = rank_windows(backfill_counts(records, require_user=False, with_users=False, windows=touched), n)
+    return replace_rows(pv_uv, counts, ["window_end"]), replace_rows(rankings, ranks, ["window_end"])
+
+
+FATES = ("rejected", "other_actions", "late_clicks", "counted_clicks", "open_clicks")
+
+
+def record_fates(records: DataFrame, width_seconds: int = WIDTH_SECONDS,
+                 delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """What the live PV/UV job makes of each topic record, one row per record.
+
+    ``fate`` is one of ``FATES``.  Rejected records carry their ``reason`` and
+    ``raw_json``, clicks the end of their window.
+    """
+    parsed = parse_json_events(records, coerce=True, keep=[*RECORD_KEY, "msg_time"])
+    reason = live_reject_reason(parsed)
+    tagged = once_per_record(parsed.select(
+        *RECORD_KEY, "msg_time", "user_id", "video_id", "action", F.col("timestamp").alias("event_sec"),
+        reason.alias("reason"), F.when(reason.isNotNull(), F.col("_raw")).alias("raw_json"))).checkpoint(eager=True)
+    is_click = F.col("reason").isNull() & (F.col("action") == F.lit("click"))
+    clicks = tagged.where(is_click)
+    judged = judge_clicks(clicks.withColumn("ord", order_key(clicks)), width_seconds, delay_seconds)
+    fate = (F.when(F.col("late"), "late_clicks").when(F.col("closed"), "counted_clicks").otherwise("open_clicks"))
+    rest = tagged.where(~F.coalesce(is_click, F.lit(False))).withColumn(
+        "fate", F.when(F.col("reason").isNotNull(), "rejected").otherwise("other_actions"))
+    return judged.withColumn("fate", fate).select(*rest.columns, "window_end").unionByName(
+        rest, allowMissingColumns=True)
+
+
+def account_records(records: DataFrame, fates: str, serving: str) -> DataFrame:
+    """Per UTC date of message time: deliveries, distinct records, and records by fate.
+
+    Every record is written to a new table at ``fates`` with a folder for each
+    fate, so rejected records and late clicks can be read on their own; the closed
+    windows go to a new serving table at ``serving``.
+    """
+    spark = records.sparkSession
+    rows = record_fates(records)
+    rows.write.partitionBy("fate").parquet(fates)
+    rows = spark.read.schema(rows.schema).parquet(fates)
+    count_clicks(rows.where(F.col("fate") == "counted_clicks")).write.parquet(serving)
+    deliveries = records.groupBy(utc_date(F.col("msg_time")).alias("msg_date")).agg(
+        F.count(F.lit(1)).alias("deliveries"))
+    by_fate = rows.groupBy(utc_date(F.col("msg_time")).alias("msg_date")).agg(
+        F.count(F.lit(1)).alias("records"), *[F.count_if(F.col("fate") == name).alias(name) for name in FATES])
+    return deliveries.join(by_fate, "msg_date")
+
+
 def _side_table(rows: DataFrame, name: str) -> DataFrame:
     """Write the rows to a side table of their own and return it."""
     path = new_run_dir(rows.sparkSession, name)
@@ -232,3 +301,9 @@ def stream_batch_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     live = count_clicks(closed.where(~F.col("late")))
     batch = count_clicks(closed)
     return reconcile(live, batch)
+
+
+def live_record_accounting(spark: SparkSession, tables: str) -> DataFrame:
+    """Per date: topic records rejected, not clicks, late, counted, or in a window still open."""
+    run = new_run_dir(spark, "record-accounting")
+    return account_records(_topic(spark, tables), f"{run}/fates", f"{run}/serving")

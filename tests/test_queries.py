@@ -41,6 +41,7 @@ QUERIES = {
     "live_backfill_pv_uv": live.live_backfill_pv_uv,
     "live_backfill_top_n": live.live_backfill_top_n,
     "late_click_audit": live.late_click_audit,
+    "live_record_accounting": live.live_record_accounting,
     "stream_batch_reconcile": live.stream_batch_reconcile,
     "live_pv_uv": live_stream.live_pv_uv,
     "live_top_n": live_stream.live_top_n,

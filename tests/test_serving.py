@@ -2,7 +2,7 @@
 
 from test_lateness import BASE, topic_frame, topic_rows
 
-from reelstats.plans.live import refill_pv_uv, refill_top_n
+from reelstats.plans.live import refill_pv_uv, refill_top_n, repair_serving
 from reelstats.sources.serving import replace_rows
 
 
@@ -34,3 +34,16 @@ def test_a_shorter_ranking_leaves_no_old_ranks(spark, tmp_path):
         got = _rows(refill_top_n(topic, path, n=2).select("window_end", "rank", "video_id", "pv"))
         assert got == [(10, 1, "a", 4), (10, 2, "b", 2), (20, 1, "a", 1), (20, 2, "b", 1), (50, 1, "z", 1),
                        (86410, 1, "a", 7)]
+
+
+def test_repair_recounts_only_the_windows_of_missed_clicks(spark, tmp_path):
+    pv, top, topic = str(tmp_path / "pv"), str(tmp_path / "top"), topic_frame(spark, topic_rows())
+    replace_rows(pv, _stale(spark, [(10, "a", 99, 99), (50, "gone", 1, 1)], "video_id string, pv long, uv long"),
+                 ["window_end"])
+    replace_rows(top, _stale(spark, [(10, 1, "a", 99), (50, 1, "gone", 9), (50, 2, "old", 8)],
+                             "rank int, video_id string, pv long"), ["window_end"])
+    missed = topic.where("raw_json LIKE '%\"z\"%'")
+    for _ in range(2):  # repairing again changes nothing
+        counts, ranks = repair_serving(topic, missed, pv, top)
+        assert _rows(counts.select("window_end", "video_id", "pv", "uv")) == [(10, "a", 99, 99), (50, "z", 1, 1)]
+        assert _rows(ranks.select("window_end", "rank", "video_id", "pv")) == [(10, 1, "a", 99), (50, 1, "z", 1)]
