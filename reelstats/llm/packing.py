@@ -15,6 +15,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,17 +130,15 @@ def pack(docs: DataFrame, path: str | None = None, size: int = 2048, keep_ids: b
     plan = docs.sparkSession.sparkContext.broadcast(packing_plan(counts, size))
     numbered = running_total(pieces, "length", "_one", ["doc_id", "piece", "start"], "_number")
 
-    def make():
+    # Only the two numbers go through Python; the ids stay where they are.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
         rows = plan.value
-        starts = rows[:, 0] << 44 | rows[:, 1]
-
-        def step(batch):
-            length, number = (batch[k].to_numpy(zero_copy_only=False) for k in ("length", "_number"))
-            at = np.searchsorted(starts, length << 44 | number, side="right") - 1
-            _, first, each, sequence, offset = rows[at].T
-            later, place = np.divmod(number - first, each)
-            return batch | {"sequence_id": sequence + later, "offset": offset + place * length}
-        return step
-
-    schema = pieces.drop("_one").schema.add("sequence_id", "long").add("offset", "long")
-    return map_rows(numbered.drop("_one"), make, schema)
+        length, number = length.to_numpy(), number.to_numpy()
+        at = np.searchsorted(rows[:, 0] << 44 | rows[:, 1], length << 44 | number, side="right") - 1
+        _, first, each, sequence, offset = rows[at].T
+        later, turn = np.divmod(number - first, each)
+        return pd.DataFrame({"sequence_id": sequence + later, "offset": offset + turn * length})
+
+    return numbered.withColumn("_place", place("length", "_number")).select(
+        *pieces.drop("_one").columns, "_place.sequence_id", "_place.offset")
