@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from reelstats.session import shared_dir
 
+#: Rows that a Python worker turns into results together; bounds the copies it holds.
+ROWS = 2048
 #: Hash ranges that a running total splits each group into.
 RANGES = 4096
 
@@ -40,7 +42,7 @@ def map_rows(frame: DataFrame, make: Callable[[], Callable], schema: str | Struc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             out = step({name: batch.column(i) for i, name in enumerate(batch.schema.names)})
             yield pa.RecordBatch.from_arrays(
                 [x.cast(f.type) if isinstance(x, pa.Array) else pa.array(x, f.type)
