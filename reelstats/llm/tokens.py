@@ -55,8 +55,10 @@ class WordSplitter:
         self.special = [t["content"] for t in self.config["added_tokens"]]
         self.special_at = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.pattern = self._pattern()
-        # Without U+0130, whose lower case leaves the range.
-        self.is_plain = re.compile("[!-~¡-įı-ǿ]+").fullmatch
+        # Without capitals like U+018F, whose lower case leaves the range.
+        plain = "".join(re.escape(c) for c in map(chr, (*range(0x21, 0x7F), *range(0xA1, 0x200)))
+                        if max(c.lower()) < "\u0200")
+        self.is_plain = re.compile(f"[{plain}]+").fullmatch
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.bytes_as_text = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0xA1, 0x200)}
 

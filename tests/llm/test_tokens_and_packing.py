@@ -26,6 +26,14 @@ def test_odd_texts_as_the_library_has_them(library):
     assert [np.frombuffer(WordIds(tokenizer_file())(t.encode()), "<u4").tolist() for t in ODD] == want
 
 
+def test_every_latin_letter_as_the_library_has_it(library):
+    texts = [form.format(chr(c)) for c in range(0x21, 0x250) for form in ("{}", "a{}b", "{0}{0} x{0}")]
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    count, ids = WordCounts(tokenizer_file()), WordIds(tokenizer_file())
+    assert count([t.encode() for t in texts]) == list(map(len, want))
+    assert [np.frombuffer(ids(t.encode()), "<u4").tolist() for t in texts] == want
+
+
 def test_counts_of_documents(odd_docs, no_docs, library):
     got = sorted(map(tuple, token_counts(odd_docs, limit=100).collect()))
     rows = [(r["doc_id"], r["text"] or "") for r in odd_docs.collect()]
