@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.common import map_rows, utf8
 
-#: Documents of each label to learn from, and the longest of them in bytes.
-SAMPLE_DOCS, SAMPLE_BYTES = 3_000, 65_536
+#: Documents of each label to learn from.
+SAMPLE_DOCS = 3_000
 #: Bytes of a dictionary, and of each text that may go into one.
 DICTIONARY, EXCERPT = 112_640, 8_192
 BLOCK = 1_024
@@ -47,9 +47,18 @@ def _ready(raw: bytes) -> zstandard.ZstdCompressionDict:
     return made
 
 
+def excerpt(text: bytes) -> bytes:
+    """The text; of one longer than ``EXCERPT``, blocks spread evenly from its begin to its end."""
+    if len(text) <= EXCERPT:
+        return text
+    count = EXCERPT // BLOCK
+    starts = [(len(text) - BLOCK) * i // (count - 1) for i in range(count)]
+    return b"".join(text[at:at + BLOCK] for at in starts)
+
+
 def dictionary(texts: list[bytes]) -> bytes:
     """A zstandard dictionary of the texts; of the texts themselves if they are too few to train on."""
-    texts = [t[:EXCERPT] for t in texts if t]
+    texts = [t for t in texts if t]
     try:
         return zstandard.train_dictionary(DICTIONARY, texts, k=200, d=8, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
@@ -81,28 +90,49 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from ``labels`` with ``doc_id, quality`` and their texts in ``docs``.
 
     Of each label the ``SAMPLE_DOCS`` documents with the lowest id hashes are
-    read; two thirds build its dictionary and one third fits the curve, in
-    which the labels weigh as often as they occur.  With one label or none,
-    the model gives all texts the share of good labels, or one half.
+    read, however long they are; two thirds build its dictionary and one third
+    fits the curve, in which the labels weigh as often as they occur.  Excerpts
+    for the dictionaries and the features of whole texts come to the driver,
+    whole texts do not.  With one label or none, the model gives all texts the
+    share of good labels, or one half.
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     counts = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
     order = F.xxhash64("doc_id", F.lit("quality"))
     ids = [labels.where(F.col("quality") == q).orderBy(order, "doc_id").limit(SAMPLE_DOCS) for q in (0, 1)]
     chosen = F.broadcast(ids[0].unionByName(ids[1]))
-    rows = (docs.select("doc_id", utf8("text").alias("body")).where(F.length("body") <= SAMPLE_BYTES)
-            .join(chosen, "doc_id").orderBy(order, "doc_id").select("quality", "body").collect())
-    texts = {q: [bytes(r["body"]) for r in rows if r["quality"] == q] for q in (0, 1)}
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    bodies = docs.select("doc_id", utf8("text").alias("body"))
+
+    def make_excerpts():
+        return lambda batch: batch | {"body": [excerpt(t) for t in batch["body"].to_pylist()]}
+
+    rows = (map_rows(bodies.join(chosen, "doc_id"), make_excerpts, f"doc_id {kind}, quality int, body binary")
+            .orderBy(order, "doc_id", "body").collect())
+    texts: dict[int, dict[object, list[bytes]]] = {0: {}, 1: {}}
+    for doc, label, body in rows:
+        texts[label].setdefault(doc, []).append(bytes(body))
     if not (texts[0] and texts[1]):
         good = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
         return QualityModel(b"", b"", np.array([np.log(good / (1 - good)), 0, 0]))
     begun = {q: max(1, len(t) * 2 // 3) for q, t in texts.items()}
-    model = QualityModel(dictionary(texts[1][:begun[1]]), dictionary(texts[0][:begun[0]]), np.zeros(3))
-    packers = model.packers()
-    rest = [(features(t, packers), q, counts[q] / max(1, len(texts[q]) - begun[q]))
-            for q in (0, 1) for t in texts[q][begun[q]:] or texts[q]]
-    x, y, weight = (np.array(v, float) for v in zip(*rest))
-    model.weights = fitted(x, y, weight * len(rest) / weight.sum())
+    bad, good = (dictionary([x for same in list(texts[q].values())[:begun[q]] for x in same]) for q in (0, 1))
+    model = QualityModel(good, bad, np.zeros(3))
+
+    def make_features():
+        packers = model.packers()
+
+        def step(batch):
+            found = [features(t, packers) for t in batch["body"].to_pylist()]
+            return {"quality": batch["quality"], "x": found}
+        return step
+
+    rest = [(doc, q) for q in (0, 1) for doc in list(texts[q])[begun[q]:] or texts[q]]
+    fitting = F.broadcast(docs.sparkSession.createDataFrame(rest, f"doc_id {kind}, quality int"))
+    found = sorted(map(tuple, map_rows(bodies.join(fitting, "doc_id"), make_features, "quality int, x array<double>").collect()))
+    y, x = (np.array(v, float) for v in zip(*found))
+    weight = np.where(y == 1, counts[1] / max(1, (y == 1).sum()), counts[0] / max(1, (y == 0).sum()))
+    model.weights = fitted(x, y, weight * len(y) / weight.sum())
     return model
 
 

@@ -70,3 +70,18 @@ def test_quality_on_held_out_texts(spark, odd_docs, no_docs):
     unlabelled = learn_quality(odd_docs, labels.limit(0))
     assert {r["score"] for r in score_quality(odd_docs, unlabelled, F.lit(False)).collect()} == {0.5}
     assert score_quality(no_docs, unlabelled, F.lit(False)).count() == 0
+
+
+def test_quality_of_long_texts_with_like_beginnings(spark):
+    rng = random.Random(4)
+    front = text_of(rng, "bb", 2000)[:9000]
+    docs = []
+    for i in range(90):
+        body = " ".join([text_of(rng, "aa", 200)] * 80)
+        docs.append((i, front + (body if i % 3 else body.upper().replace(" ", "!! "))))
+    assert min(len(t) for _, t in docs) > 1 << 16
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i, _ in docs], "doc_id long, quality int")
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    held = F.col("doc_id") % 5 == 0
+    got = score_quality(docs, learn_quality(docs, labels.where(~held)), held).where("held_out").collect()
+    assert [r["doc_id"] for r in got if r["predicted"] != (r["doc_id"] % 3 > 0)] == []
