@@ -3,9 +3,10 @@
 Strings of the known shapes (assigned passwords and tokens, access keys, long
 hex numbers) are found by pattern.  For the rest, two Markov models of
 characters, one of random strings and one of ordinary identifiers, say how
-much likelier a string is as the one than as the other.  Both are trained on
-labelled samples: keys found by their shape, and words of the same corpus that
-no pattern touches.
+much likelier a string is as the one than as the other.  The first is trained
+on drawn strings, the second on names made of common words and on words of the
+same corpus that no pattern touches.  Drawn strings that the models have not
+seen set the ratio from which a string counts as random.
 """
 
 from __future__ import annotations
@@ -37,8 +38,37 @@ ALPHABETS = ("0123456789abcdef", string.ascii_uppercase + string.digits, string.
              string.ascii_letters + string.digits + "+/")
 #: Strings of each label that the models learn from, and documents that words are taken from.
 SAMPLES, SAMPLE_DOCS = 20_000, 2_000
-#: Mean log-likelihood ratio for each character from which a string counts as random.
-THRESHOLD = 1.25
+#: Share of each alphabet's shortest random strings that must be found; of longer ones more are.
+RECALL = 0.99
+#: Words that names in code, addresses and files are made of.
+NAME_WORDS = """
+    access account action active address admin album amount answer api app archive article asset audio author average
+    backup balance bank base batch blog board body book border bottom box branch browser buffer build button cache
+    calendar call camera cancel card cart case category center change channel chapter chart check child city class
+    client close cloud code collection color column comment common community company compare config connection contact
+    content context control copy cost count country course cover create credit current customer daily data database
+    date day debug default delete delivery department description design detail device dialog digital directory
+    discount display document domain download draft driver edit editor education element email employee enable end
+    energy engine english entry error event example exchange export factory family feature field file filter final
+    finance find first folder font footer form format forum frame friend front full function gallery game garden get
+    global grade graph green group guide handle hash head health height help hidden history home hotel house html icon
+    image import index info input insert install international invoice item january job journal json june key kitchen
+    label language large last layer layout left length level library license light limit line link list load local
+    location log login logo machine mail main manager map market master match maximum media member memory menu message
+    method minimum mobile mode model module month movie music name national network new news next node note number
+    object october offer office old online open option order original output overview owner package page parent part
+    party password path payment people phone photo picture place plan platform player plugin point policy popular port
+    position post power preview previous price print private process product profile program project property public
+    publish quality quantity query question queue quick random range rate read record red region register release
+    remote remove report request research reset resource response result return review right role room root row rule
+    sale sample save scale school science screen script search season second section security select send september
+    series server service session set shape share shipping shop show side sign simple site size small social software
+    song sort sound source space special sport staff standard start state station status stock storage store story
+    stream street string student study style subject submit summary summer support switch system table tag target task
+    team template test text theme thread thumb ticket time title today tool top topic total track traffic training
+    transaction travel tree trip type undo union unit university update upload url user valid value vendor version
+    video view visit volume wait water weather web week weight white width window winter wood word work world write
+    year yellow young zone""".split()
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
@@ -69,6 +99,9 @@ class MarkovPair:
             pairs = np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128) + 0.5
             tables.append(np.log(pairs / pairs.sum(axis=1, keepdims=True)))
         self.ratio = tables[0] - tables[1]
+        unseen = random_strings(SAMPLES // 4, seed=13, longest=16)
+        self.threshold = min(float(np.quantile([*map(self.score, unseen[i::len(ALPHABETS)])], 1 - RECALL))
+                             for i in range(len(ALPHABETS)))
 
     @staticmethod
     def codes(text: str) -> np.ndarray:
@@ -80,11 +113,31 @@ class MarkovPair:
         return float(self.ratio[codes[:-1], codes[1:]].mean())
 
 
-def random_strings(count: int, seed: int = 11) -> list[str]:
-    """Strings of 16 to 64 characters, drawn evenly from the alphabets of keys."""
+def random_strings(count: int, seed: int = 11, longest: int = 64) -> list[str]:
+    """Strings of 16 to ``longest`` characters, drawn evenly from the alphabets of keys."""
     draw = np.random.default_rng(seed)
     tables = [np.array(list(a)) for a in ALPHABETS]
-    return ["".join(draw.choice(tables[i % len(tables)], draw.integers(16, 65))) for i in range(count)]
+    return ["".join(draw.choice(tables[i % len(tables)], draw.integers(16, longest + 1))) for i in range(count)]
+
+
+def ordinary_names(count: int, seed: int = 12) -> list[str]:
+    """Names of two to five common words, most with a number, as code, addresses and files have them."""
+    draw = np.random.default_rng(seed)
+    words, names = np.array(NAME_WORDS), []
+    for i in range(count):
+        parts = draw.choice(words, draw.integers(2, 6)).tolist()
+        if i % 4:
+            number = str(draw.integers(1900, 2100) if i % 2 else draw.integers(10 ** draw.integers(1, 7)))
+            parts.insert(draw.integers(1, len(parts) + 1), number)
+        style = draw.integers(6)
+        if style == 0:
+            parts = [parts[0], *map(str.capitalize, parts[1:])]
+        elif style == 1:
+            parts = [*map(str.capitalize, parts)]
+        elif style == 2:
+            parts = [*map(str.upper, parts)]
+        names.append(("", "", "_", "_", "-", "/")[style].join(parts))
+    return names
 
 
 def ordinary_words(docs: DataFrame, count: int) -> list[str]:
@@ -104,7 +157,7 @@ def ordinary_words(docs: DataFrame, count: int) -> list[str]:
 
 
 def train(docs: DataFrame) -> MarkovPair:
-    return MarkovPair(random_strings(SAMPLES // 4), ordinary_words(docs, SAMPLES))
+    return MarkovPair(random_strings(SAMPLES // 4), ordinary_names(SAMPLES // 4) + ordinary_words(docs, SAMPLES))
 
 
 def all_spans(text: str, models: MarkovPair) -> tuple[list[Span], list[Span]]:
@@ -112,7 +165,7 @@ def all_spans(text: str, models: MarkovPair) -> tuple[list[Span], list[Span]]:
     known = known_spans(text)
     more = [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
             if HAS_BOTH.match(m[0]) and not any(start < m.end() and m.start() < end for start, _, end in known)
-            and models.score(m[0]) >= THRESHOLD]
+            and models.score(m[0]) >= models.threshold]
     return known, sorted(known + more) if more else known
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.language import in_known_language, predict_languages
 from reelstats.llm.quality import learn_quality, score_quality
-from reelstats.llm.secret_scan import MarkovPair, find_secrets, known_spans, random_strings, redacted, train, without_secrets
+from reelstats.llm.secret_scan import (ALPHABETS, HAS_BOTH, MarkovPair, find_secrets, known_spans, random_strings,
+                                       redacted, train, without_secrets)
 
 SYLLABLES = {"aa": "ka lo mi tu re sa no".split(), "bb": "sch wer ung ein mit ter zu".split()}
 
@@ -30,6 +31,22 @@ def test_models_tell_random_strings_from_names():
     assert min(map(models.score, ["Xk9vQ2mZp0LwTr7B", "b7db7aa4a5fcc78305"])) > 0 > models.score("customer_address_line_2")
 
 
+def test_random_keys_of_each_alphabet_are_found(spark, odd_docs):
+    # Made-up keys, drawn at random, between made-up names.
+    around = "Ключ {} лежит в customer_address_line_2 или /images/2021/05/summer-holiday-12 и getUserName2FromCache"
+    rng = random.Random(21)
+    keys = [(n, "".join(rng.choices(letters, k=rng.randint(16, 23)))) for n, letters in enumerate(ALPHABETS) for _ in range(100)]
+    keys = [(n, key) for n, key in keys if HAS_BOTH.match(key)]
+    texts = spark.createDataFrame([(i, around.format(key)) for i, (_, key) in enumerate(keys)], "doc_id long, text string")
+    plain = spark.createDataFrame([(1, "Ключ лежит в другом месте"), (2, "钥匙在别处")], "doc_id long, text string")
+    for corpus in (plain, odd_docs):
+        spans = {r["doc_id"]: r["spans"] for r in find_secrets(texts, train(corpus)).collect()}
+        assert set(spans.values()) <= {"", *(f"random:5:{5 + len(key)}" for _, key in keys)}
+        for n in range(len(ALPHABETS)):
+            found = [spans[i] == f"random:5:{5 + len(key)}" for i, (of, key) in enumerate(keys) if of == n]
+            assert sum(found) >= 0.95 * len(found)
+
+
 def test_secrets_of_odd_documents(odd_docs, no_docs):
     models = train(odd_docs)
     rows = find_secrets(odd_docs, models).collect()
