@@ -134,11 +134,14 @@ def predict_languages(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts that have no language, ``lang`` being the one found.
+    """``docs`` without texts that are null or have no letter, ``lang`` being the language found.
 
-    Languages are learned from the rows of ``docs`` that name theirs.
+    Languages are learned from the rows of ``docs`` that name theirs.  If none
+    does, ``lang`` stays as it was.
     """
     row = docs.select(F.struct("*").alias("row"), "text")
-    found = identify(row, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.select(*[F.col("lang_pred").alias("lang") if f.name == "lang"
+    learned = learn_languages(docs.where(F.col("lang") != UNKNOWN))
+    # An empty profile takes every text with a letter.
+    found = identify(row, learned or {"": np.zeros(DIMENSIONS)}).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.col("lang_pred").alias("lang") if f.name == "lang" and learned
                           else F.col("row").getField(f.name).alias(f.name) for f in docs.schema])

@@ -71,6 +71,13 @@ def test_languages_on_held_out_texts(spark, odd_docs, no_docs):
     assert predict_languages(no_docs, F.lit(False)).count() == 0
 
 
+def test_documents_without_named_languages_are_kept(odd_docs):
+    for lang in (None, "und"):
+        docs = odd_docs.withColumn("lang", F.lit(lang).cast("string"))
+        want = docs.where("doc_id not in (0, 3, 6)").collect()
+        assert sorted(map(str, in_known_language(docs).collect())) == sorted(map(str, want))
+
+
 def test_quality_on_held_out_texts(spark, odd_docs, no_docs):
     rng = random.Random(9)
     docs, labels = [], []
