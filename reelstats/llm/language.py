@@ -9,7 +9,9 @@ with the text's own.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,11 @@ UNKNOWN = "und"
 EDGE = np.zeros(1, np.uint8)
 
 
+@cache
 def _alphabet() -> np.ndarray:
-    """Symbol of each code point of the basic plane, in lower case; 0 if it is no letter."""
-    own = np.zeros(0x10000, np.uint8)
-    for point in range(0x10000):
+    """Symbol of each code point, in lower case; 0 if it is no letter."""
+    own = np.zeros(sys.maxunicode + 1, np.uint8)
+    for point in range(len(own)):
         char = chr(point)
         if char.isalpha():
             low = ord(char.lower()[0])
@@ -50,7 +53,7 @@ class Profiles:
     def runs(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The distinct runs of a text that hold a letter, and how often each occurs."""
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        symbols = self.alphabet[np.minimum(points, 0xFFFF)]
+        symbols = self.alphabet[points]
         last = np.append(np.uint8(0), symbols[:-1])
         symbols = np.concatenate([EDGE, symbols[(symbols > 0) | (last > 0)], EDGE]).astype(np.uint16)
         runs = (symbols[:-2] * LETTERS + symbols[1:-1]) * LETTERS + symbols[2:]

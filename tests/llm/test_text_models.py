@@ -71,6 +71,15 @@ def test_languages_on_held_out_texts(spark, odd_docs, no_docs):
     assert predict_languages(no_docs, F.lit(False)).count() == 0
 
 
+def test_letters_beyond_the_basic_plane_have_a_language(spark):
+    # Made-up words in Adlam and in rarer Chinese characters.
+    texts = {"ff": "".join(map(chr, range(0x1E922, 0x1E930))), "zh": "".join(map(chr, range(0x20000, 0x2000D, 3)))}
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate([*texts.items()] * 2)],
+                                 "doc_id long, text string, lang string")
+    got = predict_languages(docs, F.col("doc_id") > 1).collect()
+    assert {(r["doc_id"], r["lang_pred"], r["score"] > 0.9) for r in got} == {(i, ("ff", "zh")[i % 2], True) for i in range(4)}
+
+
 def test_documents_without_named_languages_are_kept(odd_docs):
     for lang in (None, "und"):
         docs = odd_docs.withColumn("lang", F.lit(lang).cast("string"))
