@@ -46,6 +46,14 @@ def test_odd_documents(odd_docs, no_docs):
     assert {r["doc_id"] for r in kept.collect()} == {g for _, g in want.values()}
 
 
+def test_one_row_of_each_group_is_kept(spark, odd_docs):
+    assert without_near_duplicates(odd_docs).count() == near_duplicates(odd_docs).select("component_id").distinct().count()
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in ("stone", "river", "bread"))
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (5, three), (5, one), (6, three)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, one), (5, three), (None, two)]
+
+
 def test_long_text_in_parts():
     text = " ".join(str(i * i) for i in range(70_000))
     assert simhash(text.encode()) == by_definition(text)
