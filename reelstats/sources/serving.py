@@ -30,6 +30,6 @@ def replace_rows(path: str, rows: DataFrame, keys: list[str], covered: DataFrame
     stay = old.join(gone.select("day").distinct(), "day", "left_semi").join(gone.select(*keys), keys, "left_anti")
     # Read in full before its folders are replaced.
     merged = stay.select(*rows.columns).unionByName(rows).checkpoint(eager=True)
-    (merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     return spark.read.schema(rows.schema).parquet(path).drop("day")

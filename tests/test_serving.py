@@ -47,3 +47,16 @@ def test_repair_recounts_only_the_windows_of_missed_clicks(spark, tmp_path):
         counts, ranks = repair_serving(topic, missed, pv, top)
         assert _rows(counts.select("window_end", "video_id", "pv", "uv")) == [(10, "a", 99, 99), (50, "z", 1, 1)]
         assert _rows(ranks.select("window_end", "rank", "video_id", "pv")) == [(10, 1, "a", 99), (50, 1, "z", 1)]
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("timestamp'2024-05-01 10:00:00' as window_end", "id as video_id", "id as pv")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        table = replace_rows(str(tmp_path / "busy"), rows, ["window_end", "video_id"])
+    finally:
+        spark.conf.set(size, before)
+    assert table.count() == 40_000
+    assert len(table.inputFiles()) > 1
