@@ -48,35 +48,49 @@ def token_pieces(docs: DataFrame, path: str, size: int, end: int = 0, keep_ids:
 
 
 class Shelf:
-    """The pieces still to place, by length, indexed by what one, two or three of them add up to."""
+    """The pieces still to place, by length, with an index of what two and three of them add up to.
+
+    For each sum, the index holds the next longest piece to try.  Pieces only ever
+    leave the shelf, so a combination that fails once fails for good and is
+    passed over from then on.
+    """
 
     def __init__(self, counts: dict[int, int], size: int):
-        self.left = np.zeros(size + 1, np.int64)
-        for length, n in counts.items():
-            self.left[length] = n
+        self.left = [counts.get(length, 0) for length in range(size + 1)]
+        self.pairs = [total - 1 for total in range(size + 1)]
+        self.triples = [total - 2 for total in range(size + 1)]
 
     def exactly(self, gap: int) -> list[int]:
         """One, two or three lengths on the shelf that fill the gap, longest first, or none."""
-        left = self.left
-        if left[gap]:
+        if self.left[gap]:
             return [gap]
         if pair := self.pair(gap):
             return pair
-        lengths = np.flatnonzero(left[:gap])
-        for long in lengths[lengths * 3 >= gap][::-1].tolist():
-            left[long] -= 1
-            pair = self.pair(gap - long)
-            left[long] += 1
-            if pair:
+        long = self.triples[gap]
+        while long * 3 >= gap:
+            if self.left[long] and (pair := self.pair(gap - long, beside=long)):
+                self.triples[gap] = long
                 return [long, *pair]
+            long -= 1
+        self.triples[gap] = long
+        return []
+
+    def pair(self, total: int, beside: int = 0) -> list[int]:
+        """Two lengths that add up to ``total``, with a piece of length ``beside`` already taken."""
+        at = self.pairs[total]
+        while at * 2 >= total and not self.both(at, total - at):
+            at -= 1
+        self.pairs[total] = at
+        while at * 2 >= total:
+            if self.both(at, total - at) and left[at] > (at == beside) + (at * 2 == total) * (at == beside) \
+                    and left[total - at] > (total - at == beside) + (at * 2 == total):
+                return [at, total - at]
+            at -= 1
         return []
 
-    def pair(self, gap: int) -> list[int]:
-        long = np.arange(gap - 1, (gap - 1) // 2, -1)
-        other = self.left[gap - long]
-        fits = (self.left[long] > 0) & (other > (long * 2 == gap))
-        at = int(fits.argmax()) if len(fits) else 0
-        return [int(long[at]), gap - int(long[at])] if len(fits) and fits[at] else []
+    def both(self, one: int, other: int, beside: int = 0) -> bool:
+        taken = (one, other, beside)
+        return self.left[one] >= taken.count(one) and self.left[other] >= taken.count(other)
 
 
 def packing_plan(counts: dict[int, int], size: int) -> np.ndarray:
@@ -95,16 +109,16 @@ def packing_plan(counts: dict[int, int], size: int) -> np.ndarray:
             while gap:
                 more = shelf.exactly(gap)
                 if not more:
-                    fitting = np.flatnonzero(left[:gap + 1])
-                    if not len(fitting):
+                    fitting = next((length for length in range(gap, 0, -1) if left[length]), None)
+                    if fitting is None:
                         break
-                    more = [int(fitting[-1])]
+                    more = [fitting]
                 for length in more:
                     left[length] -= 1
                 pattern += more
                 gap -= sum(more)
             each = Counter(pattern)
-            times = 1 + min(int(left[length]) // n for length, n in each.items())
+            times = 1 + min(left[length] // n for length, n in each.items())
             offset = 0
             for length, n in each.items():
                 left[length] -= n * (times - 1)

@@ -11,6 +11,7 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Callable, Hashable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from reelstats.llm.common import map_rows, utf8
 WORD_BPE = "word_bpe_49k.json"
 #: Entries that each cache of a Python worker may hold before it starts anew.
 CACHE = 700_000
+#: Words whose token ids a Python worker keeps, beside up to as many that it met before them.
+RECENT = 200000
 #: Words longer than this many bytes are not cached.
 LONG = 200
 #: Bytes of text whose new words are merged together.
@@ -199,46 +202,51 @@ class WordCounts:
         return out
 
 
+class Recent(dict):
+    """Results of ``make`` by key; those not asked for lately are dropped.
+
+    Once ``most`` entries are in, they become the older half, and the half before
+    them goes.  An entry found there moves back, so frequent keys stay.
+    """
+
+    def __init__(self, make: Callable[[Hashable], bytes], most: int):
+        super().__init__()
+        self.make, self.most, self.older = make, most, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+            if len(key) > LONG:
+                return value
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordIds:
     """Token ids of texts as little-endian 32-bit bytes, word by word from the tokenizers library."""
 
     def __init__(self, path: str):
         self.split = WordSplitter(path)
-        self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words, self.pieces = Recent(self.word, RECENT), Recent(self.piece, RECENT // 4)
 
     def piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = b"".join(t.id.to_bytes(4, "little") for t in self.split.tokenizer.model.tokenize(piece))
-            if len(piece) <= LONG:
-                self.pieces[piece] = ids
-        return ids
+        return b"".join([t.id.to_bytes(4, "little") for t in self.split.tokenizer.model.tokenize(piece)])
 
     def word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if self.split.pattern is None or "<" in text or not self.split.is_plain(text):
             ids = self.split.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes()
-        return b"".join(map(self.piece, self.split(text)))
+        parts = self.split(text)
+        # A word that is one pre-token is kept as a word only.
+        return self.piece(parts[0]) if len(parts) == 1 else b"".join(map(self.pieces.__getitem__, parts))
 
     def __call__(self, text: bytes) -> bytes:
-        words = text.split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            pass
-        if len(self.words) > CACHE:
-            self.words = {}
-        if len(self.pieces) > CACHE:
-            self.pieces = {}
-        known, found = self.words, {}
-        for word in words:
-            if word not in known and word not in found:
-                found[word] = self.word(word)
-        ids = b"".join([found[w] if w in found else known[w] for w in words])
-        known.update((w, x) for w, x in found.items() if len(w) <= LONG)
-        return ids
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 #: One of each kind for each tokenizer file; a reused Python worker keeps them.
