@@ -82,8 +82,7 @@ class Shelf:
             at -= 1
         self.pairs[total] = at
         while at * 2 >= total:
-            if self.both(at, total - at) and left[at] > (at == beside) + (at * 2 == total) * (at == beside) \
-                    and left[total - at] > (total - at == beside) + (at * 2 == total):
+            if self.both(at, total - at, beside):
                 return [at, total - at]
             at -= 1
         return []
