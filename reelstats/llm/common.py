@@ -31,6 +31,29 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+#: What this Python worker keeps from task to task, and what its present task has asked for.
+_HELD: dict[tuple, object] = {}
+_ASKED: set[tuple] = set()
+
+
+def held(kind: Callable, *args):
+    """``kind(*args)``, made once in a worker and kept as long as its tasks ask for it."""
+    key = (kind, *args)
+    _ASKED.add(key)
+    if key not in _HELD:
+        _HELD[key] = kind(*args)
+    return _HELD[key]
+
+
+def _begun(make: Callable[[], Callable]) -> Callable:
+    """``make()``, after which the worker keeps only what that has asked for; workers outlive their jobs."""
+    _ASKED.clear()
+    step = make()
+    for key in _HELD.keys() - _ASKED:
+        del _HELD[key]
+    return step
+
+
 def map_rows(frame: DataFrame, make: Callable[[], Callable], schema: str | StructType) -> DataFrame:
     """Arrow batches through ``make()(columns) -> columns``, once made per task.
 
@@ -41,7 +64,7 @@ def map_rows(frame: DataFrame, make: Callable[[], Callable], schema: str | Struc
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = make()
+        step = _begun(make)
         for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             out = step({name: batch.column(i) for i, name in enumerate(batch.schema.names)})
             yield pa.RecordBatch.from_arrays(

@@ -19,14 +19,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import checkpointed, map_rows, running_total, utf8
-from reelstats.llm.tokens import WordIds, loaded, tokenizer_file
+from reelstats.llm.common import checkpointed, held, map_rows, running_total, utf8
+from reelstats.llm.tokens import WordIds, tokenizer_file
 
 
 def token_pieces(docs: DataFrame, path: str, size: int, end: int = 0, keep_ids: bool = False) -> DataFrame:
     """Each document's token ids and an end id, cut every ``size`` tokens."""
     def make():
-        encode = loaded(WordIds, path)
+        encode = held(WordIds, path)
         last = end.to_bytes(4, "little")
 
         def step(batch):

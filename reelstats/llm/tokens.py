@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from reelstats.llm.common import map_rows, utf8
+from reelstats.llm.common import held, map_rows, utf8
 
 #: The usual tokenizer file, below the folder that TOKENIZER_DIR names.
 WORD_BPE = "word_bpe_49k.json"
@@ -249,16 +249,6 @@ class WordIds:
         return b"".join(map(self.words.__getitem__, text.split()))
 
 
-#: One of each kind for each tokenizer file; a reused Python worker keeps them.
-_LOADED: dict[tuple[type, str], object] = {}
-
-
-def loaded(kind: type, path: str):
-    if (kind, path) not in _LOADED:
-        _LOADED[kind, path] = kind(path)
-    return _LOADED[kind, path]
-
-
 def token_counts(docs: DataFrame, path: str | None = None, limit: int = 2048) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` of every row of ``docs``.
 
@@ -269,7 +259,7 @@ def token_counts(docs: DataFrame, path: str | None = None, limit: int = 2048) ->
     path = tokenizer_file(path)
 
     def make():
-        count = loaded(WordCounts, path)
+        count = held(WordCounts, path)
 
         def step(batch):
             texts = batch["body"].to_pylist()
