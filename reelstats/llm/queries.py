@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import (fingerprints, language, mixing, nearest, packing, quality, secret_scan, simhash, tokens,
-                           warc)
+                           warc, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources at their target weights takes of every document."""
     return mixing.mix_sizes(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every vector."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
