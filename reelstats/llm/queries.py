@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import (fingerprints, language, mixing, nearest, packing, quality, secret_scan, simhash, tokens,
-                           warc, whitening)
+from reelstats.llm import (fingerprints, language, mixing, nearest, packing, quality, resemblance, secret_scan,
+                           simhash, tokens, warc, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,6 +77,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sizes(_table(spark, folder, "documents"))
 
 
+def resembling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles, and the one of each to keep."""
+    return resemblance.resembling(_table(spark, folder, "documents"))
+
+
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The first eight whitened components of every vector."""
     return whitening.whiten(_table(spark, folder, "embeddings"))
