@@ -168,7 +168,9 @@ def repair_serving(records: DataFrame, missed: DataFrame, pv_uv: str, rankings:
     ``records`` is the whole topic, ``missed`` the part that the jobs never read;
     ``pv_uv`` and ``rankings`` are the paths of the tables.  Windows in which a
     missed click falls are counted again from the whole topic and replace all
-    their rows; other windows keep theirs.  Returns both tables.
+    their rows; other windows keep theirs.  The tables are those that live jobs fill,
+    which may go on afterwards; windows still open there are theirs to write, so
+    repair those once they have closed.  Returns both tables.
     """
     touched = missed_windows(missed)
     counts = backfill_counts(records, windows=touched).select("window_end", "video_id", "pv", "uv")

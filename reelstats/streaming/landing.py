@@ -8,18 +8,18 @@ repeated attempt replaces, so restarts neither lose nor repeat records.
 
 from __future__ import annotations
 
-import re
-
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelstats.functions.events import utc_date
 from reelstats.operators.cleaning import clean, parse_events, to_detail
+from reelstats.operators.lateness import judge_clicks, order_key
 from reelstats.sources.topic import RECORD_KEY, msg_date
 from reelstats.streaming.live import topic_stream
 from reelstats.streaming.seen import SeenRecords
+from reelstats.streaming.state import MergedRuns, SavedTable
 
 RAW_SCHEMA = "topic_partition INT, msg_offset BIGINT, raw_json STRING, event_date STRING, batch_id BIGINT"
 DETAIL_SCHEMA = ("topic_partition INT, msg_offset BIGINT, user_id INT, video_id STRING, action STRING, "
@@ -74,101 +74,75 @@ def start_clean_detail(records: DataFrame, path: str, checkpoint: str,
 ACTION_COUNTS = (("click", "pv"), ("like", "like_count"), ("comment", "comment_count"),
                  ("share", "share_count"))
 USER_KEY = ["event_date", "video_id", "user_id"]
-_THROUGH = re.compile(r"/through=([0-9]+)/")
-_BATCH = re.compile(r"/batch_id=([0-9]+)/")
+COUNTS = [*[name for _, name in ACTION_COUNTS], "late_rows"]
+DAY_SECONDS = 86400
+
+
+def timed_rows(records: DataFrame) -> DataFrame:
+    """Cleaned records with an event time, under the event's own UTC day, with their place in the stream."""
+    rows = to_detail(clean(parse_events(records, keep=(*RECORD_KEY, "msg_time"))), run_date="", keep=(*RECORD_KEY, "msg_time"))
+    return rows.where("event_time is not null").select(
+        utc_date(F.col("event_time")).alias("event_date"), "video_id", "user_id", "action",
+        F.col("event_ts").alias("event_sec"), order_key(rows).alias("ord"))
 
 
 class DailySummaryStream:
-    """A per (run date, video) summary kept current by a streaming query.
+    """A per (day, video) summary kept current by a streaming query, open days included.
+
+    Without ``delay_seconds``, every record counts under its run date, as in the daily
+    warehouse.  With it, records count under the event's own UTC day, and those that
+    arrive after an event of ``delay_seconds`` or more beyond the end of that day are
+    late: they are only counted as ``late_rows``.
 
-    Each micro-batch only appends what it adds: its counts per (date, video)
-    and action, and its distinct (date, video, user) keys.  The summary sums
-    the counts and counts the distinct keys.  Work per micro-batch follows the
-    batch, not the day.  Each batch's additions are written to their own
-    ``batch_id`` folder, replaced if the batch runs again.
+    Each micro-batch adds its counts per day and video and its distinct (day, video,
+    user) keys; the summary sums the counts and counts the distinct keys.  Work per
+    micro-batch follows the batch, not the day, and additions are merged as the
+    stream goes on (:mod:`reelstats.streaming.state`).
     """
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.actions = f"{self.root}/action_counts"
-        self.users = f"{self.root}/users"
+    def __init__(self, root: str, delay_seconds: int | None = None):
+        self.root, self.delay_seconds = root.rstrip("/"), delay_seconds
+        self.counts = MergedRuns(f"{self.root}/counts", "event_date STRING, video_id STRING, "
+                                 + ", ".join(f"{name} BIGINT" for name in COUNTS))
+        self.users = MergedRuns(f"{self.root}/users", "event_date STRING, video_id STRING, user_id INT")
+        self.latest = SavedTable(f"{self.root}/latest", "max_sec BIGINT")
+
+    @staticmethod
+    def _summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("event_date", "video_id").agg(*[F.sum(name).cast("long").alias(name) for name in COUNTS])
 
     def _append(self, fresh: DataFrame, batch_id: int) -> None:
-        kept = detail_rows(fresh).select(*USER_KEY, "action").persist(StorageLevel.MEMORY_AND_DISK)
+        spark, latest = fresh.sparkSession, None
+        kept = detail_rows(fresh).select(*USER_KEY, "action") if self.delay_seconds is None else timed_rows(fresh)
+        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            counts = kept.groupBy("event_date", "video_id").agg(
-                *[F.count_if(F.col("action") == F.lit(a)).alias(c) for a, c in ACTION_COUNTS])
-            counts.write.mode("overwrite").parquet(f"{self.actions}/batch_id={int(batch_id)}")
-            kept.select(*USER_KEY).distinct().write.mode("overwrite").parquet(f"{self.users}/batch_id={int(batch_id)}")
+            if self.delay_seconds is None:
+                judged = kept.withColumn("late", F.lit(False))
+            else:
+                prior = next((r[0] for r in self.latest.before(spark, batch_id).collect()), None)
+                latest = kept.agg(F.greatest(F.max("event_sec"), F.lit(prior).cast("long"))).first()[0]
+                judged = judge_clicks(kept, DAY_SECONDS, self.delay_seconds, prior)
+            self.counts.add(judged.groupBy("event_date", "video_id").agg(
+                *[F.count_if(~F.col("late") & (F.col("action") == F.lit(a))).alias(c) for a, c in ACTION_COUNTS],
+                F.count_if("late").alias("late_rows")), batch_id)
+            self.users.add(judged.where(~F.col("late")).select(*USER_KEY).distinct(), batch_id)
         finally:
             kept.unpersist()
+        self.counts.merge(spark, batch_id, self._summed)
+        self.users.merge(spark, batch_id, DataFrame.distinct)
+        self.latest.save(spark.createDataFrame([(latest,)], self.latest.schema), batch_id)
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         return start_batches(records, self._append, SeenRecords(f"{self.root}/seen"), checkpoint, available_now)
 
-    def _read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
-
-    def _tables(self) -> list[tuple[str, str]]:
-        """The two addition tables (path, columns without ``batch_id``)."""
-        actions = "event_date STRING, video_id STRING, " + ", ".join(f"{c} BIGINT" for _, c in ACTION_COUNTS)
-        return [(self.actions, actions), (self.users, "event_date STRING, video_id STRING, user_id INT")]
-
-    def _latest_snapshot(self, spark: SparkSession, path: str, schema: str) -> int | None:
-        """Last batch of one addition table folded into a snapshot (folder names, no Spark job)."""
-        frame = self._read(spark, f"{path}_snapshots", f"{schema}, through BIGINT")
-        marks = [int(m.group(1)) for m in (_THROUGH.search(f) for f in frame.inputFiles()) if m]
-        return max(marks) if marks else None
-
-    def _folded(self, spark: SparkSession, path: str, schema: str, after: int | None,
-                upto: int | None) -> DataFrame:
-        """Snapshot ``after`` of one table (if any) plus its batches in ``(after, upto]``."""
-        rows = self._read(spark, path, f"{schema}, batch_id BIGINT")
-        if after is not None:
-            rows = rows.where(F.col("batch_id") > F.lit(after))
-        if upto is not None:
-            rows = rows.where(F.col("batch_id") <= F.lit(upto))
-        rows = rows.drop("batch_id")
-        if after is not None:
-            rows = rows.unionByName(self._read(spark, f"{path}_snapshots/through={after}", schema))
-        return rows
-
     def summary(self, spark: SparkSession) -> DataFrame:
-        """The summary now: per table, the latest snapshot plus later batches, summed."""
-        parts = [self._folded(spark, path, schema, self._latest_snapshot(spark, path, schema), None)
-                 for path, schema in self._tables()]
-        users = parts[1].distinct().groupBy("event_date", "video_id").agg(F.count(F.lit(1)).alias("uv"))
-        merged = parts[0].unionByName(users, allowMissingColumns=True)
-        columns = [c for _, c in ACTION_COUNTS] + ["uv"]
-        return merged.groupBy("event_date", "video_id").agg(
-            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in columns])
-
-    def compact(self, spark: SparkSession) -> None:
-        """Fold each table's committed batches into a new snapshot of that table.
-
-        Later reads of :meth:`summary` skip folded
-        batch folders by partition pruning, so the read stays small however
-        long the stream runs; older folders are left for retention rules.
-        """
-        for path, schema in self._tables():
-            files = self._read(spark, path, f"{schema}, batch_id BIGINT").inputFiles()
-            ids = [int(m.group(1)) for m in (_BATCH.search(f) for f in files) if m]
-            if not ids:
-                continue
-            through = max(ids)
-            latest = self._latest_snapshot(spark, path, schema)
-            if latest is not None and latest >= through:
-                continue
-            folded = self._folded(spark, path, schema, latest, through)
-            if path == self.users:
-                folded = folded.distinct()
-            else:
-                folded = folded.groupBy("event_date", "video_id").agg(
-                    *[F.sum(c).cast("long").alias(c) for _, c in ACTION_COUNTS])
-            folded.write.mode("overwrite").parquet(f"{path}_snapshots/through={through}")
+        """``event_date, video_id, pv, like_count, comment_count, share_count, late_rows, uv`` as they stand now."""
+        last = self.latest.newest(spark)
+        counts, users = [spark.createDataFrame([], runs.schema) if last is None else runs.through(spark, last)
+                         for runs in (self.counts, self.users)]
+        users = users.distinct().groupBy("event_date", "video_id").agg(F.count(F.lit(1)).alias("uv"))
+        return counts.unionByName(users, allowMissingColumns=True).groupBy("event_date", "video_id").agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in (*COUNTS, "uv")])
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -209,3 +183,13 @@ def stream_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
     _finish(summary.start(topic_stream(spark, tables), f"{run}/checkpoint", available_now=True))
     return summary.summary(spark).select("event_date", "video_id", "pv", "uv", "like_count",
                                          "comment_count", "share_count")
+
+
+def stream_daily_metrics_late(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-video summary by event day kept current by a stream, with what came too late counted apart."""
+    from reelstats.session import new_run_dir
+    run = new_run_dir(spark, "stream-daily-late")
+    summary = DailySummaryStream(f"{run}/summary", delay_seconds=5)
+    _finish(summary.start(topic_stream(spark, tables), f"{run}/checkpoint", available_now=True))
+    return summary.summary(spark).select("event_date", "video_id", "pv", "uv", "like_count", "comment_count",
+                                         "share_count", "late_rows")

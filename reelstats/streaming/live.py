@@ -8,13 +8,13 @@ Each micro-batch of topic records goes through ``foreachBatch``:
    latest click time of earlier micro-batches and the stream order inside
    the batch (:func:`reelstats.operators.lateness.judge_clicks`);
 3. what the on-time clicks add to their windows is written to the job's state
-   folder, below the day of the window;
+   folder;
 4. the additions of all windows that the new latest click time closes are
-   merged and appended to the serving table, once.
+   merged and added to the serving table, once.
 
-What a micro-batch writes follows its own size, not that of the open windows.
-Every write of micro-batch ``b`` replaces folders of ``b`` only, and reads leave
-out later ones.  When a failed batch is run again, it therefore rewrites
+What a micro-batch writes follows its own size, not that of the open windows;
+every few batches, their additions are merged without the closed windows
+(:mod:`reelstats.streaming.state`).  When a failed batch is run again, it rewrites
 exactly what the first attempt wrote, and the streaming checkpoint (offsets
 and commits) guarantees each batch is committed once: restarts neither lose
 nor repeat serving rows.
@@ -24,15 +24,14 @@ same micro-batch as the click that closes their window; judging each
 batch in stream order keeps the result independent of how the stream is
 cut into micro-batches.
 
-Days whose windows are closed are no longer read and can be expired by the
-storage's retention rules.  Per window and video the state has one row per
-distinct user and batch (exact distinct counts), one row per batch (top N), or
-a fixed-size HyperLogLog sketch (approximate distinct counts).
+Per window and video the state has one row per distinct user (exact distinct
+counts), one row (top N), or a fixed-size HyperLogLog sketch (approximate distinct
+counts), in each of a few folders.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -40,12 +39,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.functions.events import utc_date
 from reelstats.operators.lateness import judge_clicks
 from reelstats.operators.ranking import top_n
 from reelstats.plans.live import live_clicks
+from reelstats.sources.serving import replace_span
 from reelstats.sources.topic import RECORD_KEY, topic_file_stream
 from reelstats.streaming.seen import SeenRecords
+from reelstats.streaming.state import MergedRuns, SavedTable
 
 PV_UV = "pv_uv"
 TOP_N = "top_n"
@@ -59,13 +59,21 @@ _STATE_COLUMNS = {
 
 
 class ParquetServing:
-    """Serving table in Parquet; rows of micro-batch ``b`` live in ``batch_id=b``."""
+    """Serving table in Parquet.
+
+    Windows that close go to folders by their time (:mod:`reelstats.sources.serving`),
+    other rows of micro-batch ``b`` to ``batch_id=b``.
+    """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+    def write(self, rows: DataFrame, batch_id: int, closed: tuple[int | None, int] | None = None) -> None:
+        """``rows`` are those of a micro-batch; ``closed`` says after and up to which second their windows end."""
+        if closed:
+            replace_span(self.path, rows, *closed)
+        else:
+            rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         try:
@@ -93,7 +101,7 @@ class JdbcServing:
         self.create_options = create_options
         self.batch_size = batch_size
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, closed: tuple[int | None, int] | None = None) -> None:
         writer = rows.write.mode("append").option("batchsize", self.batch_size)
         if self.create_options:
             writer = writer.option("createTableOptions", self.create_options)
@@ -119,43 +127,10 @@ class LiveWindowJob:
     delay_seconds: int = 5
     n: int = 5
     sketch_lg_k: int = 12
-    # (batch id, latest click second) this process last committed.
-    _last: tuple[int, int | None] | None = field(default=None, init=False, repr=False, compare=False)
-
     @property
     def require_user(self) -> bool:
         return self.kind != TOP_N
 
-    def _state_path(self, part: str, batch_id: int) -> str:
-        return f"{self.state_dir.rstrip('/')}/{part}/batch_id={int(batch_id)}"
-
-    def _previous(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
-        """Latest committed state before ``batch_id``: (its batch id, latest click second).
-
-        Batches run with consecutive ids, so that is normally ``batch_id - 1``,
-        read directly; only if it is missing are all progress entries listed.
-        """
-        if self._last is not None and self._last[0] == batch_id - 1:
-            return self._last
-        schema = "max_sec BIGINT"
-        if batch_id > 0:
-            try:
-                row = spark.read.schema(schema).parquet(
-                    self._state_path("progress", batch_id - 1)).collect()
-                return batch_id - 1, row[0]["max_sec"]
-            except (AnalysisException, IndexError):
-                pass
-        try:
-            progress = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(
-                f"{self.state_dir.rstrip('/')}/progress")
-        except AnalysisException:
-            return None, None
-        row = (progress.where(F.col("batch_id") < F.lit(int(batch_id)))
-               .orderBy(F.col("batch_id").desc()).limit(1).collect())
-        if not row:
-            return None, None
-        return int(row[0]["batch_id"]), row[0]["max_sec"]
-
     def _fresh_state(self, counted: DataFrame) -> DataFrame:
         if self.kind == PV_UV:
             records = counted.select("window_end", "video_id", "user_id", *RECORD_KEY).distinct()
@@ -187,52 +162,32 @@ class LiveWindowJob:
                              F.greatest(F.hll_sketch_estimate("users"), F.lit(1)).cast("long")
                              .alias("uv_approx"))
 
-    def _closed(self, spark: SparkSession, batch_id: int, after: int | None, upto: int) -> DataFrame | None:
-        """Merged additions of the windows that end in ``(after, upto]``, from the folders of their days."""
-        if after is not None and upto <= after:
-            return None
-        schema = f"{_STATE_COLUMNS[self.kind]}, day STRING, batch_id BIGINT"
-        try:
-            added = spark.read.schema(schema).parquet(f"{self.state_dir.rstrip('/')}/added")
-        except AnalysisException:
-            return None
-        end = F.col("window_end")
-        # The day names a folder, so only the days in question are read.
-        picked = (F.col("batch_id") <= F.lit(int(batch_id))) & (end <= F.timestamp_seconds(F.lit(upto)))
-        picked &= F.col("day") <= utc_date(F.timestamp_seconds(F.lit(upto)))
-        if after is not None:
-            picked &= (end > F.timestamp_seconds(F.lit(after))) & (
-                F.col("day") >= utc_date(F.timestamp_seconds(F.lit(after))))
-        return self._merge(added.where(picked).drop("day", "batch_id"))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _, prior_max = self._previous(spark, batch_id)
-        seen = SeenRecords(f"{self.state_dir.rstrip('/')}/seen")
+        spark, folder = batch.sparkSession, self.state_dir.rstrip("/")
+        seen = SeenRecords(f"{folder}/seen")
+        latest = SavedTable(f"{folder}/latest", "max_sec BIGINT")
+        open_windows = MergedRuns(f"{folder}/open", _STATE_COLUMNS[self.kind])
+        prior_max = next((r[0] for r in latest.before(spark, batch_id).collect()), None)
         clicks = live_clicks(seen.fresh(batch, batch_id), require_user=self.require_user)
         clicks = clicks.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch_max = clicks.agg(F.max("event_sec")).first()[0]
-            maxima = [m for m in (prior_max, batch_max) if m is not None]
-            new_max = max(maxima) if maxima else None
+            new_max = clicks.agg(F.greatest(F.max("event_sec"), F.lit(prior_max).cast("long"))).first()[0]
             judged = judge_clicks(clicks, self.width_seconds, self.delay_seconds, prior_max)
-            added = self._fresh_state(judged.where(~F.col("late")))
-            (added.withColumn("day", utc_date(F.col("window_end"))).withColumn("batch_id", F.lit(int(batch_id)))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day", "batch_id").parquet(f"{self.state_dir.rstrip('/')}/added"))
+            open_windows.add(self._fresh_state(judged.where(~F.col("late"))), batch_id)
         finally:
             clicks.unpersist()
 
-        closed = None
-        if new_max is not None:
-            before = None if prior_max is None else int(prior_max) - int(self.delay_seconds)
-            closed = self._closed(spark, batch_id, before, int(new_max) - int(self.delay_seconds))
-        if closed is not None:
-            self.serving.write(self._emit(closed), batch_id)
+        def ended(second: int | None):
+            """Whether a window was closed once the latest click came at ``second``."""
+            return F.lit(False) if second is None else F.unix_seconds("window_end") <= F.lit(second - int(self.delay_seconds))
+
+        if new_max != prior_max:
+            closing = open_windows.through(spark, batch_id).where(ended(new_max) & ~ended(prior_max))
+            span = (None if prior_max is None else prior_max - int(self.delay_seconds), new_max - int(self.delay_seconds))
+            self.serving.write(self._emit(self._merge(closing)), batch_id, span)
+        open_windows.merge(spark, batch_id, lambda rows: self._merge(rows.where(~ended(new_max))))
         seen.remember(batch, batch_id)
-        spark.createDataFrame([(new_max,)], "max_sec BIGINT").write.mode("overwrite").parquet(
-            self._state_path("progress", batch_id))
-        self._last = (int(batch_id), new_max)
+        latest.save(spark.createDataFrame([(new_max,)], latest.schema), batch_id)
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = False,
               processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
@@ -335,6 +290,12 @@ def _rank_by_firing(n: int, serving: ParquetServing | JdbcServing):
     return rank
 
 
+def _once_while_open(clicks: DataFrame, width: str, delay: str) -> DataFrame:
+    """Each click once, with its ``window`` under Spark's watermark; copies share the window, so ids expire with it."""
+    timed = clicks.withColumn("event_time", F.timestamp_seconds("event_sec")).withWatermark("event_time", delay)
+    return timed.withColumn("window", F.window("event_time", width)).dropDuplicates([*RECORD_KEY, "window"])
+
+
 def start_top_n_processing_time(records: DataFrame, serving: ParquetServing | JdbcServing,
                                 checkpoint: str, width: str = "10 seconds", delay: str = "5 seconds",
                                 n: int = 5, available_now: bool = False) -> StreamingQuery:
@@ -347,12 +308,12 @@ def start_top_n_processing_time(records: DataFrame, serving: ParquetServing | Jd
     emitted counts are then ranked per window and firing time.  Unlike
     :class:`LiveWindowJob`, lateness is judged per micro-batch, so a click
     that shares a micro-batch with the click closing its window still counts.
-    Replayed clicks count once; Spark keeps the ids of all clicks for that.
+    Replayed clicks count once; Spark keeps click ids until their window closes,
+    after which a replayed click is late.
     """
-    clicks = live_clicks(records, require_user=False).dropDuplicates(RECORD_KEY).select(
-        "video_id", F.timestamp_seconds("event_sec").alias("event_time"))
-    counts = (clicks.withWatermark("event_time", delay)
-              .groupBy(F.window("event_time", width), "video_id")
+    clicks = _once_while_open(live_clicks(records, require_user=False), width, delay)
+    counts = (clicks
+              .groupBy("window", "video_id")
               .agg(F.count(F.lit(1)).alias("pv"))
               .select(F.col("window.end").alias("window_end"), "video_id", "pv"))
     writer = (counts.writeStream.outputMode("append").foreachBatch(_rank_by_firing(n, serving))
@@ -390,12 +351,12 @@ def start_pv_uv_watermarked(records: DataFrame, path: str, checkpoint: str, widt
     watermark advances once per micro-batch; clicks that share a
     micro-batch with the click closing their window are still counted.
     Use :class:`LiveWindowJob` where the one-click-at-a-time rule matters.
-    Replayed clicks count once; Spark keeps the ids of all clicks for that.
+    Replayed clicks count once; Spark keeps click ids until their window closes,
+    after which a replayed click is late.
     """
-    clicks = live_clicks(records, require_user=True).dropDuplicates(RECORD_KEY).select(
-        "video_id", "user_id", F.timestamp_seconds("event_sec").alias("event_time"))
-    per_user = (clicks.withWatermark("event_time", delay)
-                .groupBy(F.window("event_time", width).alias("window"), "video_id", "user_id")
+    clicks = _once_while_open(live_clicks(records, require_user=True), width, delay)
+    per_user = (clicks
+                .groupBy("window", "video_id", "user_id")
                 .agg(F.count(F.lit(1)).alias("n")))
     per_video = (per_user.groupBy("window", "video_id")
                  .agg(F.sum("n").cast("long").alias("pv"), F.count(F.lit(1)).alias("uv"))

@@ -50,6 +50,7 @@ QUERIES = {
     "stream_raw_landing": landing.stream_raw_landing,
     "stream_clean_detail": landing.stream_clean_detail,
     "stream_daily_metrics": landing.stream_daily_metrics,
+    "stream_daily_metrics_late": landing.stream_daily_metrics_late,
 }
 
 REPLAYS = {

@@ -122,13 +122,9 @@ def test_daily_summary_stream_adds_up_across_restarts(spark, tmp_path):
         part(rows).coalesce(1).write.mode("append").parquet(source)
         summary.start(topic_stream(spark, source, files="*.parquet"), str(tmp_path / "ckpt"),
                       available_now=True).awaitTermination()
-        if rows is first:
-            summary.compact(spark)  # a snapshot between the two runs
     want = [("2024-03-09", "v1", 3, 3, 1, 0, 0), ("2024-03-09", "v2", 0, 1, 0, 0, 1),
             ("2024-03-10", "v1", 0, 1, 0, 1, 0)]
     assert current() == want
-    summary.compact(spark)
-    assert current() == want
 
 
 def test_raw_landing_resumes_without_loss_or_repeats(spark, tmp_path):
