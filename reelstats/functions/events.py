@@ -35,6 +35,9 @@ TEXT_SCHEMA = "user_id STRING, video_id STRING, action STRING, timestamp STRING"
 # What JSON itself allows: no single quotes, no NaN.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# How ``from_json`` writes numbers beyond the range of a double.
+BEYOND = ('"Infinity"', '"-Infinity"')
+
 
 def _elements(raw: Column, schema: str) -> Column:
     """The line and a null after it, parsed as an array."""
@@ -52,8 +55,8 @@ def _only_object(elements: Column) -> Column:
 
 def _kind_of_column(raw: Column, field: str) -> Column:
     """JSON kind of ``raw.field`` as Spark names it (BIGINT, STRING, ...)."""
-    value = F.try_variant_get(F.try_parse_json(raw), f"$.{field}", "variant")
-    return F.schema_of_variant(value)
+    # Like the text, of the last field of that name; a repeated field would fail a parse of the whole line.
+    return F.schema_of_variant(F.from_json(raw, f"{field} VARIANT", STRICT)[field])
 
 
 def _number_kind(kind: Column) -> Column:
@@ -63,14 +66,20 @@ def _number_kind(kind: Column) -> Column:
 def _looks_non_string(text: Column) -> Column:
     """True where ``from_json`` text may stem from a non-string JSON value."""
     return (text.isin("true", "false") | text.startswith("{") | text.startswith("[")
-            | text.rlike(r"^-?[0-9]"))
+            | text.rlike(r"^-?[0-9]") | text.isin(*BEYOND))
 
 
 def _as_written(text: Column, raw: Column, field: str, kind: Column) -> Column:
-    """Text of a JSON number as the line has it: ``from_json`` rewrites 1.50 and 1e3."""
-    rewritten = text.rlike(r"^-?[0-9]") & text.rlike(r"[.eE]|^-?0")
-    literal = F.regexp_extract(raw, rf'(?s)^.*(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(rewritten & _number_kind(kind) & (literal != ""), literal).otherwise(text)
+    """Text of a JSON number as the line has it: ``from_json`` rewrites 1.50, 1e3 and 1e400.
+
+    Other objects in the line may hold a field of that name, so a literal counts only
+    if its value is that of the text.
+    """
+    rewritten = (text.rlike(r"^-?[0-9]") & text.rlike(r"[.eE]|^-?0")) | text.isin(*BEYOND)
+    value = F.replace(text, F.lit('"'), F.lit("")).try_cast("double")
+    literals = F.regexp_extract_all(raw, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    literal = F.try_element_at(F.filter(literals, lambda x: x.try_cast("double") == value), F.lit(-1))
+    return F.when(rewritten & _number_kind(kind), F.coalesce(literal, text)).otherwise(text)
 
 
 def _string_or_number(text: Column, raw: Column, field: str) -> Column:
@@ -78,7 +87,7 @@ def _string_or_number(text: Column, raw: Column, field: str) -> Column:
     kind = _kind_of_column(raw, field)
     text = _as_written(text, raw, field, kind)
     checked = F.when((kind == "STRING") | _number_kind(kind), text)
-    ambiguous = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
+    ambiguous = text.isin("true", "false", *BEYOND) | text.startswith("{") | text.startswith("[")
     return F.when(ambiguous, checked).otherwise(text)
 
 
@@ -136,6 +145,11 @@ def parse_json_events(frame: DataFrame, coerce: bool = False, raw: str = "raw_js
     return parsed.select(*keep, *_fields(F.col("_raw"), F.col("_parsed"), coerce), "_raw", "_parsed")
 
 
+def user_text(raw: Column) -> tuple[Column, Column]:
+    """The text of a line's ``user_id``, null unless the line is one JSON object, and whether it is a number."""
+    return _only_object(_elements(raw, "user_id STRING"))["user_id"], _number_kind(_kind_of_column(raw, "user_id"))
+
+
 def parse_typed(raw: Column) -> Column:
     """Typed parse as one struct column (see :func:`parse_json_events`).
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.events import window_index
+from reelstats.functions.events import utc_date, window_index
+from reelstats.operators.ranking import top_n
 from reelstats.sources.tables import read_table
 
 SESSION_BREAK_SECONDS = 1800
@@ -101,3 +102,61 @@ def user_retention(spark: SparkSession, tables: str) -> DataFrame:
 def user_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each user's visits, cut where more than 30 minutes pass without an event."""
     return sessions(read_table(spark, tables, "event_detail"))
+
+
+def active_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Users active on each run date, in the 7 dates and in the 28 dates that end with it.
+
+    A date's users are kept as bitmaps of 32,768 ids, which merge over dates by a
+    bitwise or; no user is counted, sorted or sent for each date again.
+    """
+    detail = read_table(spark, tables, "event_detail")
+    daily = detail.groupBy("event_date", F.bitmap_bucket_number("user_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users"))
+    dates = detail.select("event_date").distinct().withColumnRenamed("event_date", "end")
+    aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(27)))).withColumn(
+        "end", F.date_add(F.to_date("event_date"), F.col("age")).cast("string"))
+    merged = (aged.join(F.broadcast(dates), "end").groupBy("end", "bucket")  # a row for each date
+              .agg(*[F.bitmap_count(F.bitmap_or_agg(F.when(F.col("age") < F.lit(days), F.col("users")))).alias(name)
+                     for name, days in (("daily_users", 1), ("weekly_users", 7), ("monthly_users", 28))]))
+    return merged.groupBy(F.col("end").alias("event_date")).agg(
+        *[F.sum(name).cast("long").alias(name) for name in ("daily_users", "weekly_users", "monthly_users")])
+
+
+def trending_videos(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """The videos of each run date whose clicks grew most over their daily average of the week before."""
+    detail = read_table(spark, tables, "event_detail")
+    day = F.unix_date(F.to_date("event_date"))
+    first = detail.agg(F.min(day).alias("first"))
+    clicks = (detail.where("action = 'click' AND video_id IS NOT NULL").groupBy("event_date", "video_id")
+              .agg(F.count(F.lit(1)).alias("pv")).withColumn("day", day))
+    week = Window.partitionBy("video_id").orderBy("day").rangeBetween(-7, -1)
+    grown = clicks.withColumn("week_pv", F.coalesce(F.sum("pv").over(week), F.lit(0)))
+    # Sevenfold gains are whole numbers, so equal ones tie.
+    grown = (grown.join(F.broadcast(first), F.col("day") >= F.col("first") + 7)
+             .withColumn("sevenfold", F.col("pv") * 7 - F.col("week_pv")).where("sevenfold > 0"))
+    order = Window.partitionBy("event_date").orderBy(F.desc("sevenfold"), "video_id")
+    return grown.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(n)).select(
+        "event_date", "rank", "video_id", "pv", "week_pv", (F.col("sevenfold") / F.lit(7.0)).alias("gain"))
+
+
+def next_videos(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """The videos that most users click right after each video.
+
+    Clicks are put in order within each user's day; the first click of the user's next
+    day follows the last one, so a very active user is spread over as many tasks as days.
+    """
+    detail = read_table(spark, tables, "event_detail")
+    day = utc_date(F.col("event_time"))
+    clicks = (detail.where("action = 'click' AND video_id IS NOT NULL").withColumn("day", day).where("day IS NOT NULL")
+              .select("user_id", "day", "event_time", "video_id").distinct())
+    heads = clicks.groupBy("user_id", "day").agg(F.min(F.struct("event_time", "video_id")).alias("head"))
+    later = heads.select("user_id", "day", F.lead("head.video_id").over(
+        Window.partitionBy("user_id").orderBy("day")).alias("next_day_video"))
+    within = Window.partitionBy("user_id", "day").orderBy("event_time", "video_id")
+    steps = (clicks.withColumn("next_video_id", F.lead("video_id").over(within)).join(later, ["user_id", "day"])
+             .withColumn("next_video_id", F.coalesce("next_video_id", "next_day_video"))
+             .where("next_video_id != video_id"))
+    users = (steps.select("video_id", "next_video_id", "user_id").distinct().groupBy("video_id", "next_video_id")
+             .agg(F.count(F.lit(1)).alias("users")))
+    return top_n(users, "video_id", n, score="users", item="next_video_id")

@@ -19,16 +19,18 @@ per date.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.functions.events import user_text
 from reelstats.operators.cleaning import clean_lines
 from reelstats.operators.metrics import daily_summary
 from reelstats.operators.ranking import top_n
 from reelstats.sources.tables import read_table
 from reelstats.sources.topic import RECORD_KEY, day_extract, msg_date, once_per_record
-from reelstats.sources.warehouse import Warehouse
+from reelstats.sources.warehouse import LAYER_TABLES, Warehouse
 
 STAGES = ("land", "clean", "summarise", "rank")
 DEFAULT_TOP = 10
@@ -142,6 +144,51 @@ def leaderboard(wh: Warehouse, dates: Iterable[str]) -> DataFrame:
             .orderBy("event_date", "rank"))
 
 
+def stored_contents(wh: Warehouse) -> DataFrame:
+    """``table_name, event_date, stored_rows, clicks`` of every partition; raw lines have no count of clicks."""
+    found = []
+    for layer, clicks in {"raw": F.lit(None), "detail": F.count_if(F.col("action") == F.lit("click")),
+                          "summary": F.sum("pv"), "top": F.sum("pv")}.items():
+        found.append(wh.read(layer).groupBy("event_date").agg(
+            F.count(F.lit(1)).alias("stored_rows"), (F.max(clicks) if layer == "raw" else clicks).cast("long").alias("clicks"))
+            .select(F.lit(LAYER_TABLES[layer]).alias("table_name"), "event_date", "stored_rows", "clicks"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def erased_lines(users: Iterable[int]) -> Column:
+    """Whether a raw line is a JSON object whose ``user_id`` is one of the users, as a number or its digits in quotes."""
+    users = sorted(set(map(int, users)))
+    text, is_number = user_text(F.col("raw_json"))
+    same = text.isin([str(u) for u in users]) | (text.rlike("[.eE]") & text.try_cast("double").isin([float(u) for u in users]) & is_number)
+    return F.coalesce(same, F.lit(False))
+
+
+def erase_users(wh: Warehouse, users: Iterable[int], n: int = DEFAULT_TOP) -> DataFrame:
+    """Erase users from all layers; returns what each partition held before and holds now.
+
+    Raw lines and detail rows of the users go.  Summary and leaderboard follow from
+    the remaining detail of those dates; raw lines are not cleaned again.  Only dates
+    that hold one of the users are written, and erasing again changes nothing.
+    Columns: ``table_name, event_date, rows_before, rows_after, clicks_after``.
+    """
+    users = sorted(set(map(int, users)))
+    before = stored_contents(wh).withColumnRenamed("stored_rows", "rows_before").drop("clicks").checkpoint(eager=True)
+    raw, detail = wh.read("raw"), wh.read("detail")
+    gone = {"raw": erased_lines(users), "detail": F.col("user_id").isin(users)}
+    for layer, rows in (("raw", raw), ("detail", detail)):
+        dates = [r[0] for r in rows.where(gone[layer]).select("event_date").distinct().collect()]
+        if dates:
+            wh.overwrite_dates(layer, wh.read_dates(layer, dates).where(~gone[layer]), dates)
+        if dates and layer == "detail":
+            wh.overwrite_dates("summary", summary_rows(wh.read_dates("detail", dates)), dates)
+            wh.overwrite_dates("top", top_rows(wh.read_dates("summary", dates), n), dates)
+    after = stored_contents(wh).withColumnRenamed("stored_rows", "rows_after").withColumnRenamed("clicks", "clicks_after")
+    left = F.when(F.col("table_name") != F.lit(LAYER_TABLES["raw"]), F.coalesce("clicks_after", F.lit(0)))
+    return before.join(after, ["table_name", "event_date"], "left").select(
+        "table_name", "event_date", "rows_before", F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
+        left.cast("long").alias("clicks_after"))
+
+
 # --- Queries over a folder of input tables ------------------------------------
 
 DEFAULT_RUN_DATE = "2024-03-09"

@@ -158,3 +158,67 @@ class Warehouse:
     def dates(self, layer: str) -> list[str]:
         """Run dates present in a layer (a short list: one entry per day)."""
         return sorted(r[0] for r in self.read(layer).select("event_date").distinct().collect())
+
+
+class CatalogWarehouse(Warehouse):
+    """The four layers as named tables of a database, partitioned by ``event_date``.
+
+    The tables are managed by the session's catalog, so any SQL reader finds them,
+    and a filter on the date reads only its partitions.  ``location`` says where a
+    database that does not exist yet keeps its tables.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+        self.spark, self.database, self.location = spark, database, location
+
+    def table(self, layer: str) -> str:
+        return f"`{self.database}`.`{LAYER_TABLES[layer]}`"
+
+    def exists(self, layer: str) -> bool:
+        return self.spark.catalog.tableExists(self.table(layer))
+
+    def create(self) -> CatalogWarehouse:
+        """Create the database and every table that does not exist yet; existing data stays."""
+        place = f" LOCATION '{self.location}'" if self.location else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{place}")
+        for layer in LAYER_TABLES:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(layer)} ({LAYER_SCHEMAS[layer]}) "
+                           "USING parquet PARTITIONED BY (event_date)")
+        return self
+
+    def reset(self) -> CatalogWarehouse:
+        """Drop the four tables with all their data and create them empty."""
+        for layer in LAYER_TABLES:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table(layer)}")
+        return self.create()
+
+    def read(self, layer: str) -> DataFrame:
+        return self.spark.table(self.table(layer))
+
+    def read_date(self, layer: str, day: str) -> DataFrame:
+        return self.read_dates(layer, [day])
+
+    def append(self, layer: str, rows: DataFrame) -> None:
+        self._by_date(layer, rows).write.insertInto(self.table(layer))
+
+    def overwrite_date(self, layer: str, rows: DataFrame, day: str) -> None:
+        self.overwrite_dates(layer, rows.withColumn("event_date", F.lit(str(parse_day(day)))), [day])
+
+    def overwrite_dates(self, layer: str, rows: DataFrame, dates: Iterable[str]) -> None:
+        """Replace the partitions of ``dates`` with ``rows``; those that get no row are dropped, other dates stay."""
+        dates = sorted({str(parse_day(d)) for d in dates})
+        rows = rows.where(F.col("event_date").isin(dates))
+        stored = {r[0].split("=")[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.table(layer)}").collect()} & set(dates)
+        filled = {r[0] for r in rows.select("event_date").distinct().collect()} if stored else set()
+        self.overwrite_present(layer, rows)
+        for day in sorted(stored - filled):
+            self.spark.sql(f"ALTER TABLE {self.table(layer)} DROP IF EXISTS PARTITION (event_date = '{day}')")
+
+    def overwrite_present(self, layer: str, rows: DataFrame) -> None:
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(mode)
+        self.spark.conf.set(mode, "dynamic")
+        try:
+            self._by_date(layer, rows).write.mode("overwrite").insertInto(self.table(layer))
+        finally:
+            self.spark.conf.set(mode, before)

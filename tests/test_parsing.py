@@ -110,3 +110,21 @@ def test_digits_with_a_line_break_are_no_number(spark):
     line = '{"user_id":"5\\n","video_id":"v","action":"click","timestamp":"6\\n"}'
     row = parse_json_events(spark.createDataFrame([(line,)], "raw_json string"), coerce=True).first()
     assert (row["user_id"], row["timestamp"]) == (None, None)
+
+
+def test_numbers_as_written_beside_nested_and_repeated_fields(spark):
+    # Made-up lines: what stands before the arrow is the video, what the parse must give comes after it.
+    cases = {
+        '1.50,"extra":{"video_id":2.50}': "1.50", '1e3': "1e3", '1e400': "1e400", '-1e999': "-1e999", '-0': "-0",
+        '12345678901234567890123.10': "12345678901234567890123.10", '"true","x":1,"x":2': "true",
+        '"[a]","x":1,"x":2': "[a]", '"1.50"': "1.50", 'true,"x":1,"x":2': None, '[1]': None,
+        '"first","video_id":2.50': "2.50", '"\\"Infinity\\""': '"Infinity"', '7,"extra":{"video_id":"x"}': "7",
+    }
+    lines = ['{"user_id":1,"action":"click","timestamp":5,"video_id":%s}' % value for value in cases]
+    frame = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, raw_json string")
+    for coerce in (False, True):
+        got = parse_json_events(frame, coerce=coerce, keep=["i"]).orderBy("i").collect()
+        assert [r["video_id"] for r in got] == list(cases.values())
+        assert {(r["user_id"], r["action"], r["timestamp"]) for r in got} == {(1, "click", 5)}
+    acts = spark.createDataFrame([('{"action":1e400}',), ('{"action":"like","x":1,"x":2}',)], "raw_json string")
+    assert [r["action"] for r in parse_json_events(acts, coerce=True).collect()] == [None, "like"]

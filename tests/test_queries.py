@@ -28,6 +28,9 @@ QUERIES = {
     "engagement_funnel": audience.engagement_funnel,
     "user_retention": audience.user_retention,
     "user_sessions": audience.user_sessions,
+    "active_users": audience.active_users,
+    "trending_videos": audience.trending_videos,
+    "next_videos": audience.next_videos,
     "daily_quality_check": reports.daily_quality_check,
     "daily_checked_export": reports.daily_checked_export,
     "message_quarantine": reports.message_quarantine,

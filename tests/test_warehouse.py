@@ -4,8 +4,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from reelstats.plans.daily import append_records, backfill, replace_detail, run_day
-from reelstats.sources.warehouse import Warehouse
+from reelstats.plans.daily import append_records, backfill, erase_users, replace_detail, run_day
+from reelstats.sources.warehouse import CatalogWarehouse, Warehouse
 
 DAY1, DAY2 = 1709942400, 1710028800  # 2024-03-09 and 2024-03-10, 00:00 UTC
 
@@ -91,3 +91,37 @@ def test_backfill_rerun_changes_nothing(spark, tmp_path):
     backfill(wh, topic)
     assert _snapshot(wh) == first
     assert sorted({r[-1] for r in first["summary"]}) == ["2024-03-09", "2024-03-10"]
+
+
+def test_named_tables_keep_data_until_they_are_reset(spark, tmp_path):
+    wh = CatalogWarehouse(spark, "reelstats_test", str(tmp_path / "tables")).create()
+    assert backfill(wh, _topic(spark, EVENTS)) == ["2024-03-09", "2024-03-10"]
+    full = _snapshot(wh)
+    backfill(wh.create(), _topic(spark, EVENTS))  # creating again and loading again change nothing
+    assert _snapshot(wh) == full
+    assert len(full["raw"]) == 5 and len(full["detail"]) == 4
+    plan = spark.sql("SELECT count(*) FROM reelstats_test.dwd_event_detail WHERE event_date = '2024-03-09'")
+    assert len(plan.inputFiles()) < len(wh.read("detail").inputFiles())
+    wh.overwrite_dates("top", wh.read("top").limit(0), ["2024-03-10"])  # an empty result clears its date
+    assert {r["event_date"] for r in wh.read("top").collect()} == {"2024-03-09"}
+    assert _snapshot(wh.reset()) == {layer: [] for layer in full}
+
+
+def test_users_are_erased_from_every_layer(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    backfill(wh, _topic(spark, EVENTS))
+    # Made-up lines that name user 2 in other ways, or only seem to.
+    others = ['{"user_id": "2"}', '{"user_id": 2.0}', '{"user_id": "2.0"}', '{"user_id": 22, "x": {"user_id": 2}}', 'user_id 2']
+    wh.append("raw", spark.createDataFrame([(line, "2024-03-09") for line in others], "raw_json string, event_date string"))
+    untouched = {r["event_date"]: r for r in wh.read("detail").where("event_date = '2024-03-10'").collect()}
+    receipt = {(r[0], r[1]): tuple(r)[2:] for r in erase_users(wh, [2]).collect()}
+    assert receipt == {
+        ("ods_user_behavior", "2024-03-09"): (9, 5, None), ("ods_user_behavior", "2024-03-10"): (1, 1, None),
+        ("dwd_event_detail", "2024-03-09"): (3, 1, 1), ("dwd_event_detail", "2024-03-10"): (1, 1, 0),
+        ("dws_video_daily", "2024-03-09"): (2, 1, 1), ("dws_video_daily", "2024-03-10"): (1, 1, 0),
+        ("ads_hot_videos", "2024-03-09"): (2, 1, 1), ("ads_hot_videos", "2024-03-10"): (1, 1, 0)}
+    assert set(others[2:]) <= {r["raw_json"] for r in wh.read("raw").collect()}
+    assert {r["event_date"]: r for r in wh.read("detail").where("event_date = '2024-03-10'").collect()} == untouched
+    left = _snapshot(wh)
+    assert all(before == after for before, after, _ in (tuple(r)[2:] for r in erase_users(wh, [2]).collect()))
+    assert _snapshot(wh) == left
