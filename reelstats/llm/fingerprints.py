@@ -70,15 +70,27 @@ def peeled(one: str, other: str, cells: str) -> str:
 
 
 def grouped(one: str, other: str) -> str:
-    """How many digests two sets differ in, by groups with tables as large as they need."""
-    groups = f"CAST((size({one}) + size({other})) / {GROUP} AS INT) + 1"
+    """How many digests two sets differ in, by groups with tables as large as they need.
+
+    Each part looks through all digests that it is dealt from, so those of long texts
+    are dealt out in three steps, about the cube root of the number of groups each time.
+    """
     tries = f"""aggregate(array({', '.join(map(str, LARGER))}), CAST(NULL AS INT),
         (done, m) -> coalesce(done, {peeled(table('g.a', 'm'), table('g.b', 'm'), 'm')}))"""
     # Beyond the largest table, the digests themselves are compared.
     plain = "size(array_except(g.a, g.b)) + size(array_except(g.b, g.a))"
-    return f"""aggregate(transform(sequence(0, {groups} - 1), i -> named_struct(
-            'a', filter({one}, k -> pmod(k, {groups}) = i), 'b', filter({other}, k -> pmod(k, {groups}) = i))),
-        0, (sum, g) -> sum + coalesce({tries}, {plain}))"""
+
+    def dealt(a: str, b: str, by: str, parts: str) -> str:
+        return f"""transform(sequence(0, {parts} - 1), i -> named_struct(
+            'a', filter({a}, k -> pmod({by}, {parts}) = i), 'b', filter({b}, k -> pmod({by}, {parts}) = i)))"""
+
+    groups = f"CAST((size({one}) + size({other})) / {GROUP} AS INT) + 1"
+    counted = f"""aggregate({dealt(one, other, 'k', 'w.n')}, 0, (sum, e) -> sum +
+        aggregate({dealt('e.a', 'e.b', 'k div w.n', 'w.n')}, 0, (part, f) -> part +
+        aggregate({dealt('f.a', 'f.b', 'k div w.n div w.n', 'w.last')}, 0, (least, g) -> least + coalesce({tries}, {plain}))))"""
+    widths = f"""transform(transform(array({groups}), g -> named_struct('g', g, 'n', greatest(1, CAST(0.8D * cbrt(g) AS INT)))),
+        w -> named_struct('n', w.n, 'last', CAST(ceil(w.g / (w.n * w.n)) AS INT)))"""
+    return f"element_at(transform({widths}, w -> {counted}), 1)"
 
 
 def likeness(one: str, other: str) -> str:

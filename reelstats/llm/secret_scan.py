@@ -85,6 +85,17 @@ def known_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def blocks(spans: list[Span]) -> list[tuple[int, int]]:
+    """The places that sorted spans cover, without overlap."""
+    found: list[tuple[int, int]] = []
+    for start, _, end in spans:
+        if found and start < found[-1][1]:
+            found[-1] = (found[-1][0], max(end, found[-1][1]))
+        else:
+            found.append((start, end))
+    return found
+
+
 def written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -146,9 +157,10 @@ def ordinary_words(docs: DataFrame, count: int) -> list[str]:
         def step(batch):
             words: set[str] = set()
             for text in batch["text"].to_pylist():
-                for start, _, end in reversed(known_spans(text)):
-                    text = text[:start] + " " + text[end:]
-                words.update(w for w in WORD.findall(text))
+                done = 0
+                for start, end in [*blocks(known_spans(text)), (len(text), len(text))]:
+                    words.update(WORD.findall(text[done:start]))
+                    done = end
             return {"word": sorted(words)}
         return step
 
@@ -162,10 +174,14 @@ def train(docs: DataFrame) -> MarkovPair:
 
 def all_spans(text: str, models: MarkovPair) -> tuple[list[Span], list[Span]]:
     """Spans of the known shapes; the same with the random strings outside of them."""
-    known = known_spans(text)
-    more = [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-            if HAS_BOTH.match(m[0]) and not any(start < m.end() and m.start() < end for start, _, end in known)
-            and models.score(m[0]) >= models.threshold]
+    known, more = known_spans(text), []
+    taken = iter([*blocks(known), (len(text), len(text) + 1)])
+    start, end = next(taken)
+    for found in CANDIDATE.finditer(text):  # both go from left to right
+        while end <= found.start():
+            start, end = next(taken)
+        if found.end() <= start and HAS_BOTH.match(found[0]) and models.score(found[0]) >= models.threshold:
+            more.append((found.start(), 3, found.end()))
     return known, sorted(known + more) if more else known
 
 

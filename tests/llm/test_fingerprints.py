@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from reelstats.llm.fingerprints import edited_fingerprints
 
@@ -35,3 +36,12 @@ def test_successors_across_id_ranges(spark):
     texts = ["text -5", "text 3", "text 700", "text 701", "text 99999"]
     want = [a[:len(a) - len(a) // 2] + b[:len(a) // 2] for a, b in zip(texts, texts[1:] + texts[:1])]
     assert [r["edited_sha256"] for r in rows] == [hashlib.sha256(t.encode()).hexdigest() for t in want]
+
+
+def test_very_long_texts_take_seconds(spark):
+    # Made-up texts of more than a megabyte that share every other line.
+    texts = ["\n".join(f"line {i if i % 2 else -i - own} of a long text" for i in range(40_000)) for own in (0, 10 ** 7)]
+    start = time.monotonic()
+    rows = sorted(edited_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert time.monotonic() - start < 120
+    assert abs(rows[0]["near_next"] - likeness(*map(paragraphs, texts))) < 1e-9

@@ -2,13 +2,14 @@
 
 import hashlib
 import random
+import time
 
 from pyspark.sql import functions as F
 
 from reelstats.llm.language import in_known_language, predict_languages
 from reelstats.llm.quality import learn_quality, score_quality
-from reelstats.llm.secret_scan import (ALPHABETS, HAS_BOTH, MarkovPair, find_secrets, known_spans, random_strings,
-                                       redacted, train, without_secrets)
+from reelstats.llm.secret_scan import (ALPHABETS, CANDIDATE, HAS_BOTH, MarkovPair, all_spans, find_secrets, known_spans,
+                                       random_strings, redacted, train, without_secrets)
 
 SYLLABLES = {"aa": "ka lo mi tu re sa no".split(), "bb": "sch wer ung ein mit ter zu".split()}
 
@@ -118,3 +119,18 @@ def test_quality_of_long_texts_with_like_beginnings(spark):
     held = F.col("doc_id") % 5 == 0
     got = score_quality(docs, learn_quality(docs, labels.where(~held)), held).where("held_out").collect()
     assert [r["doc_id"] for r in got if r["predicted"] != (r["doc_id"] % 3 > 0)] == []
+
+
+def test_secrets_of_a_very_long_text():
+    models = MarkovPair(random_strings(2000), ["customer_address_line", "getUserName", "invoiceTotal2"] * 50)
+    # Made-up digests and keys, one on each line, some within an assignment.
+    lines = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(60_000)]
+    lines = [f"token={x}" if i % 3 == 0 else x.upper()[:40] if i % 3 == 1 else x for i, x in enumerate(lines)]
+    start = time.monotonic()
+    known, spans = all_spans("\n".join(lines), models)
+    assert time.monotonic() - start < 30
+    few = "\n".join(lines[:200])
+    outside = [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(few) if HAS_BOTH.match(m[0])
+               and models.score(m[0]) >= models.threshold and not any(s < m.end() and m.start() < e for s, _, e in known_spans(few))]
+    assert all_spans(few, models) == (known_spans(few), sorted(known_spans(few) + outside)) and outside
+    assert len(known) >= 60_000 and len(spans) > len(known)
