@@ -15,7 +15,7 @@ same column rules micro-batch by micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.events import parse_json_events, utc_date
@@ -78,14 +78,22 @@ def backfill_counts(records: DataFrame, width_seconds: int = WIDTH_SECONDS,
                     require_user: bool = True, with_users: bool = True,
                     windows: DataFrame | None = None) -> DataFrame:
     """Every click counted, every window present, closed or not; only those of ``windows``, if given."""
-    clicks = live_clicks(records, require_user)
-    clicks = clicks.withColumn(
-        "window_end", window_end_of(F.timestamp_seconds(F.col("event_sec")), width_seconds))
+    return recounted(live_clicks(records, require_user), width_seconds, with_users, windows)
+
+
+def recounted(clicks: DataFrame, width_seconds: int = WIDTH_SECONDS, with_users: bool = True,
+              windows: DataFrame | None = None) -> DataFrame:
+    """Counts of all ``clicks`` by the window they fall in."""
+    clicks = clicks.withColumn("window_end", _window_of(width_seconds))
     if windows is not None:
         clicks = join_checked(clicks, windows, "window_end", "left_semi")
     return count_clicks(clicks, with_users)
 
 
+def _window_of(width_seconds: int) -> Column:
+    return window_end_of(F.timestamp_seconds(F.col("event_sec")), width_seconds)
+
+
 def rank_windows(counts: DataFrame, n: int = TOP) -> DataFrame:
     return top_n(counts, "window_end", n)
 
@@ -93,7 +101,7 @@ def rank_windows(counts: DataFrame, n: int = TOP) -> DataFrame:
 def late_clicks(records: DataFrame, width_seconds: int = WIDTH_SECONDS,
                 delay_seconds: int = DELAY_SECONDS, slices: int | None = None) -> DataFrame:
     """Every click the live PV/UV job drops as late, with the watermark it met."""
-    clicks = live_clicks(records, require_user=True)
+    clicks = live_clicks(records, require_user=True).checkpoint(eager=True)  # parsed once for all passes
     judged = judge_clicks(clicks, width_seconds, delay_seconds)
     slices = slices or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     picked = judged.select(*RECORD_KEY, "video_id", "user_id", "event_sec", "window_end", "ord", "late")
@@ -105,21 +113,19 @@ def late_clicks(records: DataFrame, width_seconds: int = WIDTH_SECONDS,
         F.timestamp_seconds(F.col("before_max") - F.lit(int(delay_seconds))).alias("watermark"))
 
 
-def reconcile(live: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows where live and batch PV/UV differ, a missing side counting 0.
+def differing_windows(judged: DataFrame) -> DataFrame:
+    """Closed windows whose live PV/UV differs from a count of all their clicks, from judged clicks.
 
-    Both sides are keyed by ``window_end, video_id`` and should cover the
-    same windows (for example the windows the live job has closed).
+    One aggregation counts both, on-time clicks for the live side; a video whose
+    clicks were all late counts 0 there.
     """
-    both = live.withColumnRenamed("pv", "live_pv").withColumnRenamed("uv", "live_uv").join(
-        batch.withColumnRenamed("pv", "batch_pv").withColumnRenamed("uv", "batch_uv"),
-        ["window_end", "video_id"], "full")
-    both = both.select("window_end", "video_id",
-                       F.coalesce("live_pv", F.lit(0)).cast("long").alias("live_pv"),
-                       F.coalesce("live_uv", F.lit(0)).cast("long").alias("live_uv"),
-                       F.coalesce("batch_pv", F.lit(0)).cast("long").alias("batch_pv"),
-                       F.coalesce("batch_uv", F.lit(0)).cast("long").alias("batch_uv"))
-    return both.where((F.col("live_pv") != F.col("batch_pv")) | (F.col("live_uv") != F.col("batch_uv")))
+    clicks = judged.where("closed").select("window_end", "video_id", "user_id", *RECORD_KEY, "late").distinct()
+    per_user = clicks.groupBy("window_end", "video_id", "user_id").agg(
+        F.count_if(~F.col("late")).alias("live"), F.count(F.lit(1)).alias("all"))
+    both = per_user.groupBy("window_end", "video_id").agg(
+        F.sum("live").cast("long").alias("live_pv"), F.count_if(F.col("live") > 0).alias("live_uv"),
+        F.sum("all").cast("long").alias("batch_pv"), F.count(F.lit(1)).alias("batch_uv"))
+    return both.where("live_pv != batch_pv OR live_uv != batch_uv")
 
 
 def lag_profile(records: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
@@ -155,12 +161,6 @@ def refill_top_n(records: DataFrame, serving: str, n: int = TOP) -> DataFrame:
     return replace_rows(serving, rows, ["window_end"])
 
 
-def missed_windows(missed: DataFrame, require_user: bool = True, width_seconds: int = WIDTH_SECONDS) -> DataFrame:
-    """Ends of the windows in which a click of the ``missed`` records falls."""
-    return live_clicks(missed, require_user).select(
-        window_end_of(F.timestamp_seconds(F.col("event_sec")), width_seconds).alias("window_end")).distinct()
-
-
 def repair_serving(records: DataFrame, missed: DataFrame, pv_uv: str, rankings: str, n: int = TOP) -> tuple[
         DataFrame, DataFrame]:
     """Put both serving tables right after the live jobs missed some records.
@@ -172,10 +172,14 @@ def repair_serving(records: DataFrame, missed: DataFrame, pv_uv: str, rankings:
     which may go on afterwards; windows still open there are theirs to write, so
     repair those once they have closed.  Returns both tables.
     """
-    touched = missed_windows(missed)
-    counts = backfill_counts(records, windows=touched).select("window_end", "video_id", "pv", "uv")
-    touched = missed_windows(missed, require_user=False)
-    ranks = rank_windows(backfill_counts(records, require_user=False, with_users=False, windows=touched), n)
+    # Both tables are recounted from one parse; the first takes clicks with a user only.
+    touched = live_clicks(missed, require_user=False).select("user_id", _window_of(WIDTH_SECONDS).alias("window_end"))
+    touched = touched.groupBy("window_end").agg(F.count("user_id").alias("with_user")).checkpoint(eager=True)
+    clicks = live_clicks(records, require_user=False)
+    clicks = join_checked(clicks.withColumn("window_end", _window_of(WIDTH_SECONDS)), touched, "window_end").where(
+        "with_user is not null").checkpoint(eager=True)
+    counts = count_clicks(clicks.where("with_user > 0 and user_id is not null")).select("window_end", "video_id", "pv", "uv")
+    ranks = rank_windows(count_clicks(clicks, with_users=False), n)
     return replace_rows(pv_uv, counts, ["window_end"]), replace_rows(rankings, ranks, ["window_end"])
 
 
@@ -234,7 +238,8 @@ def _side_table(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "behavior_topic")
+    """Every record of the topic once; dealing them out by identity also spreads their parse over all tasks."""
+    return once_per_record(read_table(spark, tables, "behavior_topic"))
 
 
 def parse_events_coerced(spark: SparkSession, tables: str) -> DataFrame:
@@ -297,15 +302,11 @@ def live_backfill_top_n(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_batch_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """Windows closed live whose live PV/UV differs from the full recount."""
-    topic = _topic(spark, tables)
-    judged = judge_clicks(live_clicks(topic), WIDTH_SECONDS, DELAY_SECONDS)
-    closed = judged.where(F.col("closed"))
-    live = count_clicks(closed.where(~F.col("late")))
-    batch = count_clicks(closed)
-    return reconcile(live, batch)
+    clicks = live_clicks(_topic(spark, tables)).checkpoint(eager=True)  # parsed once for all passes
+    return differing_windows(judge_clicks(clicks, WIDTH_SECONDS, DELAY_SECONDS))
 
 
 def live_record_accounting(spark: SparkSession, tables: str) -> DataFrame:
     """Per date: topic records rejected, not clicks, late, counted, or in a window still open."""
     run = new_run_dir(spark, "record-accounting")
-    return account_records(_topic(spark, tables), f"{run}/fates", f"{run}/serving")
+    return account_records(read_table(spark, tables, "behavior_topic"), f"{run}/fates", f"{run}/serving")

@@ -1,7 +1,6 @@
 """Serving tables in Parquet, laid out by the time of their windows.
 
-A folder holds the windows that end within ten minutes of one day, sorted by
-window end.  Whoever adds or replaces windows rewrites their folders, so small
+A folder holds the windows that end within one hour, sorted by window end.  Whoever adds or replaces windows rewrites their folders, so small
 files of many micro-batches merge, and a table that a live job fills can be
 repaired in place while the job stands, or goes on with later windows.
 """
@@ -16,13 +15,14 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.events import utc_date
 
-PART_MICROS = 600_000_000
+# Folders of this width: a micro-batch writes its last one again, and a reader opens 24 a day.
+PART_MICROS = 3_600_000_000
 
 
 def _placed(rows: DataFrame) -> DataFrame:
     part = F.pmod(F.floor(F.unix_micros("window_end") / F.lit(PART_MICROS)), F.lit(86_400_000_000 // PART_MICROS))
     return rows.withColumns({"day": F.coalesce(utc_date(F.col("window_end")), F.lit("later")),
-                             "part": F.lpad(part.cast("string"), 3, "0")})
+                             "part": F.lpad(part.cast("string"), 2, "0")})
 
 
 def _stored(spark: SparkSession, path: str, rows: DataFrame, days: list[str]) -> DataFrame:
