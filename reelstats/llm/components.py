@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from reelstats.llm.common import checkpointed
 
 
-def _lowest(links: DataFrame) -> DataFrame:
-    """Each node's links with ``low``, the least of the node and its neighbours."""
-    low = links.groupBy("a").agg(F.min("b").alias("low"))
-    return links.join(low, "a").withColumn("low", F.least("a", "low"))
-
-
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for every linked node but the roots; a root is the least node of its component.
 
@@ -25,12 +19,12 @@ def components(links: DataFrame) -> DataFrame:
     now = checkpointed(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                        .distinct())
     state = None
-    while True:
-        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _lowest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        small = _lowest(large)
-        small = (small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .unionByName(small.select("a", F.col("low").alias("b"))).where("a != b").distinct())
+    while True:  # in every row of ``now``, a > b
+        least = now.groupBy("a").agg(F.min("b").alias("least")).withColumnRenamed("a", "b")
+        large = now.join(least, "b", "left").select("a", F.coalesce("least", "b").alias("b"))
+        large = large.repartition("a").distinct()  # the next three steps need no further shuffle
+        small = large.join(large.groupBy("a").agg(F.min("b").alias("least")), "a")
+        small = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a != b").distinct()
         now = checkpointed(small)
         last, state = state, now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == last:
