@@ -24,7 +24,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     run = commands.add_parser("daily-run", help="land, clean, summarise and rank one run date")
-    run.add_argument("--topic", required=True, help="Parquet dump of the topic records")
+    records = run.add_mutually_exclusive_group(required=True)
+    records.add_argument("--topic", help="Parquet dump of the topic records")
+    records.add_argument("--kafka", help="bootstrap servers; only the date's records are read")
+    run.add_argument("--topic-name", default="user-behavior")
     run.add_argument("--warehouse", required=True, help="root folder of the four layers")
     run.add_argument("--date", required=True, help="run date, yyyy-MM-dd")
     run.add_argument("--top", type=int, default=10)
@@ -38,6 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--warehouse", required=True)
     rebuild.add_argument("--dates", nargs="+", required=True)
     rebuild.add_argument("--top", type=int, default=10)
+    for command in (run, rebuild):
+        command.add_argument("--publish", action="store_true",
+                             help="show readers all layers at once (see reelstats.sources.publishing)")
 
     live = commands.add_parser("live", help="run a live window job until stopped")
     live.add_argument("--kind", choices=["pv_uv", "top_n", "uv_approx"], default="pv_uv")
@@ -60,16 +66,21 @@ def main(argv: list[str] | None = None) -> None:
     spark = configure(SparkSession.builder.appName(f"reelstats-{args.command}").getOrCreate())
 
     if args.command in ("daily-run", "backfill", "rebuild"):
-        from reelstats.plans.daily import backfill, leaderboard, rebuild_dates, run_day
+        from reelstats.plans.daily import backfill, leaderboard, publish_day, publish_rebuild, rebuild_dates, run_day
+        from reelstats.sources.publishing import PublishedWarehouse
+        from reelstats.sources.topic import day_bounds, topic_kafka_range
         from reelstats.sources.warehouse import Warehouse
-        wh = Warehouse(spark, args.warehouse)
+        publish = getattr(args, "publish", False)
+        wh = (PublishedWarehouse if publish else Warehouse)(spark, args.warehouse)
         if args.command == "daily-run":
-            run_day(wh, spark.read.parquet(args.topic), args.date, n=args.top).show(args.top, truncate=False)
+            records = (topic_kafka_range(spark, args.kafka, *day_bounds(args.date), args.topic_name) if args.kafka
+                       else spark.read.parquet(args.topic))
+            (publish_day if publish else run_day)(wh, records, args.date, n=args.top).show(args.top, truncate=False)
         elif args.command == "backfill":
             dates = backfill(wh, spark.read.parquet(args.topic), n=args.top)
             print(f"processed {len(dates)} run dates: {', '.join(dates)}")
         else:
-            rebuild_dates(wh, args.dates, n=args.top)
+            (publish_rebuild if publish else rebuild_dates)(wh, args.dates, n=args.top)
             leaderboard(wh, args.dates).show(len(args.dates) * args.top, truncate=False)
         return
 

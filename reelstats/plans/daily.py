@@ -28,6 +28,7 @@ from reelstats.functions.events import user_text
 from reelstats.operators.cleaning import clean_lines
 from reelstats.operators.metrics import daily_summary
 from reelstats.operators.ranking import top_n
+from reelstats.sources.publishing import PublishedWarehouse
 from reelstats.sources.tables import read_table
 from reelstats.sources.topic import RECORD_KEY, day_extract, msg_date, once_per_record
 from reelstats.sources.warehouse import LAYER_TABLES, Warehouse
@@ -137,7 +138,22 @@ def backfill(wh: Warehouse, records: DataFrame, n: int = DEFAULT_TOP) -> list[st
     return dates
 
 
-def leaderboard(wh: Warehouse, dates: Iterable[str]) -> DataFrame:
+def publish_day(published: PublishedWarehouse, records: DataFrame, day: str, n: int = DEFAULT_TOP) -> DataFrame:
+    """:func:`run_day` whose four layers readers see at once, when all are done; returns top ``day``."""
+    run = published.new_run()
+    run_day(run, records, day, n)
+    published.publish(run, [day])
+    return leaderboard(published, [day])
+
+
+def publish_rebuild(published: PublishedWarehouse, dates: Iterable[str], n: int = DEFAULT_TOP) -> None:
+    """:func:`rebuild_dates` from the published raw lines, which stay; readers see the other layers at once."""
+    dates, run = sorted(set(dates)), published.new_run()
+    rebuild_dates(run, dates, n, raw=published.read_dates("raw", dates))
+    published.publish(run, dates, layers=("detail", "summary", "top"))
+
+
+def leaderboard(wh: Warehouse | PublishedWarehouse, dates: Iterable[str]) -> DataFrame:
     """Stored top rows of the given dates, in rank order."""
     return (wh.read_dates("top", dates)
             .select("event_date", "rank", "video_id", "pv")
@@ -232,6 +248,20 @@ def daily_warehouse_backfill(spark: SparkSession, tables: str) -> DataFrame:
         "event_date", "video_id", "pv", "uv", "like_count", "comment_count", "share_count")
 
 
+def daily_warehouse_published(spark: SparkSession, tables: str, day: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The top 10 of every message date as readers see it while a rerun of ``day`` is half done.
+
+    All dates of the topic are run and published; then a run of ``day`` stops after
+    cleaning, and readers keep the last complete one.
+    """
+    from reelstats.session import new_run_dir
+    published, topic = PublishedWarehouse(spark, new_run_dir(spark, "published")), _topic(spark, tables)
+    run = published.new_run()
+    published.publish(run, backfill(run, topic))
+    run_day(published.new_run(), topic, day, stop_after="clean")
+    return published.read("top").select("event_date", "rank", "video_id", "pv")
+
+
 def warehouse_rebuild_from_landing(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild detail, summary and top of every date in a landed raw layer.
 

@@ -90,6 +90,27 @@ def topic_kafka_stream(spark: SparkSession, servers: str, topic: str = "user-beh
     return kafka_records(reader.load())
 
 
+def topic_kafka_range(spark: SparkSession, servers: str, start: dt.datetime, end: dt.datetime,
+                      topic: str = "user-behavior", **options: str) -> DataFrame:
+    """The records of ``[start, end)`` by message time, read from Kafka as one batch.
+
+    Kafka looks the two times up in each partition, so only the offsets between
+    them are read.  A partition without a record since ``start`` gives none.
+    Times need a time zone.  Needs the Kafka connector on the classpath.
+    """
+    if start.tzinfo is None or end.tzinfo is None:
+        raise ValueError("start and end need a time zone")
+    reader = (spark.read.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingTimestamp", str(round(start.timestamp() * 1000)))
+              .option("startingOffsetsByTimestampStrategy", "latest")
+              .option("endingTimestamp", str(round(end.timestamp() * 1000))))
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return kafka_records(reader.load())
+
+
 def kafka_records(frame: DataFrame) -> DataFrame:
     """Map Kafka's source columns onto the topic dump's columns."""
     return frame.select(

@@ -3,6 +3,7 @@
 from test_warehouse import EVENTS, _topic
 
 from reelstats.__main__ import main
+from reelstats.sources.publishing import PublishedWarehouse
 from reelstats.sources.warehouse import Warehouse
 
 
@@ -15,3 +16,8 @@ def test_daily_run_and_rebuild_from_the_command_line(spark, tmp_path, capsys):
     main(["rebuild", "--warehouse", warehouse, "--dates", "2024-03-09"])
     top = [tuple(r) for r in Warehouse(spark, warehouse).read("top").orderBy("rank").collect()]
     assert top == [("v1", 2, 1, "2024-03-09"), ("v2", 0, 2, "2024-03-09")]
+    published = str(tmp_path / "published")
+    main(["daily-run", "--publish", "--topic", topic, "--warehouse", published, "--date", "2024-03-09"])
+    main(["rebuild", "--publish", "--warehouse", published, "--dates", "2024-03-09"])
+    seen = PublishedWarehouse(spark, published)
+    assert [tuple(r) for r in seen.read("top").orderBy("rank").collect()] == top and seen.number() == 2

@@ -38,6 +38,7 @@ QUERIES = {
     "daily_warehouse_run": daily.daily_warehouse_run,
     "daily_warehouse_retry": daily.daily_warehouse_retry,
     "daily_warehouse_backfill": daily.daily_warehouse_backfill,
+    "daily_warehouse_published": daily.daily_warehouse_published,
     "warehouse_rebuild_from_landing": daily.warehouse_rebuild_from_landing,
     "parse_events_coerced": live.parse_events_coerced,
     "live_parse_rejects": live.live_parse_rejects,
