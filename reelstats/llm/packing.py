@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.common import checkpointed, held, map_rows, running_total, utf8
-from reelstats.llm.tokens import WordIds, tokenizer_file
+from reelstats.llm.tokens import RECENT, WordIds, tokenizer_file
 
 
 def token_pieces(docs: DataFrame, path: str, size: int, end: int = 0, keep_ids: bool = False) -> DataFrame:
     """Each document's token ids and an end id, cut every ``size`` tokens."""
     def make():
-        encode = held(WordIds, path)
+        # Ids that are kept take memory in the worker too, so it remembers fewer words beside them.
+        encode = held(WordIds, path, RECENT // 2 if keep_ids else RECENT)
         last = end.to_bytes(4, "little")
 
         def step(batch):

@@ -229,9 +229,9 @@ class Recent(dict):
 class WordIds:
     """Token ids of texts as little-endian 32-bit bytes, word by word from the tokenizers library."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, recent: int = RECENT):
         self.split = WordSplitter(path)
-        self.words, self.pieces = Recent(self.word, RECENT), Recent(self.piece, RECENT // 4)
+        self.words, self.pieces = Recent(self.word, recent), Recent(self.piece, recent // 4)
 
     def piece(self, piece: str) -> bytes:
         return b"".join([t.id.to_bytes(4, "little") for t in self.split.tokenizer.model.tokenize(piece)])
