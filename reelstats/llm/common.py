@@ -14,8 +14,8 @@ from reelstats.session import shared_dir
 
 #: Rows that a Python worker turns into results together; bounds the copies it holds.
 ROWS = 2048
-#: Hash ranges that a running total splits each group into.
-RANGES = 4096
+#: Hash ranges that a running total splits each group into, at least, and rows that a range of the largest may hold.
+RANGES, RANGE_ROWS = 4096, 1 << 14
 
 
 def utf8(column: str) -> Column:
@@ -85,22 +85,23 @@ def sampled(docs: DataFrame, most: int) -> DataFrame:
 
 
 def running_total(frame: DataFrame, group: str, value: str, order: list[str], alias: str,
-                  offsets_of: DataFrame | None = None) -> DataFrame:
+                  count: int) -> DataFrame:
     """Add ``alias``: the sum of ``value`` over the earlier rows of the same ``group``.
 
     Rows are ordered by a hash of ``order``, which deals them out at random
-    but alike in every run.  The hash range is cut into fixed slices, the
-    slices are summed per group, and each slice starts at the sum of those
-    before it; a group of any size is thus spread over many tasks.
-    ``offsets_of`` may hold the same rows without their wide columns, to sum
-    the slices from.  ``group`` must not be null.
+    but alike in every run.  The hash range is cut into slices, more of them for
+    more rows, the slices are summed per group, and each slice starts at the sum
+    of those before it; a group of any size is thus spread over many tasks.
+    ``count`` is the number of rows.  ``group`` must not be null.
     """
+    ranges = max(RANGES, 1 << (count // RANGE_ROWS).bit_length())
+
     def sliced(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("_hash", F.xxhash64(*order))
-        return rows.withColumn("_slice", F.pmod(F.shiftright("_hash", 64 - RANGES.bit_length() + 1), F.lit(RANGES)))
+        return rows.withColumn("_slice", F.pmod(F.shiftright("_hash", 64 - ranges.bit_length() + 1), F.lit(ranges)))
 
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (sliced(frame if offsets_of is None else offsets_of)
+    starts = (sliced(frame)
               .groupBy(group, "_slice").agg(F.sum(value).alias("_sum"))
               .select(group, "_slice", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start")))
     within = (Window.partitionBy(group, "_slice").orderBy("_hash", *order)

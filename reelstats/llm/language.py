@@ -21,51 +21,71 @@ from pyspark.sql.types import StructType
 
 from reelstats.llm.common import map_rows
 
-#: Letters are told apart by code point modulo this; 0 stands for all between words.
-LETTERS = 40
 DIMENSIONS = 512
 RUN = 3
+#: Bits that number a letter within a run, and runs that are bound at once.
+BITS, BLOCK = 21, 2048
+#: Runs of several texts that wait to be bound once for all of them.
+TOGETHER = 1 << 20
 UNKNOWN = "und"
-EDGE = np.zeros(1, np.uint8)
+EDGE = np.zeros(1, np.int64)
 
 
 @cache
 def _alphabet() -> np.ndarray:
-    """Symbol of each code point, in lower case; 0 if it is no letter."""
-    own = np.zeros(sys.maxunicode + 1, np.uint8)
+    """The lower case of each code point; 0, which stands for all between words, if it is no letter."""
+    own = np.zeros(sys.maxunicode + 1, np.int32)
     for point in range(len(own)):
         char = chr(point)
         if char.isalpha():
-            low = ord(char.lower()[0])
-            own[point] = low - 96 if 97 <= low < 123 else 27 + low % (LETTERS - 27)
+            own[point] = ord(char.lower()[0])
     return own
 
 
 class Profiles:
-    """Vectors of letter runs and of texts; the same in every process."""
+    """Vectors of letter runs and of texts; the same in every process.
+
+    A letter's vector is drawn when it is first met, with its code point as
+    the seed.
+    """
 
     def __init__(self, dimensions: int = DIMENSIONS, seed: int = 7):
-        letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (LETTERS, dimensions))
-        first, second, self.third = (np.roll(letters, RUN - 1 - place, axis=1) for place in range(RUN))
-        self.pairs = (first[:, None] * second[None, :]).reshape(-1, dimensions)
+        self.dimensions, self.seed = dimensions, seed
         self.alphabet = _alphabet()
+        self.rows = np.full(len(self.alphabet), -1, np.int32)
+        self.turned = [np.empty((0, dimensions), np.int8)] * RUN
 
     def runs(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The distinct runs of a text that hold a letter, and how often each occurs."""
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
         symbols = self.alphabet[points]
-        last = np.append(np.uint8(0), symbols[:-1])
-        symbols = np.concatenate([EDGE, symbols[(symbols > 0) | (last > 0)], EDGE]).astype(np.uint16)
-        runs = (symbols[:-2] * LETTERS + symbols[1:-1]) * LETTERS + symbols[2:]
-        runs = np.sort(runs[symbols[1:-1] > 0], kind="stable")  # a radix sort for 16 bits
-        ends = np.flatnonzero(np.append(runs[1:] != runs[:-1], len(runs) > 0))
-        return runs[ends].astype(np.int64), np.diff(ends, prepend=-1)
-
-    def bind(self, runs: np.ndarray) -> np.ndarray:
-        return self.pairs[runs // LETTERS] * self.third[runs % LETTERS]
+        last = np.append(np.int32(0), symbols[:-1])
+        symbols = np.concatenate([EDGE, symbols[(symbols > 0) | (last > 0)], EDGE])
+        runs = (symbols[:-2] << 2 * BITS) + (symbols[1:-1] << BITS) + symbols[2:]
+        return np.unique(runs[symbols[1:-1] > 0], return_counts=True)
+
+    def meet(self, points: np.ndarray) -> None:
+        """Draw the vectors of new letters and permute them for each place in a run."""
+        new = np.unique(points[self.rows[points] < 0])
+        if len(new):
+            known = len(self.turned[0])
+            self.rows[new] = np.arange(known, known + len(new))
+            drawn = np.array([np.random.default_rng((self.seed, int(p))).integers(0, 2, self.dimensions) for p in new])
+            self.turned = [np.concatenate([own, np.roll(drawn * 2 - 1, RUN - 1 - place, axis=1).astype(np.int8)])
+                           for place, own in enumerate(self.turned)]
 
     def bundle(self, runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return counts.astype(np.float32) @ self.bind(runs).astype(np.float32)
+        """The sum of the runs' vectors, each as often as it occurs."""
+        letters = [runs >> BITS * (RUN - 1 - place) & (1 << BITS) - 1 for place in range(RUN)]
+        self.meet(np.concatenate(letters))
+        total = np.zeros(self.dimensions)
+        for at in range(0, len(runs), BLOCK):
+            bound, *others = (own.take(self.rows[points[at:at + BLOCK]], axis=0)
+                              for own, points in zip(self.turned, letters))
+            for other in others:
+                bound *= other
+            total += counts[at:at + BLOCK].astype(np.float32) @ bound.astype(np.float32)
+        return total
 
 
 def learn_languages(docs: DataFrame) -> dict[str, np.ndarray]:
@@ -76,17 +96,26 @@ def learn_languages(docs: DataFrame) -> dict[str, np.ndarray]:
     per language, come to the driver.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        profiles, sums = Profiles(), {}
+        profiles, sums, waiting, size = Profiles(), {}, {}, 0
+
+        def add_waiting():
+            for lang, found in waiting.items():
+                runs, shares = map(np.concatenate, zip(*found))
+                distinct, which = np.unique(runs, return_inverse=True)
+                sums[lang] = sums.get(lang, 0) + profiles.bundle(distinct, np.bincount(which, shares))
+            waiting.clear()
+
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 runs, counts = profiles.runs(text)
                 if len(runs):
-                    tally = sums.setdefault(lang, np.zeros(LETTERS ** RUN))
-                    tally[runs] += counts / counts.sum()
-        for lang, tally in sums.items():
-            total = np.zeros(DIMENSIONS)
-            for runs in np.array_split(np.flatnonzero(tally), 64):
-                total += profiles.bundle(runs, tally[runs])
+                    waiting.setdefault(lang, []).append((runs, counts / counts.sum()))
+                    size += len(runs)
+                if size > TOGETHER:
+                    add_waiting()
+                    size = 0
+        add_waiting()
+        for lang, total in sums.items():
             yield pa.RecordBatch.from_pydict({"lang": [lang] * DIMENSIONS, "i": np.arange(DIMENSIONS), "x": total})
 
     rows = (docs.where("lang is not null and text is not null").select("lang", "text")
@@ -142,9 +171,9 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     Languages are learned from the rows of ``docs`` that name theirs.  If none
     does, ``lang`` stays as it was.
     """
-    row = docs.select(F.struct("*").alias("row"), "text")
+    row = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row"), "text")
     learned = learn_languages(docs.where(F.col("lang") != UNKNOWN))
     # An empty profile takes every text with a letter.
     found = identify(row, learned or {"": np.zeros(DIMENSIONS)}).where(F.col("lang_pred") != UNKNOWN)
-    return found.select(*[F.col("lang_pred").alias("lang") if f.name == "lang" and learned
-                          else F.col("row").getField(f.name).alias(f.name) for f in docs.schema])
+    own = {"text": F.col("text")} | ({"lang": F.col("lang_pred").alias("lang")} if learned else {})
+    return found.select(*[own[f.name] if f.name in own else F.col("row").getField(f.name).alias(f.name) for f in docs.schema])

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.common import checkpointed, map_rows, running_total, utf8
 
 #: What separates words: space, tab, line breaks, vertical tab and form feed.
 BLANKS = r"[ \t\n\x0B\f\r]"
+WORD = r"[^ \t\n\x0B\f\r]+"
+#: Sources whose cuts, one short row each, are sent to every task; those of more sources are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
 
 
 def with_sizes(rows: DataFrame) -> DataFrame:
@@ -55,54 +58,81 @@ def source_budgets(sizes: DataFrame, weights: Sequence[float], share: float, mos
                     F.least("_limit", F.col("_weight") * F.max("_level").over(everything)).alias("target")))
 
 
-def shares(rows: DataFrame, sizes: DataFrame, order: list[str], weights: Sequence[float] = (3, 1, 2),
-           share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """Add ``source_size, target, taken`` to rows with ``source, size``.
+def in_line(sizes: DataFrame, order: list[str], weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
+            most: float = 2.0) -> DataFrame:
+    """Add ``source_size, target, rounds, cut, before`` to rows with ``source, size``.
 
-    ``taken`` counts the words that the mix takes of a row, repeats included:
-    whole rounds, then the words up to the cut.  ``sizes`` holds the same rows
-    without wide columns.  A row without words gives none.
+    The mix takes all of a source ``rounds`` times and then its first ``cut``
+    words; ``before`` is where on that line the row begins.  ``sizes`` should
+    be checkpointed and narrow.
     """
     budgets = checkpointed(source_budgets(sizes, weights, share, most))
-
-    def joined(frame: DataFrame) -> DataFrame:
-        found = frame.join(budgets.withColumnRenamed("source", "_source"),
-                           F.col("source").eqNullSafe(F.col("_source")))
-        return found.drop("_source")
-
-    lined = running_total(joined(rows), "source_id", "size", order, "_before",
-                          offsets_of=joined(sizes))
+    joined = sizes.join(budgets.withColumnRenamed("source", "_source"),
+                        F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     words = F.round("target").cast("long")
     rounds = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
-    cut = words - rounds * F.col("source_size")
-    taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), cut - F.col("_before")))
-    return lined.withColumn("taken", taken.cast("long")).drop("source_id", "_before")
+    return (running_total(joined, "source_id", "size", order, "before", sizes.count())
+            .withColumn("rounds", rounds).withColumn("cut", words - F.col("rounds") * F.col("source_size")))
 
 
 def mix_sizes(docs: DataFrame, **options) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` of every document; see ``shares``."""
+    """``doc_id, size, source_size, target, taken`` of every document.
+
+    ``taken`` counts the words that the mix takes of it, repeats included:
+    whole rounds, then the words up to the cut.  A document without words
+    gives none.
+    """
     sizes = checkpointed(with_sizes(docs.select("doc_id", "source", utf8("text").alias("body"))))
-    return (shares(sizes, sizes, ["doc_id", "size"], **options)
+    taken = F.col("rounds") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), F.col("cut") - F.col("before")))
+    return (in_line(sizes, ["doc_id", "size"], **options).withColumn("taken", taken.cast("long"))
             .select("doc_id", "size", "source_size", "target", "taken"))
 
 
+def cuts(docs: DataFrame, **options) -> DataFrame:
+    """``source, rounds, cut_place, cut_words`` of each source with words.
+
+    The mix takes all its documents ``rounds`` times, those before
+    ``cut_place`` once more, and ``cut_words`` words of the one that is there.
+    Copies of one document are in the same place and share the words left.
+    """
+    rows = docs.select("source", F.xxhash64("doc_id", "text").alias("digest"), utf8("text").alias("body"))
+    lined = in_line(checkpointed(with_sizes(rows)), ["digest"], **options)
+    return (lined.groupBy("source", "digest", "rounds", "cut")
+            .agg(F.min("before").alias("before"), F.sum("size").alias("sum"), F.count("*").alias("copies"))
+            .where("before <= cut and cut < before + sum")
+            .select("source", "rounds", place(F.col("digest")).alias("cut_place"),
+                    F.floor((F.col("cut") - F.col("before")) / F.col("copies")).cast("int").alias("cut_words")))
+
+
+def place(digest: Column) -> Column:
+    """A number that grows along a source's line, which running totals follow by unsigned hashes."""
+    return F.xxhash64(digest).bitwiseXOR(F.lit(-1 << 63))
+
+
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents themselves, in the columns of ``docs``.
 
     A document that the mix takes more than once appears as often.  The one at
     the cut of its source ends after the words taken, with ``n_chars`` to
-    match.  Documents without words, or beyond the cut, do not appear.
+    match; if it has copies, each gives an equal number of these words, so up
+    to a word for each copy is left out.  Documents without words, or beyond
+    the cut, do not appear.  Only hashes and sizes are sorted; whole texts
+    stay in the tasks that read them.
     """
-    rows = with_sizes(docs.select("doc_id", "source", F.struct("*").alias("row"), utf8("text").alias("body")))
-    small = checkpointed(with_sizes(docs.select("doc_id", "source", utf8("text").alias("body"))))
-    taken = shares(rows, small, ["doc_id", "size"], **options).where("taken > 0")
-    copies = taken.withColumn("_words", F.explode(F.expr(
-        "transform(sequence(0, cast((taken - 1) / size as int)), i -> least(size, taken - i * size))")))
-    whole = F.col("row.text")
-    begun = F.array_join(F.slice(F.regexp_extract_all(whole, F.lit(f"({BLANKS}*[^ \\t\\n\\x0B\\f\\r]+)"), F.lit(1)),
-                                 F.lit(1), F.col("_words").cast("int")), "")
-    copies = copies.withColumn("_text", F.when(F.col("_words") < F.col("size"), begun).otherwise(whole))
-    new = {"text": F.col("_text"), "n_chars": F.when(F.col("_words") < F.col("size"), F.length("_text"))
-           .otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None}
+    found = checkpointed(cuts(docs, **options).withColumnRenamed("source", "_source"))
+    if found.count() <= BROADCAST_SOURCES:
+        found = F.broadcast(found)
+    rows = docs.where(F.col("text").rlike(WORD)).select(
+        F.struct("*").alias("row"), F.col("source").alias("source"), place(F.xxhash64("doc_id", "text")).alias("place"))
+    # Null stands for a whole text, a number for the words of one that is cut.
+    whole = F.expr("array_repeat(cast(null as int), cast(rounds + if(place < cut_place, 1, 0) as int))")
+    part = F.expr("if(place = cut_place and cut_words > 0, array(cut_words), cast(array() as array<int>))")
+    copies = (rows.join(found, F.col("source").eqNullSafe(F.col("_source")))
+              .select("row", F.explode(F.concat(whole, part)).alias("words")))
+    begun = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(f"({BLANKS}*{WORD})"), F.lit(1)),
+                                 F.lit(1), F.col("words")), "")
+    copies = copies.withColumn("text", F.when(F.col("words").isNull(), F.col("row.text")).otherwise(begun))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("words").isNull(), F.col("row.n_chars"))
+           .otherwise(F.length("text")) if "n_chars" in docs.columns else None}
     return copies.select(*[new[f.name].cast(f.dataType).alias(f.name) if f.name in new
                            else F.col("row").getField(f.name).alias(f.name) for f in docs.schema])

@@ -142,7 +142,8 @@ def pack(docs: DataFrame, path: str | None = None, size: int = 2048, keep_ids: b
     pieces = checkpointed(pieces.withColumn("_one", F.lit(1)))
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``size`` rows
     plan = docs.sparkSession.sparkContext.broadcast(packing_plan(counts, size))
-    numbered = running_total(pieces, "length", "_one", ["doc_id", "piece", "start"], "_number")
+    numbered = running_total(pieces, "length", "_one", ["doc_id", "piece", "start"], "_number",
+                             sum(counts.values()))
 
     # Only the two numbers go through Python; the ids stay where they are.
     @F.pandas_udf("sequence_id long, offset long")

@@ -6,7 +6,9 @@ characters, one of random strings and one of ordinary identifiers, say how
 much likelier a string is as the one than as the other.  The first is trained
 on drawn strings, the second on names made of common words and on words of the
 same corpus that no pattern touches.  Drawn strings that the models have not
-seen set the ratio from which a string counts as random.
+seen set the ratio from which a string counts as random.  Of names made of
+common words and numbers, fewer than 1 in 200 pass for random; of long numbers
+behind a word, such as ``ISBN9783161484100``, about 1 in 30.
 """
 
 from __future__ import annotations

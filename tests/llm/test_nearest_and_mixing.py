@@ -77,3 +77,21 @@ def test_mix_meets_every_budget(odd_docs, no_docs):
     assert mixed.columns == odd_docs.columns
     assert sum(len(r["text"].split()) for r in mixed.collect()) == sum(taken.values())
     assert mix_sizes(no_docs).count() == mix(no_docs).count() == 0
+
+
+def test_mix_repeats_whole_documents_and_cuts_one_of_each_source(spark):
+    rows = [(i, "".join(f"w{i}.{j} \n" for j in range(i % 13)), "abc"[i % 7 % 3], 1) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    times, begun = {}, {}
+    for r in mix(docs).collect():
+        whole = rows[r["doc_id"]][1]
+        if r["text"] == whole:
+            times.setdefault(r["source"], {}).setdefault(r["doc_id"], []).append(1)
+        else:
+            assert whole.startswith(r["text"]) and r["n_chars"] == len(r["text"])
+            begun[r["source"]] = begun.get(r["source"], 0) + 1
+    sizes = {s: sum(i % 13 for i, _, of, _ in rows if of == s) for s in "abc"}
+    for source, target in budgets(sizes).items():
+        often = int(round(target) // sizes[source])
+        mine = [len(times.get(source, {}).get(i, [])) for i, _, of, _ in rows if of == source and i % 13]
+        assert set(mine) <= {often, often + 1} and begun.get(source, 0) <= 1

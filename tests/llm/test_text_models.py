@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from reelstats.llm.language import in_known_language, predict_languages
 from reelstats.llm.quality import learn_quality, score_quality
 from reelstats.llm.secret_scan import (ALPHABETS, CANDIDATE, HAS_BOTH, MarkovPair, all_spans, find_secrets, known_spans,
-                                       random_strings, redacted, train, without_secrets)
+                                       ordinary_names, random_strings, redacted, train, without_secrets)
 
-SYLLABLES = {"aa": "ka lo mi tu re sa no".split(), "bb": "sch wer ung ein mit ter zu".split()}
+#: Made-up languages, two of which share a script that is not Latin.
+SYLLABLES = {"aa": "ka lo mi tu re sa no".split(), "bb": "sch wer ung ein mit ter zu".split(),
+             "cc": "по ла ни го ре во да".split(), "dd": "ій ще ла ні гу ює да".split()}
 
 
 def text_of(rng, lang, count):
@@ -60,12 +62,13 @@ def test_secrets_of_odd_documents(odd_docs, no_docs):
 def test_languages_on_held_out_texts(spark, odd_docs, no_docs):
     rng = random.Random(5)
     rows = [(i, text_of(rng, lang, 30), lang) for i in range(200) for lang in SYLLABLES]
-    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 !?", None)], "doc_id long, text string, lang string")
-    got = predict_languages(docs, F.col("doc_id") % 4 == 1).collect()
+    rows = [(i, text, lang) for i, (_, text, lang) in enumerate(rows)]
+    docs = spark.createDataFrame([*rows, (9000, None, "aa"), (9001, "12 !?", None)], "doc_id long, text string, lang string")
+    got = predict_languages(docs, F.col("doc_id") % 5 == 1).collect()
     right = {(i, lang) for i, _, lang in rows}
-    held = [r for r in got if r["held_out"] and r["doc_id"] < 900]
-    assert sum((r["doc_id"], r["lang_pred"]) in right for r in held) >= 0.5 * len(held)
-    assert {(r["lang_pred"], r["score"]) for r in got if r["doc_id"] >= 900} == {("und", 0.0)}
+    held = [r for r in got if r["held_out"] and r["doc_id"] < 9000]
+    assert sum((r["doc_id"], r["lang_pred"]) in right for r in held) >= 0.95 * len(held)
+    assert {(r["lang_pred"], r["score"]) for r in got if r["doc_id"] >= 9000} == {("und", 0.0)}
     kept = in_known_language(odd_docs)
     assert kept.columns == odd_docs.columns
     assert {r["doc_id"] for r in odd_docs.collect()} - {r["doc_id"] for r in kept.collect()} == {0, 3, 6}
@@ -134,3 +137,14 @@ def test_secrets_of_a_very_long_text():
                and models.score(m[0]) >= models.threshold and not any(s < m.end() and m.start() < e for s, _, e in known_spans(few))]
     assert all_spans(few, models) == (known_spans(few), sorted(known_spans(few) + outside)) and outside
     assert len(known) >= 60_000 and len(spans) > len(known)
+
+
+def test_false_alarms_on_ordinary_names():
+    models = MarkovPair(random_strings(5000), ordinary_names(5000))
+    # Made-up names that the models have not seen, and numbers as shops, logs and addresses write them.
+    rng = random.Random(3)
+    names = [n for n in ordinary_names(4000, seed=99) if CANDIDATE.fullmatch(n) and HAS_BOTH.match(n)]
+    numbers = [f"{front}{rng.randrange(10 ** 12, 10 ** 13)}" for front in ("ISBN", "EAN-", "order_", "invoice-") for _ in range(200)]
+    flagged = [[models.score(n) >= models.threshold for n in group] for group in (names, numbers)]
+    assert len(names) > 1000 and sum(flagged[0]) <= 0.005 * len(names)
+    assert sum(flagged[1]) <= 0.05 * len(numbers)
