@@ -20,8 +20,10 @@ from reelstats.llm.common import map_rows, utf8
 
 #: Documents of each label to learn from.
 SAMPLE_DOCS = 3_000
-#: Bytes of a dictionary, and of each text that may go into one.
-DICTIONARY, EXCERPT = 112_640, 8_192
+#: Bytes of a dictionary, and of what stands for a long text when one is built.
+DICTIONARY, SUMMARY = 112_640, 8_192
+#: The match offsets 1, 4 and 8, after which the content of a dictionary begins.
+OFFSETS = np.array([1, 4, 8], "<u4").tobytes()
 BLOCK = 1_024
 LEVEL = 3
 GOOD_FROM = 0.3
@@ -47,13 +49,20 @@ def _ready(raw: bytes) -> zstandard.ZstdCompressionDict:
     return made
 
 
-def excerpt(text: bytes) -> bytes:
-    """The text; of one longer than ``EXCERPT``, blocks spread evenly from its begin to its end."""
-    if len(text) <= EXCERPT:
+def summary(text: bytes) -> bytes:
+    """The text; of one longer than ``SUMMARY``, the passages that stand for most of it.
+
+    They are the content of a dictionary trained on all its blocks, or blocks
+    spread evenly if nothing in the text repeats.
+    """
+    if len(text) <= SUMMARY:
         return text
-    count = EXCERPT // BLOCK
-    starts = [(len(text) - BLOCK) * i // (count - 1) for i in range(count)]
-    return b"".join(text[at:at + BLOCK] for at in starts)
+    blocks = [text[at:at + BLOCK] for at in range(0, len(text), BLOCK)]
+    try:
+        made = zstandard.train_dictionary(SUMMARY, blocks, k=200, d=8, level=LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(blocks[len(blocks) * i * BLOCK // SUMMARY] for i in range(SUMMARY // BLOCK))
+    return made[made.index(OFFSETS) + len(OFFSETS):]
 
 
 def dictionary(texts: list[bytes]) -> bytes:
@@ -90,8 +99,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from ``labels`` with ``doc_id, quality`` and their texts in ``docs``.
 
     Of each label the ``SAMPLE_DOCS`` documents with the lowest id hashes are
-    read, however long they are; two thirds build its dictionary and one third
-    fits the curve, in which the labels weigh as often as they occur.  Excerpts
+    read as a whole; two thirds build its dictionary and one third
+    fits the curve, in which the labels weigh as often as they occur.  Summaries
     for the dictionaries and the features of whole texts come to the driver,
     whole texts do not.  With one label or none, the model gives all texts the
     share of good labels, or one half.
@@ -104,10 +113,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     kind = docs.schema["doc_id"].dataType.simpleString()
     bodies = docs.select("doc_id", utf8("text").alias("body"))
 
-    def make_excerpts():
-        return lambda batch: batch | {"body": [excerpt(t) for t in batch["body"].to_pylist()]}
+    def make_summaries():
+        return lambda batch: batch | {"body": [summary(t) for t in batch["body"].to_pylist()]}
 
-    rows = (map_rows(bodies.join(chosen, "doc_id"), make_excerpts, f"doc_id {kind}, quality int, body binary")
+    rows = (map_rows(bodies.join(chosen, "doc_id"), make_summaries, f"doc_id {kind}, quality int, body binary")
             .orderBy(order, "doc_id", "body").collect())
     texts: dict[int, dict[object, list[bytes]]] = {0: {}, 1: {}}
     for doc, label, body in rows:
