@@ -167,26 +167,45 @@ def by_file(search, columns: list[str], filed: DataFrame) -> DataFrame:
 def likely_pairs(classes: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of codes that span what each file may link.
 
-    In a file too large for one task, every block also gets the file's first document.
+    A file too large for one task is cut into blocks, and each is searched on its
+    own.  What is then outside of the file's largest tree meets all the rest.
     """
     filed = classes.select("code", "size", "sketch", F.explode("keys").alias("key"))
-    large = checkpointed(filed.groupBy("key").agg(F.count("*").alias("count"), F.min("code").alias("host"))
-                         .where(F.col("count") > BLOCK).select("key", "host", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-    own = filed.withColumn("block", F.lit(0))
-    if not large.isEmpty():
-        inside = filed.join(large, "key")
-        block = F.when(F.col("code") == F.col("host"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
-            F.array(F.pmod(F.xxhash64("code"), F.col("blocks")).cast("int")))
-        own = (filed.join(large, "key", "left_anti").withColumn("block", F.lit(0))
-               .unionByName(inside.withColumn("block", F.explode(block)).select(own.columns)))
+    large = checkpointed(filed.groupBy("key").agg(F.count("*").alias("count")).where(F.col("count") > BLOCK))
 
     def search(rows: pa.Table) -> Iterator[tuple[bytes, bytes, int]]:
         codes = rows.column("code").to_pylist()
+        trees = rows.column("tree").to_pylist() if "tree" in rows.column_names else codes
         sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(rows), -1)
         for one, other, bits in spanning_tree(sketches, rows.column("size").to_numpy(), percent):
-            yield codes[one], codes[other], bits
+            if trees[one] != trees[other]:
+                yield codes[one], codes[other], bits
 
-    return by_file(search, ["key", "block"], own)
+    if large.isEmpty():
+        return by_file(search, ["key", "block"], filed.withColumn("block", F.lit(0)))
+    block = F.pmod(F.xxhash64("code"), F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)))
+    pairs = checkpointed(by_file(search, ["key", "block"], filed.join(large, "key", "left").withColumn("block", block).drop("count")))
+    trees = named_groups(classes.select("code"), pairs, "tree")
+    apart = between_trees(filed.join(large.select("key"), "key", "left_semi").join(trees, "code"))
+    return pairs.unionByName(by_file(search, ["key", "block"], apart))
+
+
+def between_trees(filed: DataFrame) -> DataFrame:
+    """Rows of files with several trees, copied to a ``block`` for every two parts of a file that may hold new pairs.
+
+    The largest tree of a file and the documents outside of it are cut into parts of
+    half a block.  Every part meets every other, but for two of the largest tree.
+    """
+    found = filed.groupBy("key", "tree").agg(F.count("*").alias("count"))
+    found = (found.groupBy("key").agg(F.max_by("tree", F.struct("count", "tree")).alias("host"), F.max("count").alias("inside"),
+                                      F.sum("count").alias("count")).where("count > inside")
+             .select("key", "host", F.ceil(F.col("inside") * 2 / BLOCK).alias("inner"),
+                     F.ceil((F.col("count") - F.col("inside")) * 2 / BLOCK).alias("outer")))
+    inner, outer, inside = F.col("inner"), F.col("outer"), F.col("tree") == F.col("host")
+    part = F.when(inside, outer + F.pmod(F.xxhash64("code"), inner)).otherwise(F.pmod(F.xxhash64("code"), outer))
+    others = F.sequence(F.lit(0).cast("long"), F.when(inside, outer).otherwise(outer + inner) - 1)
+    rows = filed.join(found, "key").withColumn("part", part).withColumn("other", F.explode(others)).where("part != other")
+    return rows.withColumn("block", F.least("part", "other") * (inner + outer) + F.greatest("part", "other")).select(*filed.columns, "block")
 
 
 def nearest_pairs(pairs: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from reelstats.llm import resemblance
-from reelstats.llm.resemblance import DOUBT, differing_bits, odd_sketches, resembling, samples
+from reelstats.llm.components import components
+from reelstats.llm.resemblance import DOUBT, differing_bits, likely_pairs, odd_sketches, resembling, samples
 
 
 def all_pairs(rows, percent=85, words=3):
@@ -64,6 +65,21 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, block, shing
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+@pytest.mark.parametrize("block", [4000, 8])
+def test_a_file_of_any_size_joins_all_that_may_be_linked(spark, monkeypatch, block):
+    monkeypatch.setattr(resemblance, "BLOCK", block)
+    rng = random.Random(7)
+    rows, groups = [], []
+    for size in [30, *[2] * 20, *[1] * 10]:  # made-up bitmaps: alike within a group, unrelated between groups
+        sketch = rng.randbytes(64)
+        groups.append(sorted(rng.randbytes(16) for _ in range(size)))
+        rows += [(bytearray(code), 100, bytearray(sketch), [1]) for code in groups[-1]]
+    rng.shuffle(rows)
+    classes = spark.createDataFrame(rows, "code binary, size long, sketch binary, keys array<long>")
+    roots = {bytes(r["node"]): bytes(r["root"]) for r in components(likely_pairs(classes, 85)).collect()}
+    assert roots == {code: group[0] for group in groups for code in group[1:]}
+
+
 def test_groups_of_odd_documents(spark, odd_docs, no_docs):
     rows = [(r["doc_id"], r["text"]) for r in odd_docs.collect()] + [(None, odd_docs.collect()[5]["text"]), (None, "Nobody else")]
     extra = spark.createDataFrame(rows[-2:], "doc_id long, text string")
