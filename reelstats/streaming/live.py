@@ -342,27 +342,32 @@ def live_top_n_processing_time(spark: SparkSession, tables: str) -> DataFrame:
 
 def start_pv_uv_watermarked(records: DataFrame, path: str, checkpoint: str, width: str = "10 seconds",
                             delay: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
-    """Live PV/UV with Spark's watermarked aggregation, into a Parquet sink.
+    """Live PV/UV with Spark's watermarked aggregation, into a Parquet table.
 
-    The plain Structured Streaming form of the job: clicks are counted per
-    (window, video, user), then per (window, video), both in append mode, so
-    each closed window is written once by the exactly-once file sink and a
-    hot video's users spread over the state store's partitions.  The
+    The plain Structured Streaming form of the job: one aggregation keeps each
+    click once until its window closes, so a hot video's clicks spread over the
+    state store's partitions.  All clicks of a window leave it in one micro-batch,
+    which counts them per (window, video, user), then per (window, video), and
+    writes a folder of its own, the same one if it runs again.  The
     watermark advances once per micro-batch; clicks that share a
     micro-batch with the click closing their window are still counted.
     Use :class:`LiveWindowJob` where the one-click-at-a-time rule matters.
-    Replayed clicks count once; Spark keeps click ids until their window closes,
-    after which a replayed click is late.
+    Replayed clicks count once; after their window has closed they are late.
     """
-    clicks = _once_while_open(live_clicks(records, require_user=True), width, delay)
-    per_user = (clicks
-                .groupBy("window", "video_id", "user_id")
-                .agg(F.count(F.lit(1)).alias("n")))
-    per_video = (per_user.groupBy("window", "video_id")
-                 .agg(F.sum("n").cast("long").alias("pv"), F.count(F.lit(1)).alias("uv"))
-                 .select(F.col("window.end").alias("window_end"), "video_id", "pv", "uv"))
-    writer = (per_video.writeStream.outputMode("append").format("parquet")
-              .option("path", path).option("checkpointLocation", checkpoint))
+    clicks = live_clicks(records, require_user=True).withColumn("event_time", F.timestamp_seconds("event_sec"))
+    once = (clicks.withWatermark("event_time", delay)
+            .groupBy(F.window("event_time", width), "video_id", "user_id", *RECORD_KEY)
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .select(F.col("window.end").alias("window_end"), "video_id", "user_id", *RECORD_KEY))
+    serving = ParquetServing(path)
+
+    def count(closed: DataFrame, batch_id: int) -> None:
+        per_user = closed.groupBy("window_end", "video_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+        serving.write(per_user.groupBy("window_end", "video_id").agg(
+            F.sum("n").cast("long").alias("pv"), F.count(F.lit(1)).alias("uv")), batch_id)
+
+    writer = (once.writeStream.outputMode("append").foreachBatch(count)
+              .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -377,4 +382,4 @@ def live_pv_uv_watermarked(spark: SparkSession, tables: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(SERVING_SCHEMAS[PV_UV]).parquet(f"{run}/out")
+    return ParquetServing(f"{run}/out").read(spark, SERVING_SCHEMAS[PV_UV]).select("window_end", "video_id", "pv", "uv")
