@@ -79,7 +79,8 @@ def _as_written(text: Column, raw: Column, field: str, kind: Column) -> Column:
     value = F.replace(text, F.lit('"'), F.lit("")).try_cast("double")
     literals = F.regexp_extract_all(raw, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     literal = F.try_element_at(F.filter(literals, lambda x: x.try_cast("double") == value), F.lit(-1))
-    return F.when(rewritten & _number_kind(kind), F.coalesce(literal, text)).otherwise(text)
+    # One condition within the other: Spark may compute both sides of an "and" for every line.
+    return F.when(rewritten, F.when(_number_kind(kind), F.coalesce(literal, text)).otherwise(text)).otherwise(text)
 
 
 def _string_or_number(text: Column, raw: Column, field: str) -> Column:
@@ -142,7 +143,10 @@ def parse_json_events(frame: DataFrame, coerce: bool = False, raw: str = "raw_js
     once = F.explode(F.array(_elements(F.col(raw), schema)))
     parsed = frame.select(*keep, F.col(raw).alias("_raw"), once.alias("_elements"))
     parsed = parsed.select(*keep, "_raw", _only_object(F.col("_elements")).alias("_parsed"))
-    return parsed.select(*keep, *_fields(F.col("_raw"), F.col("_parsed"), coerce), "_raw", "_parsed")
+    # The fields likewise: each is checked once, however often it is filtered and used.
+    fields = F.struct(*_fields(F.col("_raw"), F.col("_parsed"), coerce))
+    parsed = parsed.select(*keep, "_raw", "_parsed", F.explode(F.array(fields)).alias("_fields"))
+    return parsed.select(*keep, "_fields.*", "_raw", "_parsed")
 
 
 def user_text(raw: Column) -> tuple[Column, Column]:
