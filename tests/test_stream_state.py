@@ -128,3 +128,4 @@ def test_click_ids_leave_the_watermarked_job(spark, tmp_path):
                                     str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=True)
     query.awaitTermination()
     assert max(op["numRowsTotal"] for p in query.recentProgress[3:] for op in p["stateOperators"]) <= 4
+    assert {len(p["stateOperators"]) for p in query.recentProgress} == {1}  # each click is kept once
