@@ -61,7 +61,7 @@ class WordSplitter:
         # Without capitals like U+018F, whose lower case leaves the range.
         plain = "".join(re.escape(c) for c in map(chr, (*range(0x21, 0x7F), *range(0xA1, 0x200)))
                         if max(c.lower()) < "\u0200")
-        self.is_plain = re.compile(f"[{plain}]+").fullmatch
+        self.common = re.compile(f"[{plain}]+").fullmatch
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.bytes_as_text = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0xA1, 0x200)}
 
@@ -77,11 +77,19 @@ class WordSplitter:
             found = found.replace(rf"\p{{{kind}}}", own)
         return re.compile(found)
 
+    def is_plain(self, word: str) -> bool:
+        """Whether a word has common Latin characters only."""
+        return word.isascii() and word.isprintable() and " " not in word or self.common(word) is not None
+
+    def plain(self, word: str) -> list[str]:
+        """The pre-tokens of a plain word, cut with the file's own pattern."""
+        parts = self.pattern.findall(word.lower())
+        return parts if word.isascii() else [p.translate(self.bytes_as_text) for p in parts]
+
     def __call__(self, word: str) -> list[str]:
         """The pre-tokens of one word without special tokens, bytes written as the vocabulary writes them."""
         if self.pattern is not None and self.is_plain(word):
-            parts = self.pattern.findall(word.lower())
-            return parts if word.isascii() else [p.translate(self.bytes_as_text) for p in parts]
+            return self.plain(word)
         normalizer, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         return [p for p, _ in cut.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)]
 
@@ -227,23 +235,30 @@ class Recent(dict):
 
 
 class WordIds:
-    """Token ids of texts as little-endian 32-bit bytes, word by word from the tokenizers library."""
+    """Token ids of texts as little-endian 32-bit bytes, word by word from the tokenizers library.
+
+    Words that differ in case or punctuation share their pre-tokens, so those are kept as well.
+    """
 
     def __init__(self, path: str, recent: int = RECENT):
         self.split = WordSplitter(path)
-        self.words, self.pieces = Recent(self.word, recent), Recent(self.piece, recent // 4)
+        self.split.config = None  # the library holds the merges itself
+        self.tokenize = self.split.tokenizer.model.tokenize
+        ids = 1 + max(self.split.tokenizer.get_vocab().values())
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(ids)]
+        self.words, self.pieces = Recent(self.word, recent), Recent(self.piece, recent // 2)
 
     def piece(self, piece: str) -> bytes:
-        return b"".join([t.id.to_bytes(4, "little") for t in self.split.tokenizer.model.tokenize(piece)])
+        found = self.tokenize(piece)
+        return self.id_bytes[found[0].id] if len(found) == 1 else b"".join([self.id_bytes[t.id] for t in found])
 
     def word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if self.split.pattern is None or "<" in text or not self.split.is_plain(text):
             ids = self.split.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes()
-        parts = self.split(text)
-        # A word that is one pre-token is kept as a word only.
-        return self.piece(parts[0]) if len(parts) == 1 else b"".join(map(self.pieces.__getitem__, parts))
+        parts = self.split.plain(text)
+        return self.pieces[parts[0]] if len(parts) == 1 else b"".join(map(self.pieces.__getitem__, parts))
 
     def __call__(self, text: bytes) -> bytes:
         return b"".join(map(self.words.__getitem__, text.split()))

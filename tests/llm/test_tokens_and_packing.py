@@ -34,6 +34,12 @@ def test_every_latin_letter_as_the_library_has_it(library):
     assert [np.frombuffer(ids(t.encode()), "<u4").tolist() for t in texts] == want
 
 
+def test_words_that_differ_in_case_are_merged_once():
+    ids = WordIds(tokenizer_file())
+    assert ids(b"River") == ids(b"river") == ids(b"RIVER")
+    assert list(ids.pieces) == ["river"]
+
+
 def test_counts_of_documents(odd_docs, no_docs, library):
     got = sorted(map(tuple, token_counts(odd_docs, limit=100).collect()))
     rows = [(r["doc_id"], r["text"] or "") for r in odd_docs.collect()]
