@@ -23,11 +23,12 @@ RECORD_KEY = ["topic_partition", "msg_offset"]
 def once_per_record(records: DataFrame) -> DataFrame:
     """One row per ``(topic_partition, msg_offset)``.
 
-    Hash-partitions on the record identity; the partial aggregation before
-    the exchange already folds copies that share an input split.  Callers
-    parse and project first so only narrow rows cross the shuffle.
+    Records are dealt out by their identity first and sorted only then, in
+    parts of bounded size: a file may be one large split, which a single task
+    would otherwise sort as a whole.  Callers parse and project first so only
+    narrow rows cross the shuffle.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    return records.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)
 
 
 def parse_day(day: str) -> dt.date:

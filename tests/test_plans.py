@@ -8,7 +8,7 @@ from reelstats.operators.cleaning import clean_lines
 from reelstats.operators.metrics import daily_summary
 from reelstats.operators.ranking import top_n
 from reelstats.plans import reports
-from reelstats.sources.topic import day_extract
+from reelstats.sources.topic import day_extract, once_per_record
 
 
 def _plan(frame) -> str:
@@ -28,6 +28,13 @@ def test_day_extract_pushes_the_time_range_to_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(msg_time), GreaterThanOrEqual(msg_time" in plan
 
 
+def test_records_are_dealt_out_before_they_are_sorted(spark, data_root):
+    topic = spark.read.parquet(f"{_folder(data_root)}/behavior_topic.parquet")
+    plan = _plan(once_per_record(topic)).split("\n\n")[0]  # the tree, from the result down to the scan
+    assert plan.count("Exchange") == 1
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_daily_top_n_limits_before_the_exchange(spark, data_root):
     detail = spark.read.parquet(f"{_folder(data_root)}/event_detail.parquet")
     plan = _plan(top_n(daily_summary(detail), "event_date", 10))
