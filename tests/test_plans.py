@@ -35,6 +35,12 @@ def test_records_are_dealt_out_before_they_are_sorted(spark, data_root):
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_a_day_is_dealt_out_before_it_is_sorted(spark, data_root):
+    topic = spark.read.parquet(f"{_folder(data_root)}/behavior_topic.parquet")
+    plan = _plan(day_extract(topic, "2024-03-09")).split("\n\n")[0]
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_daily_top_n_limits_before_the_exchange(spark, data_root):
     detail = spark.read.parquet(f"{_folder(data_root)}/event_detail.parquet")
     plan = _plan(top_n(daily_summary(detail), "event_date", 10))
