@@ -55,8 +55,8 @@ def _only_object(elements: Column) -> Column:
 
 def _kind_of_column(raw: Column, field: str) -> Column:
     """JSON kind of ``raw.field`` as Spark names it (BIGINT, STRING, ...)."""
-    # Like the text, of the last field of that name; a repeated field would fail a parse of the whole line.
-    return F.schema_of_variant(F.from_json(raw, f"{field} VARIANT", STRICT)[field])
+    # Like the text, of the last field of that name: the session lets fields repeat.
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(raw), f"$.{field}", "variant"))
 
 
 def _number_kind(kind: Column) -> Column:

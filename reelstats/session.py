@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 # state in RocksDB (off-heap, spills to local disk, checkpointed
 # incrementally) so that de-duplication and window state can outgrow memory.
 # The right side of an "and" is computed only where the left one holds: the
-# parse of events guards its costly checks that way.
+# parse of events guards its costly checks that way.  Of a JSON field that is
+# repeated, the last one counts.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,7 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.subexpressionElimination.skipForShortcutExpr": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -128,3 +128,9 @@ def test_numbers_as_written_beside_nested_and_repeated_fields(spark):
         assert {(r["user_id"], r["action"], r["timestamp"]) for r in got} == {(1, "click", 5)}
     acts = spark.createDataFrame([('{"action":1e400}',), ('{"action":"like","x":1,"x":2}',)], "raw_json string")
     assert [r["action"] for r in parse_json_events(acts, coerce=True).collect()] == [None, "like"]
+
+
+def test_last_of_repeated_fields_decides_its_kind(spark):
+    line = '{"user_id": 1, "video_id": 1.50, "video_id": {"a": 1, "a": 2}, "action": "like", "timestamp": 5}'  # made up
+    lines = spark.createDataFrame([(line,)], "raw_json string")
+    assert parse_json_events(lines).select("user_id", "video_id", "action").collect() == [(1, None, "like")]
