@@ -29,7 +29,7 @@ from reelstats.operators.cleaning import clean_lines
 from reelstats.operators.metrics import daily_summary
 from reelstats.operators.ranking import top_n
 from reelstats.sources.publishing import PublishedWarehouse
-from reelstats.sources.tables import read_table
+from reelstats.sources.tables import dealt_out, read_table
 from reelstats.sources.topic import RECORD_KEY, day_extract, msg_date, once_per_record
 from reelstats.sources.warehouse import LAYER_TABLES, Warehouse
 
@@ -48,6 +48,15 @@ def summary_rows(detail: DataFrame) -> DataFrame:
                                         "share_count", "event_date")
 
 
+def summary_of_stored(detail: DataFrame) -> DataFrame:
+    """:func:`summary_rows` of rows in a warehouse, in tasks of bounded size.
+
+    A task that counted users while it reads would keep nearly all rows of its files
+    in memory, as few repeat.  The files tell how many rows there are without being read.
+    """
+    return summary_rows(dealt_out(detail, detail.count(), "event_date", "video_id", "user_id"))
+
+
 def top_rows(summary: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
     return top_n(summary, "event_date", n).select("video_id", "pv", "rank", "event_date")
 
@@ -71,7 +80,7 @@ def run_day(wh: Warehouse, records: DataFrame, day: str, n: int = DEFAULT_TOP,
         detail = clean_lines(wh.read_date("raw", day), run_date=day)
         wh.overwrite_date("detail", detail, day)
     if "summarise" in stages:
-        wh.overwrite_date("summary", summary_rows(wh.read_date("detail", day)), day)
+        wh.overwrite_date("summary", summary_of_stored(wh.read_date("detail", day)), day)
     if "rank" in stages:
         wh.overwrite_date("top", top_rows(wh.read_date("summary", day), n), day)
     return leaderboard(wh, [day])
@@ -83,11 +92,10 @@ def land_records(wh: Warehouse, records: DataFrame, dates: Iterable[str] | None
     Each record lands once, under the UTC date of its message time.  Returns
     the dates landed.
     """
-    lines = once_per_record(records.select(*RECORD_KEY, "msg_time", "raw_json"))
+    counts = {r[0]: r[1] for r in records.groupBy(msg_date(records)).count().collect()}
+    lines = once_per_record(records.select(*RECORD_KEY, "msg_time", "raw_json"), sum(counts.values()))
     lines = lines.select("raw_json", msg_date(lines).alias("event_date"))
-    if dates is None:
-        dates = [r[0] for r in records.select(msg_date(records).alias("d")).distinct().collect()]
-    dates = sorted(d for d in dates if d is not None)
+    dates = sorted(d for d in (counts if dates is None else dates) if d is not None)
     wh.overwrite_dates("raw", lines.where(F.col("event_date").isin(dates)), dates)
     return dates
 
@@ -99,7 +107,7 @@ def append_records(wh: Warehouse, records: DataFrame) -> None:
     date of its message time.  Rows already in the raw layer stay as they
     are, repeats included.
     """
-    lines = once_per_record(records.select(*RECORD_KEY, "msg_time", "raw_json"))
+    lines = once_per_record(records.select(*RECORD_KEY, "msg_time", "raw_json"), records.count())
     wh.append("raw", lines.select("raw_json", msg_date(lines).alias("event_date")))
 
 
@@ -127,7 +135,7 @@ def rebuild_dates(wh: Warehouse, dates: Iterable[str], n: int = DEFAULT_TOP,
     dates = sorted(set(dates))
     lines = wh.read_dates("raw", dates) if raw is None else raw.where(F.col("event_date").isin(dates))
     wh.overwrite_dates("detail", clean_lines(lines), dates)
-    wh.overwrite_dates("summary", summary_rows(wh.read_dates("detail", dates)), dates)
+    wh.overwrite_dates("summary", summary_of_stored(wh.read_dates("detail", dates)), dates)
     wh.overwrite_dates("top", top_rows(wh.read_dates("summary", dates), n), dates)
 
 
@@ -196,7 +204,7 @@ def erase_users(wh: Warehouse, users: Iterable[int], n: int = DEFAULT_TOP) -> Da
         if dates:
             wh.overwrite_dates(layer, wh.read_dates(layer, dates).where(~gone[layer]), dates)
         if dates and layer == "detail":
-            wh.overwrite_dates("summary", summary_rows(wh.read_dates("detail", dates)), dates)
+            wh.overwrite_dates("summary", summary_of_stored(wh.read_dates("detail", dates)), dates)
             wh.overwrite_dates("top", top_rows(wh.read_dates("summary", dates), n), dates)
     after = stored_contents(wh).withColumnRenamed("stored_rows", "rows_after").withColumnRenamed("clicks", "clicks_after")
     left = F.when(F.col("table_name") != F.lit(LAYER_TABLES["raw"]), F.coalesce("clicks_after", F.lit(0)))

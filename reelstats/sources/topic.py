@@ -14,21 +14,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.events import utc_date
+from reelstats.sources.tables import dealt_out
 
 TOPIC_SCHEMA = ("topic_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, "
                 "raw_json STRING")
 RECORD_KEY = ["topic_partition", "msg_offset"]
 
 
-def once_per_record(records: DataFrame) -> DataFrame:
+def once_per_record(records: DataFrame, count: int | None = None) -> DataFrame:
     """One row per ``(topic_partition, msg_offset)``.
 
     Records are dealt out by their identity first and sorted only then, in
     parts of bounded size: a file may be one large split, which a single task
-    would otherwise sort as a whole.  Callers parse and project first so only
-    narrow rows cross the shuffle.
+    would otherwise sort as a whole.  With their ``count`` the number of parts
+    follows it; otherwise it is the session's.  Callers parse and project first
+    so only narrow rows cross the shuffle.
     """
-    return records.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)
+    dealt = records.repartition(*RECORD_KEY) if count is None else dealt_out(records, count, *RECORD_KEY)
+    return dealt.dropDuplicates(RECORD_KEY)
 
 
 def parse_day(day: str) -> dt.date:

@@ -8,6 +8,7 @@ from reelstats.operators.cleaning import clean_lines
 from reelstats.operators.metrics import daily_summary
 from reelstats.operators.ranking import top_n
 from reelstats.plans import reports
+from reelstats.plans.daily import summary_of_stored
 from reelstats.sources.topic import day_extract, once_per_record
 
 
@@ -41,6 +42,18 @@ def test_a_day_is_dealt_out_before_it_is_sorted(spark, data_root):
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_parts_follow_the_number_of_records(spark, data_root):
+    topic = spark.read.parquet(f"{_folder(data_root)}/behavior_topic.parquet")
+    assert once_per_record(topic, 50_000_000).rdd.getNumPartitions() == 50
+
+
+def test_stored_detail_is_dealt_out_before_users_are_counted(spark, data_root):
+    detail = spark.read.parquet(f"{_folder(data_root)}/event_detail.parquet")
+    plan = _plan(summary_of_stored(detail)).split("\n\n")[0]
+    assert plan.count("Exchange") == 2
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_daily_top_n_limits_before_the_exchange(spark, data_root):
     detail = spark.read.parquet(f"{_folder(data_root)}/event_detail.parquet")
     plan = _plan(top_n(daily_summary(detail), "event_date", 10))
